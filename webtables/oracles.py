@@ -1,0 +1,3 @@
+"""DuckDB statements that state what some jobs return, used as independent checks."""
+
+ORACLE_SQL: dict[str, str] = {}
