@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from webtables.config import DEFAULT, Params
 from webtables.functions import text as tx
 
-_SENTINEL = "\u0001end-of-reply\u0001"
+_SENTINEL = "end-of-reply-5f0c9a2e71d4"
 
 
 def lookup_url(link: Column, params: Params = DEFAULT) -> Column:
