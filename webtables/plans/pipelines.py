@@ -78,3 +78,75 @@ def catalog_with_images(
         results.select(order_col, "local_image_path", "download_success"), order_col, "left"
     )
     return profiles.entity_profiles(clean.enrich_pairs(with_results), order_col)
+
+
+def build_catalog(
+    targets: DataFrame,
+    out_dir: str,
+    transport=None,
+    stored: DataFrame | None = None,
+    params: Params = DEFAULT,
+    fetch_options: dict | None = None,
+) -> DataFrame:
+    """The full run: fetch pages, extract and process pairs, look up thumbnails,
+    download images, and write profiles and the HTML report.
+
+    Every fetch stage writes its responses under `out_dir` before the next
+    stage reads them, so retried tasks and later actions never fetch again.
+    `stored` is the listing of the asset store (path, n_bytes); stored
+    non-empty objects are skipped. Returns the written profiles.
+    """
+    from webtables.plans import reports
+    from webtables.session import write_table
+    from webtables.sources import fetch
+
+    spark = targets.sparkSession
+    opts = dict(fetch_options or {})
+    plan = crawl.plan_page_fetches(targets)
+    pages = fetch.fetch_pages(plan, f"{out_dir}/page_responses", transport, **opts)
+    raw = with_source_order(extract_pairs(pages, params))
+
+    requests = lookup.build_lookup_requests(raw, params).select(F.col("lookup_url").alias("url"))
+    fetch.fetch_urls(requests, transport, **opts).write.mode("overwrite").parquet(f"{out_dir}/lookup_responses")
+    replies = spark.read.parquet(f"{out_dir}/lookup_responses").select(
+        F.lit(0).cast("bigint").alias("request_id"), "url", F.col("fetched_at").alias("requested_at"), "status", "body"
+    )
+    processed = write_table(
+        clean.process_pairs(lookup.attach_thumbnails(raw, replies, params), params),
+        f"{out_dir}/processed_pairs",
+    )
+
+    if stored is None:
+        stored = spark.createDataFrame([], "path string, n_bytes bigint")
+    asset_plan = assets.plan_asset_downloads(processed, stored, params)
+    pending = asset_plan.filter(F.col("status") == "pending").select("path", "asset_url")
+    asset_opts = {k: v for k, v in opts.items() if k in ("retries", "initial_delay", "per_host_slots")}
+    log = write_table(
+        fetch.fetch_assets(pending, f"{out_dir}/asset_store", transport, params, **asset_opts),
+        f"{out_dir}/asset_log",
+    )
+    reason = assets.download_reason(
+        F.col("status"), F.col("content_type"), F.col("content_length"), F.col("n_bytes"), F.col("error_kind"), params
+    )
+    fetched = log.select(
+        "path", "asset_url", assets.outcome_of(reason).alias("outcome"), reason.alias("reason"),
+        F.when(reason == "ok", F.col("n_bytes")).alias("n_bytes"),
+    )
+    skipped = asset_plan.filter(F.col("status") == "skipped").select(
+        "path", "asset_url", F.lit("skipped").alias("outcome"), F.lit("exists").alias("reason"),
+        F.col("stored_bytes").alias("n_bytes"),
+    )
+    manifest = write_table(skipped.unionByName(fetched), f"{out_dir}/asset_manifest")
+
+    results = assets.attach_download_results(assets.plan_asset_paths(processed, params), manifest)
+    with_results = processed.drop("has_image", "image_download_successful").join(
+        results.select("ord", "local_image_path", "download_success"), "ord", "left"
+    )
+    prof = write_table(
+        profiles.entity_profiles(clean.enrich_pairs(with_results)).withColumn("first_ord", F.to_json("first_ord")),
+        f"{out_dir}/profiles",
+    )
+    cards = profiles.profile_cards(prof)
+    parts = reports.html_report_parts(cards, profiles.report_stats(prof), params.report_title)
+    reports.write_ordered_text(parts, f"{out_dir}/report_html", ["section", "pos"], "html")
+    return prof
