@@ -9,14 +9,17 @@ checkpoint folder) and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtables.config import DEFAULT
 from webtables.operators import analyze, assets, clean, crawl, extract, lookup, profiles
 from webtables.plans import pipelines, reports
-from webtables.session import checkpoint_dir, table_path, write_table
+from webtables.session import checkpoint_dir, stream_checkpoint, table_path, write_table
 from webtables.sources import tables
+from webtables.streaming import streams, upsert
 
 # -- pairs brought by a caller ------------------------------------------------
 
@@ -377,3 +380,57 @@ def pages_funnel_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         (count(valid) - count(deduped)).cast("bigint").alias("n_duplicates"),
         count(prof).cast("bigint").alias("n_profiles"),
     )
+
+
+# -- continuous runs ----------------------------------------------------------------
+#
+# Each stream reads one stored table as files arriving in its folder. Its
+# checkpoint and output are named after the stream and the source folder, so
+# running a job again resumes the same stream: already committed input is not
+# processed twice, and new files are picked up.
+
+
+def _stream_name(name: str, base_dir: str) -> str:
+    return f"{name}-{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def extract_pairs_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw pairs of the stored crawl, extracted as a stream into an append-only table."""
+    name = _stream_name("extract_pairs_stream", base_dir)
+    sink = table_path(spark, name)
+    query = streams.extract_pairs_stream(tables.read_stream(spark, base_dir, "crawl_pages"), sink, stream_checkpoint(spark, name))
+    query.awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def entity_profiles_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entity profiles kept up to date from the caller pairs as they arrive."""
+    name = _stream_name("entity_profiles_stream", base_dir)
+    table_dir = table_path(spark, name)
+    query = streams.entity_profiles_stream(
+        tables.read_stream(spark, base_dir, "term_pairs"), table_dir, stream_checkpoint(spark, name)
+    )
+    query.awaitTermination()
+    return upsert.read_table(spark, f"{table_dir}/profiles", streams.PROFILES_SCHEMA)
+
+
+def thumbnail_lookup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The link-to-thumbnail table built from summary replies as they arrive."""
+    name = _stream_name("thumbnail_lookup_stream", base_dir)
+    path = table_path(spark, name)
+    query = streams.thumbnail_lookup_stream(
+        tables.read_stream(spark, base_dir, "summary_responses"), path, stream_checkpoint(spark, name)
+    )
+    query.awaitTermination()
+    return upsert.read_table(spark, path, streams.LOOKUP_SCHEMA).select("url", "first_request_id", "image_url")
+
+
+def download_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running download outcome counts over the response log as it arrives."""
+    name = _stream_name("download_stats_stream", base_dir)
+    path = table_path(spark, name)
+    query = streams.download_stats_stream(
+        tables.read_stream(spark, base_dir, "asset_responses"), path, stream_checkpoint(spark, name)
+    )
+    query.awaitTermination()
+    return spark.read.schema(streams.STATS_SCHEMA).parquet(path)

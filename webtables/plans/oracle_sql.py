@@ -135,68 +135,145 @@ FROM (SELECT p.path, p.asset_url, r.n_bytes, {DOWNLOAD_REASON} AS reason
 
 HOST = f"lower(regexp_extract({STRIP('url')}, '://([^/?#]*)', 1))"
 
+
+NORMALIZE_COLUMNS_SQL = f"SELECT ord, {N('entity')} AS entity_normalized, {N('value')} AS value_normalized FROM term_pairs"
+
+FILTER_ENTITY_NAMES_SQL = f"SELECT ord, entity FROM term_pairs WHERE entity IS NOT NULL AND {PLAUSIBLE('entity')}"
+
+VALIDATE_PAIRS_SQL = VALID_PAIRS
+
+REJECTED_PAIRS_SQL = f"SELECT *, {REASON} AS reject_reason FROM term_pairs WHERE ({REASON}) IS NOT NULL"
+
+DEDUPE_PAIRS_SQL = DEDUPED_PAIRS
+
+PROCESSING_STATS_SQL = f"""SELECT
+    (SELECT CAST(count(*) AS BIGINT) FROM term_pairs) AS original_entries,
+    (SELECT CAST(count(*) AS BIGINT) FROM ({VALID_PAIRS})) AS valid_entries,
+    (SELECT CAST(count(*) AS BIGINT) FROM ({VALID_PAIRS})) - (SELECT CAST(count(*) AS BIGINT) FROM ({DEDUPED_PAIRS})) AS duplicate_entries,
+    (SELECT CAST(count(DISTINCT {PY_LOWER(N('entity'))}) AS BIGINT) FROM ({DEDUPED_PAIRS})) AS unique_entities,
+    (SELECT CAST(count(DISTINCT {PY_LOWER(N('value'))}) AS BIGINT) FROM ({DEDUPED_PAIRS})) AS unique_values,
+    CAST(0 AS BIGINT) AS entities_with_images,
+    (SELECT CAST(count(*) AS BIGINT) FROM (SELECT {PY_LOWER(N('entity'))} AS k FROM ({DEDUPED_PAIRS})
+                              GROUP BY k HAVING count(*) > 1)) AS multi_valued_entities"""
+
+VALUES_PER_ENTITY_HISTOGRAM_SQL = f"""SELECT CAST(n AS BIGINT) AS n_values, CAST(count(*) AS BIGINT) AS n_entities FROM (
+    SELECT entity_normalized, count(DISTINCT value_normalized) AS n FROM ({PROCESSED_PAIRS}) GROUP BY 1) GROUP BY n"""
+
+ENTITIES_PER_VALUE_HISTOGRAM_SQL = f"""SELECT CAST(n AS BIGINT) AS n_entities, CAST(count(*) AS BIGINT) AS n_values FROM (
+    SELECT value_normalized, count(DISTINCT entity_normalized) AS n FROM ({PROCESSED_PAIRS}) GROUP BY 1) GROUP BY n"""
+
+MULTI_VALUED_ENTITIES_SQL = f"""SELECT entity_normalized, list_sort(list(DISTINCT value_normalized)) AS "values",
+    CAST(count(DISTINCT value_normalized) AS BIGINT) AS n_values
+    FROM ({PROCESSED_PAIRS}) GROUP BY 1 HAVING count(DISTINCT value_normalized) >= 2"""
+
+SUFFIX_FREQUENCIES_SQL = f"""SELECT CAST(k AS INTEGER) AS suffix_length, right(s, k) AS suffix, CAST(count(*) AS BIGINT) AS n
+    FROM (SELECT {PY_LOWER('value_normalized')} AS s FROM ({PROCESSED_PAIRS})), (VALUES (2), (3), (4)) t(k)
+    WHERE length(s) >= 3 AND length(s) >= k GROUP BY 1, 2"""
+
+COMPOUND_TERMS_SQL = f"""SELECT ord, 'entity' AS side, entity AS term FROM ({PROCESSED_PAIRS}) WHERE contains(entity, ' ') OR contains(entity, '-')
+    UNION ALL SELECT ord, 'value', value FROM ({PROCESSED_PAIRS}) WHERE contains(value, ' ') OR contains(value, '-')"""
+
+ENTITY_PROFILES_SQL = PROFILES
+
+REPORT_STATS_SQL = f"""SELECT CAST(count(*) AS BIGINT) AS n_entities, CAST(0 AS BIGINT) AS n_with_image,
+    CAST(coalesce(sum(value_count), 0) AS BIGINT) AS n_values,
+    CAST(count(*) FILTER (WHERE value_count > 1) AS BIGINT) AS n_multi_valued,
+    (SELECT CAST(count(DISTINCT v) AS BIGINT) FROM (SELECT unnest(value_list) AS v FROM ({PROFILES}))) AS n_distinct_values
+    FROM ({PROFILES})"""
+
+CHOOSE_DISPLAY_IMAGE_SQL = f"""SELECT entity, CASE WHEN coalesce(image_url, '') <> '' THEN image_url END AS display,
+    CASE WHEN coalesce(image_url, '') <> '' THEN 'remote' ELSE 'placeholder' END AS label FROM ({PROFILES})"""
+
+BUILD_LOOKUP_REQUESTS_SQL = f"""SELECT link, {LOOKUP_URL} AS lookup_url, CAST(count(*) AS BIGINT) AS n_pairs
+    FROM term_pairs WHERE coalesce(link, '') <> '' GROUP BY link"""
+
+EXTRACT_THUMBNAILS_SQL = f"SELECT request_id, url, {THUMB} AS image_url FROM summary_responses"
+
+LOOKUP_TABLE_SQL = LOOKUP
+
+LOOKUP_IMAGE_URLS_SQL = f"""SELECT t.ord, t.link, {LOOKUP_URL.replace('link', 't.link')} AS lookup_url, l.image_url
+    FROM term_pairs t LEFT JOIN ({LOOKUP}) l ON l.url = {LOOKUP_URL.replace('link', 't.link')}"""
+
+ATTACH_THUMBNAILS_SQL = f"""SELECT t.ord, t.entity, t.value, t.link, l.image_url
+    FROM term_pairs t LEFT JOIN ({LOOKUP}) l ON l.url = {LOOKUP_URL.replace('link', 't.link')}"""
+
+RESOLVE_ASSET_URLS_SQL = f"""SELECT ord, {ASSET_URL} AS asset_url, coalesce(image_url, '') = '' AS used_fallback
+    FROM ({PROCESSED_PAIRS})"""
+
+PLAN_ASSET_PATHS_SQL = ASSET_PATHS
+
+PLAN_ASSET_DOWNLOADS_SQL = f"SELECT path, asset_url, file_name, status, n_pairs FROM ({PLAN})"
+
+SKIP_EXISTING_ASSETS_SQL = f"SELECT path, status = 'skipped' AS stored FROM ({PLAN})"
+
+CLASSIFY_DOWNLOADS_SQL = f"""SELECT DISTINCT response_id, asset_url,
+    CASE WHEN {DOWNLOAD_REASON} = 'ok' THEN 'successful' ELSE 'failed' END AS outcome, {DOWNLOAD_REASON} AS reason
+    FROM asset_responses"""
+
+DOWNLOAD_MANIFEST_SQL = MANIFEST
+
+DOWNLOAD_STATS_SQL = f"""SELECT CAST(count(*) AS BIGINT) AS attempted,
+    CAST(count(*) FILTER (WHERE outcome = 'successful') AS BIGINT) AS successful,
+    CAST(count(*) FILTER (WHERE outcome = 'failed') AS BIGINT) AS failed,
+    CAST(count(*) FILTER (WHERE outcome = 'skipped') AS BIGINT) AS skipped FROM ({MANIFEST})"""
+
+FIND_EMPTY_ASSETS_SQL = "SELECT path, n_bytes FROM stored_objects WHERE n_bytes = 0 AND contains(regexp_extract(path, '[^/]*$', 0), '_image.')"
+
+USABLE_PAGES_SQL = """SELECT page_id, url, coalesce(status BETWEEN 200 AND 399 AND html IS NOT NULL, false) AS usable,
+    CASE WHEN status BETWEEN 200 AND 399 AND html IS NOT NULL THEN 'ok' WHEN status IS NULL THEN 'transport_error'
+         WHEN NOT status BETWEEN 200 AND 399 THEN 'http_error' ELSE 'empty_body' END AS reason,
+    coalesce(status BETWEEN 200 AND 399 AND html IS NOT NULL AND contains(lower(html), '<table'), false) AS has_table
+    FROM crawl_pages"""
+
+PLAN_PAGE_FETCHES_SQL = f"SELECT url, {HOST} AS host, list_sort(list(page_id)) AS page_ids FROM crawl_targets GROUP BY url"
+
+HOST_FETCH_PLAN_SQL = f"SELECT {HOST} AS host, CAST(count(DISTINCT url) AS BIGINT) AS n_urls FROM crawl_targets GROUP BY 1"
+
+
+# The streams end in the same state as their batch jobs over the whole table.
+
+ENTITY_PROFILES_STREAM_SQL = f"""SELECT entity, value_list, value_count, link, image_url, first_ord FROM ({PROFILES})"""
+
+THUMBNAIL_LOOKUP_STREAM_SQL = f"""SELECT url, first_request_id, image_url FROM ({LOOKUP})"""
+
+DOWNLOAD_STATS_STREAM_SQL = f"""SELECT outcome, reason, CAST(count(*) AS BIGINT) AS n
+FROM ({CLASSIFY_DOWNLOADS_SQL}) GROUP BY outcome, reason"""
+
+
+
+# Job name -> the statement stating its result.
 ORACLE_SQL: dict[str, str] = {
-    "normalize_columns": f"SELECT ord, {N('entity')} AS entity_normalized, {N('value')} AS value_normalized FROM term_pairs",
-    "filter_entity_names": f"SELECT ord, entity FROM term_pairs WHERE entity IS NOT NULL AND {PLAUSIBLE('entity')}",
-    "validate_pairs": VALID_PAIRS,
-    "rejected_pairs": f"SELECT *, {REASON} AS reject_reason FROM term_pairs WHERE ({REASON}) IS NOT NULL",
-    "dedupe_pairs": DEDUPED_PAIRS,
-    "processing_stats": f"""SELECT
-        (SELECT CAST(count(*) AS BIGINT) FROM term_pairs) AS original_entries,
-        (SELECT CAST(count(*) AS BIGINT) FROM ({VALID_PAIRS})) AS valid_entries,
-        (SELECT CAST(count(*) AS BIGINT) FROM ({VALID_PAIRS})) - (SELECT CAST(count(*) AS BIGINT) FROM ({DEDUPED_PAIRS})) AS duplicate_entries,
-        (SELECT CAST(count(DISTINCT {PY_LOWER(N('entity'))}) AS BIGINT) FROM ({DEDUPED_PAIRS})) AS unique_entities,
-        (SELECT CAST(count(DISTINCT {PY_LOWER(N('value'))}) AS BIGINT) FROM ({DEDUPED_PAIRS})) AS unique_values,
-        CAST(0 AS BIGINT) AS entities_with_images,
-        (SELECT CAST(count(*) AS BIGINT) FROM (SELECT {PY_LOWER(N('entity'))} AS k FROM ({DEDUPED_PAIRS})
-                                  GROUP BY k HAVING count(*) > 1)) AS multi_valued_entities""",
-    "values_per_entity_histogram": f"""SELECT CAST(n AS BIGINT) AS n_values, CAST(count(*) AS BIGINT) AS n_entities FROM (
-        SELECT entity_normalized, count(DISTINCT value_normalized) AS n FROM ({PROCESSED_PAIRS}) GROUP BY 1) GROUP BY n""",
-    "entities_per_value_histogram": f"""SELECT CAST(n AS BIGINT) AS n_entities, CAST(count(*) AS BIGINT) AS n_values FROM (
-        SELECT value_normalized, count(DISTINCT entity_normalized) AS n FROM ({PROCESSED_PAIRS}) GROUP BY 1) GROUP BY n""",
-    "multi_valued_entities": f"""SELECT entity_normalized, list_sort(list(DISTINCT value_normalized)) AS "values",
-        CAST(count(DISTINCT value_normalized) AS BIGINT) AS n_values
-        FROM ({PROCESSED_PAIRS}) GROUP BY 1 HAVING count(DISTINCT value_normalized) >= 2""",
-    "suffix_frequencies": f"""SELECT CAST(k AS INTEGER) AS suffix_length, right(s, k) AS suffix, CAST(count(*) AS BIGINT) AS n
-        FROM (SELECT {PY_LOWER('value_normalized')} AS s FROM ({PROCESSED_PAIRS})), (VALUES (2), (3), (4)) t(k)
-        WHERE length(s) >= 3 AND length(s) >= k GROUP BY 1, 2""",
-    "compound_terms": f"""SELECT ord, 'entity' AS side, entity AS term FROM ({PROCESSED_PAIRS}) WHERE contains(entity, ' ') OR contains(entity, '-')
-        UNION ALL SELECT ord, 'value', value FROM ({PROCESSED_PAIRS}) WHERE contains(value, ' ') OR contains(value, '-')""",
-    "entity_profiles": PROFILES,
-    "report_stats": f"""SELECT CAST(count(*) AS BIGINT) AS n_entities, CAST(0 AS BIGINT) AS n_with_image,
-        CAST(coalesce(sum(value_count), 0) AS BIGINT) AS n_values,
-        CAST(count(*) FILTER (WHERE value_count > 1) AS BIGINT) AS n_multi_valued,
-        (SELECT CAST(count(DISTINCT v) AS BIGINT) FROM (SELECT unnest(value_list) AS v FROM ({PROFILES}))) AS n_distinct_values
-        FROM ({PROFILES})""",
-    "choose_display_image": f"""SELECT entity, CASE WHEN coalesce(image_url, '') <> '' THEN image_url END AS display,
-        CASE WHEN coalesce(image_url, '') <> '' THEN 'remote' ELSE 'placeholder' END AS label FROM ({PROFILES})""",
-    "build_lookup_requests": f"""SELECT link, {LOOKUP_URL} AS lookup_url, CAST(count(*) AS BIGINT) AS n_pairs
-        FROM term_pairs WHERE coalesce(link, '') <> '' GROUP BY link""",
-    "extract_thumbnails": f"SELECT request_id, url, {THUMB} AS image_url FROM summary_responses",
-    "lookup_table": LOOKUP,
-    "lookup_image_urls": f"""SELECT t.ord, t.link, {LOOKUP_URL.replace('link', 't.link')} AS lookup_url, l.image_url
-        FROM term_pairs t LEFT JOIN ({LOOKUP}) l ON l.url = {LOOKUP_URL.replace('link', 't.link')}""",
-    "attach_thumbnails": f"""SELECT t.ord, t.entity, t.value, t.link, l.image_url
-        FROM term_pairs t LEFT JOIN ({LOOKUP}) l ON l.url = {LOOKUP_URL.replace('link', 't.link')}""",
-    "resolve_asset_urls": f"""SELECT ord, {ASSET_URL} AS asset_url, coalesce(image_url, '') = '' AS used_fallback
-        FROM ({PROCESSED_PAIRS})""",
-    "plan_asset_paths": ASSET_PATHS,
-    "plan_asset_downloads": f"SELECT path, asset_url, file_name, status, n_pairs FROM ({PLAN})",
-    "skip_existing_assets": f"SELECT path, status = 'skipped' AS stored FROM ({PLAN})",
-    "classify_downloads": f"""SELECT DISTINCT response_id, asset_url,
-        CASE WHEN {DOWNLOAD_REASON} = 'ok' THEN 'successful' ELSE 'failed' END AS outcome, {DOWNLOAD_REASON} AS reason
-        FROM asset_responses""",
-    "download_manifest": MANIFEST,
-    "download_stats": f"""SELECT CAST(count(*) AS BIGINT) AS attempted,
-        CAST(count(*) FILTER (WHERE outcome = 'successful') AS BIGINT) AS successful,
-        CAST(count(*) FILTER (WHERE outcome = 'failed') AS BIGINT) AS failed,
-        CAST(count(*) FILTER (WHERE outcome = 'skipped') AS BIGINT) AS skipped FROM ({MANIFEST})""",
-    "find_empty_assets": "SELECT path, n_bytes FROM stored_objects WHERE n_bytes = 0 AND contains(regexp_extract(path, '[^/]*$', 0), '_image.')",
-    "usable_pages": """SELECT page_id, url, coalesce(status BETWEEN 200 AND 399 AND html IS NOT NULL, false) AS usable,
-        CASE WHEN status BETWEEN 200 AND 399 AND html IS NOT NULL THEN 'ok' WHEN status IS NULL THEN 'transport_error'
-             WHEN NOT status BETWEEN 200 AND 399 THEN 'http_error' ELSE 'empty_body' END AS reason,
-        coalesce(status BETWEEN 200 AND 399 AND html IS NOT NULL AND contains(lower(html), '<table'), false) AS has_table
-        FROM crawl_pages""",
-    "plan_page_fetches": f"SELECT url, {HOST} AS host, list_sort(list(page_id)) AS page_ids FROM crawl_targets GROUP BY url",
-    "host_fetch_plan": f"SELECT {HOST} AS host, CAST(count(DISTINCT url) AS BIGINT) AS n_urls FROM crawl_targets GROUP BY 1",
+    "normalize_columns": NORMALIZE_COLUMNS_SQL,
+    "filter_entity_names": FILTER_ENTITY_NAMES_SQL,
+    "validate_pairs": VALIDATE_PAIRS_SQL,
+    "rejected_pairs": REJECTED_PAIRS_SQL,
+    "dedupe_pairs": DEDUPE_PAIRS_SQL,
+    "processing_stats": PROCESSING_STATS_SQL,
+    "values_per_entity_histogram": VALUES_PER_ENTITY_HISTOGRAM_SQL,
+    "entities_per_value_histogram": ENTITIES_PER_VALUE_HISTOGRAM_SQL,
+    "multi_valued_entities": MULTI_VALUED_ENTITIES_SQL,
+    "suffix_frequencies": SUFFIX_FREQUENCIES_SQL,
+    "compound_terms": COMPOUND_TERMS_SQL,
+    "entity_profiles": ENTITY_PROFILES_SQL,
+    "report_stats": REPORT_STATS_SQL,
+    "choose_display_image": CHOOSE_DISPLAY_IMAGE_SQL,
+    "build_lookup_requests": BUILD_LOOKUP_REQUESTS_SQL,
+    "extract_thumbnails": EXTRACT_THUMBNAILS_SQL,
+    "lookup_table": LOOKUP_TABLE_SQL,
+    "lookup_image_urls": LOOKUP_IMAGE_URLS_SQL,
+    "attach_thumbnails": ATTACH_THUMBNAILS_SQL,
+    "resolve_asset_urls": RESOLVE_ASSET_URLS_SQL,
+    "plan_asset_paths": PLAN_ASSET_PATHS_SQL,
+    "plan_asset_downloads": PLAN_ASSET_DOWNLOADS_SQL,
+    "skip_existing_assets": SKIP_EXISTING_ASSETS_SQL,
+    "classify_downloads": CLASSIFY_DOWNLOADS_SQL,
+    "download_manifest": DOWNLOAD_MANIFEST_SQL,
+    "download_stats": DOWNLOAD_STATS_SQL,
+    "find_empty_assets": FIND_EMPTY_ASSETS_SQL,
+    "usable_pages": USABLE_PAGES_SQL,
+    "plan_page_fetches": PLAN_PAGE_FETCHES_SQL,
+    "host_fetch_plan": HOST_FETCH_PLAN_SQL,
+    "entity_profiles_stream": ENTITY_PROFILES_STREAM_SQL,
+    "thumbnail_lookup_stream": THUMBNAIL_LOOKUP_STREAM_SQL,
+    "download_stats_stream": DOWNLOAD_STATS_STREAM_SQL,
 }

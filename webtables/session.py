@@ -56,6 +56,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def stream_checkpoint(spark: SparkSession, name: str) -> str:
+    """A stable checkpoint folder for the stream `name`, under the shared checkpoint folder.
+
+    The same name always maps to the same folder, so a restarted stream
+    resumes from its last committed micro-batch.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        current = checkpoint_dir(spark).rstrip("/")
+        base = current.rsplit("/", 1)[0] if "/" in current else current
+    return f"{base.rstrip('/')}/streams/{name}"
+
+
 def output_dir(spark: SparkSession) -> str:
     """Where jobs write their tables: `webtables.output.dir`, else beside the checkpoints."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)

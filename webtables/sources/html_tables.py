@@ -263,8 +263,11 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition `df` by `key` only when it has fewer partitions than cores.
 
     A large crawl arrives in many file splits and is left alone; a small one
-    stored as a single row group would otherwise parse on one core.
+    stored as a single row group would otherwise parse on one core. Streams
+    keep their source partitioning.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

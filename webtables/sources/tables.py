@@ -114,3 +114,27 @@ def asset_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stored_objects(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "stored_objects")
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one stored table as a stream of the files that arrive in it.
+
+    A table stored as a folder streams its files; a table stored as a single
+    file streams that file from its parent folder. The declared schema is used,
+    as a stream cannot infer one.
+    """
+    location = table_location(base_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_directory(spark, location):
+        return reader.parquet(location)
+    parent, file_name = location.rsplit("/", 1)
+    return reader.option("pathGlobFilter", file_name).parquet(parent)

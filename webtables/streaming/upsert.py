@@ -1,0 +1,67 @@
+"""Upserts into Parquet tables split into hash buckets, for `foreachBatch` sinks.
+
+A keyed table is stored partitioned by `_bucket`, a hash of its key. A
+micro-batch touches a bounded set of buckets (at most `n_buckets`); only those
+are read, merged with the batch and written back with dynamic partition
+overwrite, so the cost of a batch follows the buckets it touches rather than
+the whole table. The merged rows are checkpointed before the write, which cuts
+their lineage from the files being replaced.
+
+Merges must be idempotent (keep the smallest, recompute from state), so that
+a micro-batch replayed after a failure leaves the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from webtables.session import checkpoint_dir
+
+BUCKET = "_bucket"
+
+
+def bucket_of(cols: list[Column], n_buckets: int) -> Column:
+    """The bucket of a key: a 64-bit hash of the key columns modulo `n_buckets`."""
+    return F.pmod(F.xxhash64(*cols), F.lit(n_buckets)).cast("int")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def touched_buckets(df: DataFrame) -> list[int]:
+    """The distinct buckets of `df`; at most `n_buckets` values reach the driver."""
+    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
+
+
+def read_buckets(spark: SparkSession, path: str, buckets: list[int], schema) -> DataFrame:
+    """The rows of the stored table in `buckets`, or no rows if it does not exist yet.
+
+    The filter on the partition column prunes every other bucket's folder.
+    """
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).filter(F.col(BUCKET).isin(buckets))
+
+
+def replace_buckets(df: DataFrame, path: str) -> None:
+    """Overwrite the buckets present in `df`, leaving every other bucket as it is."""
+    checkpoint_dir(df.sparkSession)
+    materialized = df.checkpoint(eager=True)
+    (
+        materialized.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The whole stored table without its bucket column."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema).drop(BUCKET)
+    return spark.read.schema(schema).parquet(path).drop(BUCKET)
