@@ -119,24 +119,11 @@ def build_catalog(
     if stored is None:
         stored = spark.createDataFrame([], "path string, n_bytes bigint")
     asset_plan = assets.plan_asset_downloads(processed, stored, params)
-    pending = asset_plan.filter(F.col("status") == "pending").select("path", "asset_url")
     asset_opts = {k: v for k, v in opts.items() if k in ("retries", "initial_delay", "per_host_slots")}
-    log = write_table(
-        fetch.fetch_assets(pending, f"{out_dir}/asset_store", transport, params, **asset_opts),
-        f"{out_dir}/asset_log",
+    run_manifest = fetch.fetch_and_label_assets(
+        asset_plan, f"{out_dir}/asset_store", f"{out_dir}/asset_log", transport, params, **asset_opts
     )
-    reason = assets.download_reason(
-        F.col("status"), F.col("content_type"), F.col("content_length"), F.col("n_bytes"), F.col("error_kind"), params
-    )
-    fetched = log.select(
-        "path", "asset_url", assets.outcome_of(reason).alias("outcome"), reason.alias("reason"),
-        F.when(reason == "ok", F.col("n_bytes")).alias("n_bytes"),
-    )
-    skipped = asset_plan.filter(F.col("status") == "skipped").select(
-        "path", "asset_url", F.lit("skipped").alias("outcome"), F.lit("exists").alias("reason"),
-        F.col("stored_bytes").alias("n_bytes"),
-    )
-    manifest = write_table(skipped.unionByName(fetched), f"{out_dir}/asset_manifest")
+    manifest = write_table(run_manifest, f"{out_dir}/asset_manifest")
 
     results = assets.attach_download_results(assets.plan_asset_paths(processed, params), manifest)
     with_results = processed.drop("has_image", "image_download_successful").join(

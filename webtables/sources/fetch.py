@@ -16,7 +16,6 @@ uses the standard library with TLS verification. Tests pass their own.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import socket
 import sys
 import time
@@ -25,6 +24,7 @@ import urllib.request
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,8 +71,12 @@ class TransportError(Exception):
     """A failed request: `kind` is timeout or connection."""
 
     def __init__(self, kind: str, message: str):
-        super().__init__(message)
+        super().__init__(kind, message)
         self.kind = kind
+        self.message = message
+
+    def __str__(self) -> str:
+        return self.message
 
 
 def http_transport(timeout: float = 15.0, chunk_size: int = 8192):
@@ -222,6 +226,16 @@ def _declared_too_large(length: str | None, max_bytes: int) -> bool:
         return False
 
 
+def _publish(fs, target: str, body: bytes) -> None:
+    """Write `body` to `target` through a partial object, so readers never see it half written."""
+    parent = target.rsplit("/", 1)[0]
+    fs.create_dir(parent, recursive=True)
+    partial = target + ".incomplete"
+    with fs.open_output_stream(partial) as f:
+        f.write(body)
+    fs.move(partial, target)
+
+
 def fetch_assets(
     pending: DataFrame,
     store_root: str,
@@ -235,15 +249,18 @@ def fetch_assets(
     """Download pending assets (`path`, `asset_url`) into `store_root`, one log row per path.
 
     Headers are checked before the body is read, and reading stops past
-    `max_bytes`. Bytes go to `<path>.incomplete` and are renamed into place
-    only when complete, so a stored object is never partial. `store_root` must
-    be a folder every executor sees. Label the rows with
+    `max_bytes`. Bytes go to `<path>.incomplete` and are moved into place
+    only when complete, so a stored object is never partial. `store_root` is
+    a folder or URI every executor reaches (a shared mount, `hdfs://`, `s3://`,
+    ...), opened through Arrow's file systems. Label the rows with
     `webtables.operators.assets.download_reason`.
     """
     get = transport or http_transport(timeout=30.0)
     max_bytes = params.max_bytes
 
     def run(batches):
+        fs, root = pafs.FileSystem.from_uri(store_root)
+        root = root.rstrip("/")
         for batch in batches:
             out = []
             for path, url in zip(batch.column("path").to_pylist(), batch.column("asset_url").to_pylist()):
@@ -271,13 +288,8 @@ def fetch_assets(
                     and reply.body
                 )
                 if publish:
-                    target = os.path.join(store_root, path)
                     try:
-                        os.makedirs(os.path.dirname(target), exist_ok=True)
-                        partial = target + ".incomplete"
-                        with open(partial, "wb") as f:
-                            f.write(reply.body)
-                        os.replace(partial, target)
+                        _publish(fs, f"{root}/{path}", reply.body)
                     except OSError as e:
                         row["error_kind"], row["error"] = "storage", str(e)
                 out.append(row)
@@ -286,3 +298,44 @@ def fetch_assets(
     rows = pending.select("path", F.col("asset_url").alias("url")).dropDuplicates(["path"])
     spread = _spread_by_host(rows, per_host_slots).withColumnRenamed("url", "asset_url")
     return spread.mapInArrow(run, ASSET_SCHEMA)
+
+
+def fetch_and_label_assets(
+    plan: DataFrame,
+    store_root: str,
+    log_path: str,
+    transport=None,
+    params: Params = DEFAULT,
+    **options,
+) -> DataFrame:
+    """Download the pending paths of an asset plan and return the run's manifest.
+
+    `plan` is `plan_asset_downloads` output. Pending paths are fetched and the
+    fetch log is written to `log_path` before it is read, so a retried task
+    never fetches twice; the log is labelled by the download rules. Paths
+    already stored become `skipped` rows. One manifest row per path.
+    """
+    from webtables.operators import assets
+
+    spark = plan.sparkSession
+    pending = plan.filter(F.col("status") == "pending").select("path", "asset_url")
+    fetch_assets(pending, store_root, transport, params, **options).write.mode("overwrite").parquet(log_path)
+    log = spark.read.parquet(log_path)
+    reason = assets.download_reason(
+        F.col("status"), F.col("content_type"), F.col("content_length"), F.col("n_bytes"), F.col("error_kind"), params
+    )
+    fetched = log.select(
+        "path",
+        "asset_url",
+        assets.outcome_of(reason).alias("outcome"),
+        reason.alias("reason"),
+        F.when(reason == "ok", F.col("n_bytes")).alias("n_bytes"),
+    )
+    skipped = plan.filter(F.col("status") == "skipped").select(
+        "path",
+        "asset_url",
+        F.lit("skipped").alias("outcome"),
+        F.lit("exists").alias("reason"),
+        F.col("stored_bytes").alias("n_bytes"),
+    )
+    return skipped.unionByName(fetched)
