@@ -21,6 +21,12 @@ WS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 NON_WS = WS.replace("[", "[^", 1)
+# The same 29 code points as a plain string, for `btrim`.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col(c: str | Column) -> Column:
@@ -29,7 +35,7 @@ def col(c: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove white space at both ends (Python's `str.strip()`); null stays null."""
-    return F.regexp_replace(col(c), rf"\A{WS}+|{WS}+\z", "")
+    return F.btrim(col(c), F.lit(WS_CHARS))
 
 
 def normalize(c: str | Column) -> Column:

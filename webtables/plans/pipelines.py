@@ -69,7 +69,13 @@ def catalog_with_images(
     pair then gets its asset path and download result, and the profiles carry
     the first local image path, the first remote URL and `has_image`.
     """
-    processed = clean.process_pairs(pairs_with_thumbnails(pairs, replies, params, order_col), params, order_col)
+    from webtables.session import checkpoint_dir
+
+    checkpoint_dir(pairs.sparkSession)
+    # Three branches read the processed pairs; checkpointing computes them once.
+    processed = clean.process_pairs(
+        pairs_with_thumbnails(pairs, replies, params, order_col), params, order_col
+    ).checkpoint(eager=True)
     plan = assets.plan_asset_downloads(processed, stored, params, order_col)
     manifest = assets.download_manifest(plan, responses, params)
     paths = assets.plan_asset_paths(processed, params, order_col)

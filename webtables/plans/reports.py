@@ -24,18 +24,22 @@ def text_report_lines(pairs: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """
     spark = pairs.sparkSession
     rows = pairs.filter(F.col("entity").isNotNull() & F.col("value").isNotNull()).select("entity", "value")
-    per_entity = (
-        rows.distinct()
-        .groupBy("entity")
-        .agg(F.array_join(F.sort_array(F.collect_list("value")), ", ").alias("values"))
+    # One pass over the pairs: the totals come from the numbered entity lines,
+    # which are checkpointed, so an expensive source is read once.
+    per_entity = rows.groupBy("entity").agg(
+        F.array_join(F.sort_array(F.collect_set("value")), ", ").alias("values"),
+        F.count(F.lit(1)).alias("n_pairs"),
     )
-    body = with_positions(per_entity, [F.col("entity")]).select(
+    numbered = with_positions(per_entity, [F.col("entity")])
+    body = numbered.select(
         (F.col("pos") + 3).alias("line_no"), F.concat(F.col("entity"), F.lit(": "), F.col("values")).alias("line")
     )
     head = spark.createDataFrame(
         [(1, params.report_title), (2, "=" * 50), (3, "")], "line_no bigint, line string"
     )
-    counts = rows.agg(F.countDistinct("entity").alias("n"), F.count(F.lit(1)).alias("m"))
+    counts = numbered.agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("n_pairs"), F.lit(0)).cast("bigint").alias("m")
+    )
     tail = counts.select(
         F.inline(
             F.array(

@@ -259,29 +259,15 @@ def _scan_batches(batches, rows_per_batch: int = 2048):
         yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition `df` by `key` only when it has fewer partitions than cores.
-
-    A large crawl arrives in many file splits and is left alone; a small one
-    stored as a single row group would otherwise parse on one core. Streams
-    keep their source partitioning.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
-
-
 def scan_html_tables(pages: DataFrame) -> DataFrame:
     """One row per `<tr>` of every table of every page, selected or not.
 
     `pages` needs `page_id` and `html`. Pages without the text `<table` in any
     case are dropped before the Python step, as they cannot hold a table.
+    Each input partition is parsed by its own task; stored tables read through
+    `webtables.sources.tables` are already spread over the cores.
     """
     candidates = pages.select("page_id", "html").filter(
         F.col("html").isNotNull() & F.col("html").rlike("(?i)<table")
     )
-    return spread(candidates, "page_id").mapInArrow(_scan_batches, SCAN_SCHEMA)
+    return candidates.mapInArrow(_scan_batches, SCAN_SCHEMA)

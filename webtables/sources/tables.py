@@ -7,6 +7,7 @@ changes a column type. Each table is one Parquet file or folder named
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -87,9 +88,44 @@ def table_location(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# The column each table is spread on when it arrives in too few splits: its unique key.
+SPREAD_KEYS = {
+    "crawl_targets": "page_id",
+    "crawl_pages": "page_id",
+    "term_pairs": "ord",
+    "summary_responses": "request_id",
+    "asset_responses": "response_id",
+    "stored_objects": "path",
+}
+
+
+# Largest stored size of a table that may be spread and cached when it arrives in few splits.
+SMALL_TABLE_BYTES = 256 * 1024 * 1024
+
+
+def spread_small(df: DataFrame, key: str, max_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
+    """Spread a small table that arrives in fewer splits than cores, and cache it.
+
+    A table stored as one file with one row group is read by one task, and the
+    filters and expressions of every job would be pushed into that task. For a
+    table of at most `max_bytes` on disk this hash-partitions it on `key` over
+    all cores and caches it, which also stops filters from moving back into the
+    single scan task. A large table arrives in many splits and is read as it
+    is, so this never applies at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) > max_bytes:
+        return df
+    return df.repartition(cores, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_location(base_dir, name))
+    """Read one stored table with its declared schema, spread over the cores if it is small."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_location(base_dir, name))
+    return spread_small(df, SPREAD_KEYS[name])
 
 
 def crawl_targets(spark: SparkSession, base_dir: str) -> DataFrame:
