@@ -30,6 +30,10 @@ def build_session(master: str | None = None, app_name: str = "webtables", **conf
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.speculation": "false",
+        # Stream state (seen response ids) lives on local disk, not on the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     settings.update(conf)
     for k, v in settings.items():
