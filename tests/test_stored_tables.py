@@ -5,7 +5,9 @@ import os
 import pytest
 
 from tests.compare import diff, duck_connection, duck_rows, spark_rows
-from webtables.plans import jobs
+from webtables.operators import clean
+from webtables.plans import jobs, pipelines
+from webtables.sources import tables
 from webtables.plans.oracle_sql import ORACLE_SQL
 
 
@@ -31,6 +33,11 @@ def test_funnel_is_consistent(spark, data_root):
     assert f["n_raw_pairs"] >= f["n_valid"] >= f["n_duplicates"]
     assert f["n_raw_pairs"] == jobs.extract_pairs(spark, base).count()
     assert f["n_profiles"] == jobs.catalog_from_pages(spark, base).count()
+    raw = pipelines.with_source_order(pipelines.extract_pairs(tables.crawl_pages(spark, base)))
+    valid = clean.validate_pairs(raw)
+    assert f["n_valid"] == valid.count()
+    assert f["n_duplicates"] == valid.count() - clean.dedupe_pairs(valid).count()
+    assert f["n_tables"] == jobs.select_tables(spark, base).count()
 
 
 def test_approx_distinct_within_bound(spark, data_root):

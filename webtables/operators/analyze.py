@@ -69,6 +69,37 @@ def processing_stats(pairs: DataFrame, params: Params = DEFAULT, order_col: str
     )
 
 
+def pair_funnel_counts(pairs: DataFrame, params: Params = DEFAULT, order_col: str = "ord") -> DataFrame:
+    """Raw, valid and duplicate pairs and the number of profiles they give, in one row.
+
+    One pass: pairs are reduced per duplicate key (size, and the stripped
+    entity and value of the first row by order), then summed. A profile is a
+    distinct stripped entity among first rows whose stripped entity and value
+    are both non-empty. Zeros on empty input.
+    """
+    valid = clean.reject_reason(F.col("entity"), F.col("value"), params).isNull()
+    keyed = pairs.select(
+        valid.alias("valid"),
+        F.when(valid, F.lower(tx.normalize("entity"))).alias("ke"),
+        F.when(valid, F.lower(tx.normalize("value"))).alias("kv"),
+        F.col(order_col).alias("o"),
+        tx.strip_ws("entity").alias("se"),
+        tx.strip_ws("value").alias("sv"),
+    )
+    per_key = keyed.groupBy("valid", "ke", "kv").agg(
+        F.count(F.lit(1)).alias("n"), F.min_by(F.struct("se", "sv"), "o").alias("first")
+    )
+    profile = F.when(
+        F.col("valid") & (F.col("first.se") != "") & (F.col("first.sv") != ""), F.col("first.se")
+    )
+    return per_key.agg(
+        _zero(F.sum("n")).alias("n_raw_pairs"),
+        _zero(F.sum(F.when(F.col("valid"), F.col("n")))).alias("n_valid"),
+        _zero(F.sum(F.when(F.col("valid"), F.col("n") - 1))).alias("n_duplicates"),
+        _zero(F.countDistinct(profile)).alias("n_profiles"),
+    )
+
+
 def values_per_entity_histogram(processed: DataFrame) -> DataFrame:
     """For each n, the number of normalized entities with n distinct normalized values."""
     per = processed.groupBy("entity_normalized").agg(

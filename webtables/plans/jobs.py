@@ -356,29 +356,31 @@ def text_report_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def pages_funnel_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """The counters of a page run in one row.
 
-    The parsed rows are checkpointed once and every counter reads them; the
-    counters are scalar subqueries of one row, so no join is needed.
+    Pages are parsed once and the rows checkpointed. Three aggregations give
+    the counters: one over the stored pages, one over the kept tables and one
+    over the raw pairs reduced per duplicate key. Each returns one row and is
+    read as a scalar subquery, so no join is needed.
     """
     checkpoint_dir(spark)
     pages = tables.crawl_pages(spark, base_dir)
     rows = pipelines.scan_pages(pages).checkpoint(eager=True)
     raw = pipelines.with_source_order(extract.extract_pairs_from_rows(rows))
-    valid = clean.validate_pairs(raw)
-    deduped = clean.dedupe_pairs(valid)
-    prof = profiles.entity_profiles(clean.enrich_pairs(deduped))
-    flags = crawl.usable_pages(pages)
-
-    def count(df: DataFrame):
-        return df.select(F.count(F.lit(1))).scalar()
-
+    page_counts = crawl.usable_pages(pages).select(
+        F.struct(
+            F.count(F.lit(1)).cast("bigint").alias("n_pages"),
+            F.count_if(F.col("usable")).cast("bigint").alias("n_usable"),
+        )
+    ).scalar()
+    n_tables = extract.select_tables(rows).select(F.count(F.lit(1)).cast("bigint")).scalar()
+    pair_counts = analyze.pair_funnel_counts(raw).select(F.struct("*")).scalar()
     return spark.range(1).select(
-        count(pages).cast("bigint").alias("n_pages"),
-        count(flags.filter("usable")).cast("bigint").alias("n_usable"),
-        count(extract.select_tables(rows)).cast("bigint").alias("n_tables"),
-        count(raw).cast("bigint").alias("n_raw_pairs"),
-        count(valid).cast("bigint").alias("n_valid"),
-        (count(valid) - count(deduped)).cast("bigint").alias("n_duplicates"),
-        count(prof).cast("bigint").alias("n_profiles"),
+        page_counts["n_pages"].alias("n_pages"),
+        page_counts["n_usable"].alias("n_usable"),
+        n_tables.alias("n_tables"),
+        pair_counts["n_raw_pairs"].alias("n_raw_pairs"),
+        pair_counts["n_valid"].alias("n_valid"),
+        pair_counts["n_duplicates"].alias("n_duplicates"),
+        pair_counts["n_profiles"].alias("n_profiles"),
     )
 
 
