@@ -190,6 +190,29 @@ def classify_downloads(responses: DataFrame, params: Params = DEFAULT) -> DataFr
     return unique.select("response_id", "asset_url", outcome_of(reason).alias("outcome"), reason.alias("reason"))
 
 
+def host_download_health(responses: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Per lower-cased host, its distinct responses and how they ended.
+
+    Tells which hosts to throttle (timeouts), skip (not images) or cap (too
+    large). Counts are over distinct `response_id`, so redelivered copies count
+    once; `failure_rate` is failed over all, rounded to four places.
+    """
+    classified = responses.dropDuplicates(["response_id"]).select(
+        F.lower(tx.strip_ws("host")).alias("host"), _reason_from(responses.columns, params).alias("reason")
+    )
+    too_large = F.col("reason").isin("declared_too_large", "body_too_large")
+    out = classified.groupBy("host").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_responses"),
+        F.count_if(F.col("reason") == "ok").cast("bigint").alias("n_successful"),
+        F.count_if(F.col("reason") == "timeout").cast("bigint").alias("n_timeouts"),
+        F.count_if(F.col("reason") == "request_error").cast("bigint").alias("n_request_errors"),
+        F.count_if(F.col("reason") == "not_image").cast("bigint").alias("n_not_image"),
+        F.count_if(too_large).cast("bigint").alias("n_too_large"),
+    )
+    failed = F.col("n_responses") - F.col("n_successful")
+    return out.withColumn("failure_rate", F.round(failed / F.col("n_responses"), 4))
+
+
 def latest_responses(responses: DataFrame) -> DataFrame:
     """The latest response per asset URL (latest `received_at`, then largest id)."""
     fields = ["response_id", "status", "content_type", "content_length", "n_bytes", "error_kind"]

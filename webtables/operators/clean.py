@@ -70,6 +70,19 @@ def rejected_pairs(pairs: DataFrame, params: Params = DEFAULT) -> DataFrame:
     return pairs.withColumn("reject_reason", reason).filter(F.col("reject_reason").isNotNull())
 
 
+def rejection_summary(pairs: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Per validation check, how many pairs fail it first and how many distinct raw entities they carry.
+
+    Shows which rule drops most of the input. The count of entities is exact;
+    both counts combine per map task before the shuffle.
+    """
+    rejects = rejected_pairs(pairs, params)
+    return rejects.groupBy("reject_reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_pairs"),
+        F.countDistinct("entity").cast("bigint").alias("n_entities"),
+    )
+
+
 def dedup_key_columns() -> list[Column]:
     """The duplicate key: lower-cased normalized entity and value."""
     return [

@@ -69,6 +69,32 @@ def lookup_table(replies: DataFrame) -> DataFrame:
     )
 
 
+RETRYABLE_STATUSES = (429, 500, 502, 503, 504)
+
+
+def lookup_retry_list(replies: DataFrame, statuses: tuple[int, ...] = RETRYABLE_STATUSES) -> DataFrame:
+    """Lookup URLs whose latest reply is a failure worth asking again.
+
+    A reply is retryable when the service was busy or broken (`statuses`) or
+    the request never got an answer (no status). The latest reply is the last
+    `requested_at`, ties by the larger `request_id`. Carries the number of
+    replies so far and the time of the latest.
+    """
+    order = F.struct("requested_at", "request_id")
+    latest = replies.groupBy("url").agg(
+        F.max_by(F.struct("request_id", "requested_at", "status", "error"), order).alias("r"),
+        F.count(F.lit(1)).cast("bigint").alias("n_requests"),
+    )
+    retryable = F.col("r.status").isNull() | F.col("r.status").isin(list(statuses))
+    return latest.filter(retryable).select(
+        "url",
+        F.col("r.request_id").alias("latest_request_id"),
+        F.col("r.requested_at").alias("latest_requested_at"),
+        F.col("r.status").alias("latest_status"),
+        "n_requests",
+    )
+
+
 def build_lookup_requests(pairs: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """One lookup URL per distinct non-empty link, with the number of pairs using it."""
     linked = pairs.filter(tx.non_empty("link"))

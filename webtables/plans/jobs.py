@@ -53,6 +53,11 @@ def rejected_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(rejects, table_path(spark, "rejected_pairs"))
 
 
+def rejection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected pairs and entities per validation check."""
+    return clean.rejection_summary(tables.term_pairs(spark, base_dir))
+
+
 def dedupe_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid pairs without later duplicates."""
     return clean.dedupe_pairs(clean.validate_pairs(tables.term_pairs(spark, base_dir)))
@@ -188,6 +193,11 @@ def lookup_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookup.lookup_table(tables.summary_responses(spark, base_dir))
 
 
+def lookup_retry_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lookup URLs to ask again: their latest stored reply was busy, broken or missing."""
+    return lookup.lookup_retry_list(tables.summary_responses(spark, base_dir))
+
+
 def attach_thumbnails(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookup.attach_thumbnails(tables.term_pairs(spark, base_dir), tables.summary_responses(spark, base_dir))
 
@@ -224,6 +234,11 @@ def classify_downloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return assets.classify_downloads(tables.asset_responses(spark, base_dir))
 
 
+def host_download_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the downloads of each image host ended, from the response log."""
+    return assets.host_download_health(tables.asset_responses(spark, base_dir))
+
+
 def _manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return assets.download_manifest(_plan(spark, base_dir), tables.asset_responses(spark, base_dir))
 

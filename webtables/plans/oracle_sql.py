@@ -241,6 +241,28 @@ FROM ({CLASSIFY_DOWNLOADS_SQL}) GROUP BY outcome, reason"""
 
 
 
+REJECTION_SUMMARY_SQL = f"""SELECT reject_reason, CAST(count(*) AS BIGINT) AS n_pairs,
+  CAST(count(DISTINCT entity) AS BIGINT) AS n_entities
+FROM ({REJECTED_PAIRS_SQL}) GROUP BY reject_reason"""
+
+HOST_DOWNLOAD_HEALTH_SQL = f"""SELECT lower({STRIP('host')}) AS host, CAST(count(*) AS BIGINT) AS n_responses,
+  CAST(count(*) FILTER (WHERE reason = 'ok') AS BIGINT) AS n_successful,
+  CAST(count(*) FILTER (WHERE reason = 'timeout') AS BIGINT) AS n_timeouts,
+  CAST(count(*) FILTER (WHERE reason = 'request_error') AS BIGINT) AS n_request_errors,
+  CAST(count(*) FILTER (WHERE reason = 'not_image') AS BIGINT) AS n_not_image,
+  CAST(count(*) FILTER (WHERE reason IN ('declared_too_large', 'body_too_large')) AS BIGINT) AS n_too_large,
+  round((count(*) - count(*) FILTER (WHERE reason = 'ok')) / count(*), 4) AS failure_rate
+FROM (SELECT DISTINCT response_id, host, {DOWNLOAD_REASON} AS reason FROM asset_responses)
+GROUP BY 1"""
+
+LOOKUP_RETRY_LIST_SQL = """SELECT url, r.request_id AS latest_request_id, r.requested_at AS latest_requested_at,
+  r.status AS latest_status, n_requests
+FROM (SELECT url, arg_max(struct_pack(request_id, requested_at, status), (requested_at, request_id)) AS r,
+             CAST(count(*) AS BIGINT) AS n_requests
+      FROM summary_responses GROUP BY url)
+WHERE r.status IS NULL OR r.status IN (429, 500, 502, 503, 504)"""
+
+
 # Job name -> the statement stating its result.
 ORACLE_SQL: dict[str, str] = {
     "normalize_columns": NORMALIZE_COLUMNS_SQL,
@@ -276,4 +298,7 @@ ORACLE_SQL: dict[str, str] = {
     "entity_profiles_stream": ENTITY_PROFILES_STREAM_SQL,
     "thumbnail_lookup_stream": THUMBNAIL_LOOKUP_STREAM_SQL,
     "download_stats_stream": DOWNLOAD_STATS_STREAM_SQL,
+    "rejection_summary": REJECTION_SUMMARY_SQL,
+    "host_download_health": HOST_DOWNLOAD_HEALTH_SQL,
+    "lookup_retry_list": LOOKUP_RETRY_LIST_SQL,
 }
