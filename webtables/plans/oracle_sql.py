@@ -263,6 +263,69 @@ FROM (SELECT url, arg_max(struct_pack(request_id, requested_at, status), (reques
 WHERE r.status IS NULL OR r.status IN (429, 500, 502, 503, 504)"""
 
 
+# Features, sorts and reports over the processed pairs.
+
+NON_WS = WS.replace("[", "[^", 1)
+
+
+def WORDS(x: str) -> str:
+    return f"CAST(len(regexp_extract_all(coalesce({x}, ''), '{NON_WS}+')) AS BIGINT)"
+
+
+def CHARS(x: str) -> str:
+    return f"CAST(length(coalesce({x}, '')) AS BIGINT)"
+
+
+def COMPOUND(x: str) -> str:
+    return f"coalesce(contains({x}, ' ') OR contains({x}, '-'), false)"
+
+
+FEATURES = f"""{N('entity')} AS entity_normalized, {N('value')} AS value_normalized,
+  {WORDS('entity')} AS entity_word_count, {WORDS('value')} AS value_word_count,
+  {CHARS('entity')} AS entity_char_count, {CHARS('value')} AS value_char_count,
+  {COMPOUND('entity')} AS is_compound_entity, {COMPOUND('value')} AS is_compound_value,
+  false AS has_image, false AS image_download_successful"""
+
+ENRICH_PAIRS_SQL = f"SELECT ord, {FEATURES} FROM term_pairs"
+
+PROCESS_PAIRS_SQL = f"SELECT ord, entity, value, link, image_url, {FEATURES} FROM ({DEDUPED_PAIRS})"
+
+LONGEST_TERMS_SQL = f"""SELECT side, CAST(rank AS INTEGER) AS rank, ord, term, CAST(length(term) AS BIGINT) AS length FROM (
+  SELECT 'entity' AS side, row_number() OVER (ORDER BY length(entity) DESC, ord) AS rank, ord, entity AS term
+  FROM ({DEDUPED_PAIRS})
+  UNION ALL
+  SELECT 'value', row_number() OVER (ORDER BY length(value) DESC, ord), ord, value FROM ({DEDUPED_PAIRS}))
+WHERE rank <= 10"""
+
+SORT_PAIRS_BY_ENTITY_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY {PY_LOWER(N('entity'))}, ord) AS BIGINT) AS pos,
+  ord, entity, value FROM ({DEDUPED_PAIRS})"""
+
+SORT_PAIRS_BY_VALUE_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY {PY_LOWER(N('value'))}, ord) AS BIGINT) AS pos,
+  ord, entity, value FROM ({DEDUPED_PAIRS})"""
+
+SORT_PAIRS_IMAGES_FIRST_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY {PY_LOWER(N('entity'))}, ord) AS BIGINT) AS pos,
+  ord, entity, false AS has_image FROM ({DEDUPED_PAIRS})"""
+
+PREVIEW_PAIRS_SQL = f"SELECT * FROM ({SORT_PAIRS_BY_ENTITY_SQL}) WHERE pos <= 5"
+
+PROFILES_FROM_PAIRS_SQL = f"SELECT entity, value_list, value_count, link, image_url, first_ord FROM ({PROFILES})"
+
+SEARCH_PROFILES_SQL = f"""SELECT entity, value_count, CAST(count(*) OVER () AS BIGINT) AS n_matches FROM ({PROFILES})
+WHERE contains({PY_LOWER('entity')}, 'kel') OR len(list_filter(value_list, lambda x: contains({PY_LOWER('x')}, 'kel'))) > 0"""
+
+TEXT_REPORT_SQL = """WITH pairs AS (SELECT entity, value FROM term_pairs WHERE entity IS NOT NULL AND value IS NOT NULL),
+per_entity AS (SELECT entity, array_to_string(list_sort(list(DISTINCT value)), ', ') AS vals FROM pairs GROUP BY entity),
+totals AS (SELECT (SELECT count(*) FROM per_entity) AS n, (SELECT count(*) FROM pairs) AS m)
+SELECT CAST(line_no AS BIGINT) AS line_no, line FROM (
+  SELECT 1 AS line_no, 'Animal Adjectives Report' AS line
+  UNION ALL SELECT 2, repeat('=', 50)
+  UNION ALL SELECT 3, ''
+  UNION ALL SELECT row_number() OVER (ORDER BY entity) + 3, entity || ': ' || vals FROM per_entity
+  UNION ALL SELECT n + 4, '' FROM totals
+  UNION ALL SELECT n + 5, 'Total unique animals: ' || n FROM totals
+  UNION ALL SELECT n + 6, 'Total animal-adjective pairs: ' || m FROM totals)"""
+
+
 # Job name -> the statement stating its result.
 ORACLE_SQL: dict[str, str] = {
     "normalize_columns": NORMALIZE_COLUMNS_SQL,
@@ -301,4 +364,14 @@ ORACLE_SQL: dict[str, str] = {
     "rejection_summary": REJECTION_SUMMARY_SQL,
     "host_download_health": HOST_DOWNLOAD_HEALTH_SQL,
     "lookup_retry_list": LOOKUP_RETRY_LIST_SQL,
+    "enrich_pairs": ENRICH_PAIRS_SQL,
+    "process_pairs": PROCESS_PAIRS_SQL,
+    "longest_terms": LONGEST_TERMS_SQL,
+    "sort_pairs_by_entity": SORT_PAIRS_BY_ENTITY_SQL,
+    "sort_pairs_by_value": SORT_PAIRS_BY_VALUE_SQL,
+    "sort_pairs_images_first": SORT_PAIRS_IMAGES_FIRST_SQL,
+    "preview_pairs": PREVIEW_PAIRS_SQL,
+    "profiles_from_pairs": PROFILES_FROM_PAIRS_SQL,
+    "search_profiles": SEARCH_PROFILES_SQL,
+    "text_report": TEXT_REPORT_SQL,
 }

@@ -30,6 +30,9 @@ def build_session(master: str | None = None, app_name: str = "webtables", **conf
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.speculation": "false",
+        # Checkpoint files of collected RDDs are removed, so repeated
+        # micro-batches and reports do not fill the shared folder.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Stream state (seen response ids) lives on local disk, not on the heap.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
