@@ -326,6 +326,14 @@ SELECT CAST(line_no AS BIGINT) AS line_no, line FROM (
   UNION ALL SELECT n + 6, 'Total animal-adjective pairs: ' || m FROM totals)"""
 
 
+ATTACH_DOWNLOAD_RESULTS_SQL = f"""SELECT a.ord, a.path,
+  CASE WHEN m.outcome IN ('successful', 'skipped') THEN a.path END AS local_image_path,
+  m.reason AS download_status,
+  CASE WHEN m.outcome IS NULL THEN NULL ELSE m.outcome IN ('successful', 'skipped') END AS download_success,
+  coalesce(m.outcome IN ('successful', 'skipped') AND a.path <> '', false) AS has_image
+FROM ({ASSET_PATHS}) a LEFT JOIN ({MANIFEST}) m ON a.path = m.path"""
+
+
 # Job name -> the statement stating its result.
 ORACLE_SQL: dict[str, str] = {
     "normalize_columns": NORMALIZE_COLUMNS_SQL,
@@ -374,4 +382,5 @@ ORACLE_SQL: dict[str, str] = {
     "profiles_from_pairs": PROFILES_FROM_PAIRS_SQL,
     "search_profiles": SEARCH_PROFILES_SQL,
     "text_report": TEXT_REPORT_SQL,
+    "attach_download_results": ATTACH_DOWNLOAD_RESULTS_SQL,
 }
