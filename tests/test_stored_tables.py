@@ -46,3 +46,10 @@ def test_approx_distinct_within_bound(spark, data_root):
     s = jobs.processing_stats(spark, base).first()
     assert abs(a["n_entities"] - s["unique_entities"]) <= 0.05 * s["unique_entities"]
     assert abs(a["n_values"] - s["unique_values"]) <= 0.05 * s["unique_values"]
+
+
+def test_extract_stream_equals_batch_extraction(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    got = spark_rows(jobs.extract_pairs_stream(spark, base))
+    want = spark_rows(jobs.extract_pairs(spark, base))
+    assert got == want, diff(got, want)
