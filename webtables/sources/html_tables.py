@@ -85,6 +85,15 @@ class _Table:
         self.rows: list[list[_Cell]] = []
 
 
+def _last_attr(attrs, name: str) -> str | None:
+    """The value of attribute `name` (the last one when repeated); '' for a bare attribute."""
+    found = None
+    for k, v in attrs:
+        if k == name:
+            found = "" if v is None else v
+    return found
+
+
 class TableScanner(HTMLParser):
     """Collects every table of one page with its rows and cells."""
 
@@ -116,9 +125,11 @@ class TableScanner(HTMLParser):
             cell.br_buf.append(s)
 
     def _boundary(self):
-        self._end_data()
+        if self._data:
+            self._end_data()
         for cell in self._open_cells:
-            cell.flush()
+            if cell.br_buf:
+                cell.flush()
 
     def handle_data(self, data):
         self._data.append(data)
@@ -148,12 +159,9 @@ class TableScanner(HTMLParser):
         self._boundary()
         if tag in VOID_ELEMENTS:
             return
-        values = {}
-        for k, v in attrs:
-            values[k] = "" if v is None else v
         obj: object = None
         if tag == "table":
-            obj = _Table(len(self.tables), values.get("class", "").split())
+            obj = _Table(len(self.tables), (_last_attr(attrs, "class") or "").split())
             self.tables.append(obj)
             self._open_tables.append(obj)
         elif tag == "tr":
@@ -166,10 +174,12 @@ class TableScanner(HTMLParser):
             for row in self._open_rows:
                 row.append(obj)
             self._open_cells.append(obj)
-        elif tag == "a" and "href" in values:
-            for cell in self._open_cells:
-                if cell.href is None:
-                    cell.href = values["href"]
+        elif tag == "a" and self._open_cells:
+            href = _last_attr(attrs, "href")
+            if href is not None:
+                for cell in self._open_cells:
+                    if cell.href is None:
+                        cell.href = href
         elif tag in HIDDEN_TEXT:
             self._hidden += 1
         self._stack.append((tag, obj))
