@@ -53,3 +53,12 @@ def test_extract_stream_equals_batch_extraction(spark, data_root):
     got = spark_rows(jobs.extract_pairs_stream(spark, base))
     want = spark_rows(jobs.extract_pairs(spark, base))
     assert got == want, diff(got, want)
+
+
+def test_merged_manifest_is_idempotent_and_per_source(spark, data_root):
+    small, base = os.path.join(data_root, "sf0.001"), os.path.join(data_root, "sf0.01")
+    jobs.merge_asset_manifest(spark, small).count()
+    first = spark_rows(jobs.merge_asset_manifest(spark, base))
+    again = spark_rows(jobs.merge_asset_manifest(spark, base))
+    manifest = spark_rows(jobs.download_manifest(spark, base))
+    assert first == again == manifest, diff(first, manifest)

@@ -21,6 +21,11 @@ from webtables.session import checkpoint_dir, stream_checkpoint, table_path, wri
 from webtables.sources import tables
 from webtables.streaming import streams, upsert
 
+def _source_name(name: str, base_dir: str) -> str:
+    """A table name that is the same for every run over `base_dir` and differs between folders."""
+    return f"{name}-{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 # -- pairs brought by a caller ------------------------------------------------
 
 
@@ -261,11 +266,11 @@ def merge_asset_manifest(spark: SparkSession, base_dir: str, prior_path: str | N
     """Upsert this run's manifest into the stored one, by path.
 
     The stored manifest lives at `prior_path` (default: the merged-manifest
-    table itself). The merge is checkpointed before it replaces the table, so
-    reading and rewriting the same folder is safe, and rerunning gives the
-    same table.
+    table of the same source folder itself). The merge is checkpointed before
+    it replaces the table, so reading and rewriting the same folder is safe,
+    and rerunning gives the same table.
     """
-    target = table_path(spark, "merged_asset_manifest")
+    target = table_path(spark, _source_name("merged_asset_manifest", base_dir))
     source = prior_path or target
     new = _manifest(spark, base_dir)
     try:
@@ -408,7 +413,7 @@ def pages_funnel_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _stream_name(name: str, base_dir: str) -> str:
-    return f"{name}-{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    return _source_name(name, base_dir)
 
 
 def extract_pairs_stream(spark: SparkSession, base_dir: str) -> DataFrame:
