@@ -148,6 +148,7 @@ def fetch_urls(
     request_delay: float = 0.1,
     per_host_slots: int = 4,
     retry_statuses: tuple[int, ...] = (429, 500, 502, 503, 504),
+    rows_per_batch: int = 64,
 ) -> DataFrame:
     """One response row per distinct URL of `urls`; failures become rows.
 
@@ -157,8 +158,8 @@ def fetch_urls(
 
     def run(batches):
         last_host = None
+        out = []
         for batch in batches:
-            out = []
             for url in batch.column("url").to_pylist():
                 host = url.split("://", 1)[-1].split("/", 1)[0].lower()
                 if last_host == host and request_delay:
@@ -180,6 +181,11 @@ def fetch_urls(
                         "fetched_at": dt.datetime.now(dt.timezone.utc),
                     }
                 )
+                # Bodies can be large: hand them to Spark a few at a time.
+                if len(out) >= rows_per_batch:
+                    yield pa.RecordBatch.from_pylist(out, schema=_ARROW_RESPONSE)
+                    out = []
+        if out:
             yield pa.RecordBatch.from_pylist(out, schema=_ARROW_RESPONSE)
 
     distinct = urls.select("url").filter(F.col("url").isNotNull()).distinct()
