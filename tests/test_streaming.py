@@ -132,3 +132,17 @@ def test_extract_stream_restart_gives_each_pair_once(spark):
     want = pipelines.extract_pairs(pages).select(*streams.PAIR_COLUMNS)
     assert _rows(got) == _rows(want)
     assert got.count() == 12
+
+
+def test_replayed_micro_batch_leaves_tables_unchanged(spark):
+    # A micro-batch replayed after a failure is folded in a second time.
+    rows = [(0, "Fox", "vulpine", "Fox", None), (1, "fox", "Vulpine", None, "http://img.test/f.png"), (2, "Owl", "strigine", None, None)]
+    batch = spark.createDataFrame(rows, PAIR_SCHEMA)
+    folder = tempfile.mkdtemp(prefix="replay-")
+    streams.upsert_profiles(batch, folder, n_buckets=4)
+    first = _rows(upsert.read_table(spark, f"{folder}/profiles", streams.PROFILES_SCHEMA))
+    streams.upsert_profiles(batch, folder, n_buckets=4)
+    again = _rows(upsert.read_table(spark, f"{folder}/profiles", streams.PROFILES_SCHEMA))
+    survivors = upsert.read_table(spark, f"{folder}/survivors", streams.SURVIVORS_SCHEMA)
+    assert first == again
+    assert survivors.count() == 2
