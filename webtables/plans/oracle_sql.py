@@ -334,6 +334,22 @@ ATTACH_DOWNLOAD_RESULTS_SQL = f"""SELECT a.ord, a.path,
 FROM ({ASSET_PATHS}) a LEFT JOIN ({MANIFEST}) m ON a.path = m.path"""
 
 
+
+def ESCAPE(x: str) -> str:
+    s = f"replace({x}, '&', '&amp;')"
+    for a, b in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("''", "&#x27;")):
+        s = f"replace({s}, '{a}', '{b}')"
+    return s
+
+
+PROFILE_CARDS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY {PY_LOWER('entity')}, first_ord, entity) AS BIGINT) AS pos,
+  {ESCAPE('entity')} AS name, list_transform(value_list, lambda x: {ESCAPE('x')}) AS tags, value_count,
+  value_count > 1 AS multi,
+  CASE WHEN coalesce(image_url, '') <> '' THEN {ESCAPE('image_url')} END AS image,
+  CASE WHEN coalesce(image_url, '') <> '' THEN 'remote' ELSE 'placeholder' END AS label
+FROM ({PROFILES})"""
+
+
 # Job name -> the statement stating its result.
 ORACLE_SQL: dict[str, str] = {
     "normalize_columns": NORMALIZE_COLUMNS_SQL,
@@ -383,4 +399,5 @@ ORACLE_SQL: dict[str, str] = {
     "search_profiles": SEARCH_PROFILES_SQL,
     "text_report": TEXT_REPORT_SQL,
     "attach_download_results": ATTACH_DOWNLOAD_RESULTS_SQL,
+    "profile_cards": PROFILE_CARDS_SQL,
 }
