@@ -350,6 +350,10 @@ PROFILE_CARDS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY {PY_LOWER('entit
 FROM ({PROFILES})"""
 
 
+# With no stored manifest yet, the merged manifest is this run's manifest.
+MERGE_ASSET_MANIFEST_SQL = f"SELECT * FROM ({MANIFEST})"
+
+
 # Job name -> the statement stating its result.
 ORACLE_SQL: dict[str, str] = {
     "normalize_columns": NORMALIZE_COLUMNS_SQL,
@@ -400,4 +404,5 @@ ORACLE_SQL: dict[str, str] = {
     "text_report": TEXT_REPORT_SQL,
     "attach_download_results": ATTACH_DOWNLOAD_RESULTS_SQL,
     "profile_cards": PROFILE_CARDS_SQL,
+    "merge_asset_manifest": MERGE_ASSET_MANIFEST_SQL,
 }
