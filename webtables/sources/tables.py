@@ -102,22 +102,34 @@ SPREAD_KEYS = {
 # Largest stored size of a table that may be spread and cached when it arrives in few splits.
 SMALL_TABLE_BYTES = 256 * 1024 * 1024
 
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def _bytes(setting: str) -> int:
+    """A Spark size setting such as '134217728b' or '128m' in bytes."""
+    text = setting.strip().lower()
+    digits = text.rstrip("abcdefghijklmnopqrstuvwxyz")
+    return int(digits) * _UNITS.get(text[len(digits):], 1)
+
 
 def spread_small(df: DataFrame, key: str, max_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
     """Spread a small table that arrives in fewer splits than cores, and cache it.
 
     A table stored as one file with one row group is read by one task, and the
-    filters and expressions of every job would be pushed into that task. For a
-    table of at most `max_bytes` on disk this hash-partitions it on `key` over
-    all cores and caches it, which also stops filters from moving back into the
-    single scan task. A large table arrives in many splits and is read as it
-    is, so this never applies at scale.
+    filters and expressions of every job would be pushed into that task. A
+    scan split holds at most `spark.sql.files.maxPartitionBytes`, so a table
+    with few splits is small; when that bound is within `max_bytes` the table
+    is hash-partitioned on `key` over all cores and cached, which also keeps
+    filters from moving back into the single scan task. A large table arrives
+    in many splits and is read as it is, so this never applies at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores:
         return df
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) > max_bytes:
+    split_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    if splits * split_bytes > max_bytes:
         return df
     return df.repartition(cores, key).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -152,11 +164,10 @@ def stored_objects(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "stored_objects")
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+def _is_single_file(spark: SparkSession, location: str) -> bool:
+    """True when `location` is one file rather than a folder of files."""
+    files = spark.read.schema("x int").parquet(location).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + location.rstrip("/").rsplit("/", 1)[-1])
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -170,7 +181,7 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tri
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, location):
+    if not _is_single_file(spark, location):
         return reader.parquet(location)
     parent, file_name = location.rsplit("/", 1)
     return reader.option("pathGlobFilter", file_name).parquet(parent)

@@ -13,6 +13,7 @@ a micro-batch replayed after a failure leaves the same table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +28,12 @@ def bucket_of(cols: list[Column], n_buckets: int) -> Column:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """True when a Parquet table has been written at `path`."""
+    try:
+        spark.read.parquet(path).inputFiles()
+        return True
+    except AnalysisException:
+        return False
 
 
 def touched_buckets(df: DataFrame) -> list[int]:
