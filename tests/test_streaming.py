@@ -83,7 +83,9 @@ def test_lookup_stream_keeps_earliest_reply(spark):
         return streams.thumbnail_lookup_stream(stream, f"{folder}/out", f"{folder}/ck", n_buckets=2)
 
     folder = _run_in_parts(spark, "summary_responses", df, parts, start)
-    got = upsert.read_table(spark, f"{folder}/out", streams.LOOKUP_SCHEMA).select("url", "first_request_id", "image_url")
+    got = upsert.read_table(spark, f"{folder}/out/lookup", streams.LOOKUP_SCHEMA).select(
+        "url", "first_request_id", "image_url"
+    )
     want = lookup.lookup_table(df).select("url", "first_request_id", "image_url")
     assert _rows(got) == _rows(want)
     assert {r["url"]: r["first_request_id"] for r in got.collect()}["https://api.test/A"] == 2
@@ -145,4 +147,5 @@ def test_replayed_micro_batch_leaves_tables_unchanged(spark):
     again = _rows(upsert.read_table(spark, f"{folder}/profiles", streams.PROFILES_SCHEMA))
     survivors = upsert.read_table(spark, f"{folder}/survivors", streams.SURVIVORS_SCHEMA)
     assert first == again
+    # The replay finds nothing earlier than what the log holds and appends nothing.
     assert survivors.count() == 2

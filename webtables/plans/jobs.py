@@ -439,12 +439,13 @@ def entity_profiles_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def thumbnail_lookup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The link-to-thumbnail table built from summary replies as they arrive."""
     name = _stream_name("thumbnail_lookup_stream", base_dir)
-    path = table_path(spark, name)
+    table_dir = table_path(spark, name)
     query = streams.thumbnail_lookup_stream(
-        tables.read_stream(spark, base_dir, "summary_responses"), path, stream_checkpoint(spark, name)
+        tables.read_stream(spark, base_dir, "summary_responses"), table_dir, stream_checkpoint(spark, name)
     )
     query.awaitTermination()
-    return upsert.read_table(spark, path, streams.LOOKUP_SCHEMA).select("url", "first_request_id", "image_url")
+    lookup_table = upsert.read_table(spark, f"{table_dir}/lookup", streams.LOOKUP_SCHEMA)
+    return lookup_table.select("url", "first_request_id", "image_url")
 
 
 def download_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ checkpoint resumes where the last committed micro-batch ended.
 
 - extraction appends pairs through the file sink, whose commit log gives each
   pair exactly once across restarts;
-- profiles and lookups upsert keyed tables bucket by bucket (`upsert`), with
-  order decided by `ord` or `requested_at`, never by arrival;
+- profiles and lookups keep an append-only log of first rows and upsert the
+  published table bucket by bucket (`upsert`), with order decided by `ord` or
+  `requested_at`, never by arrival;
 - download counts keep the seen response ids in the state store, so a
   redelivered response is counted once however late it comes.
 """
@@ -26,10 +27,11 @@ from webtables.operators import assets, clean, lookup, profiles
 from webtables.plans import pipelines
 from webtables.streaming.upsert import (
     BUCKET,
+    append_improvements,
     bucket_of,
+    first_rows,
     read_buckets,
     replace_buckets,
-    touched_buckets,
 )
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -72,40 +74,34 @@ def _profile_bucket(entity_col: str, n_buckets: int):
 
 
 def upsert_profiles(batch: DataFrame, table_dir: str, params: Params = DEFAULT, n_buckets: int = 64) -> None:
-    """Fold one batch of pairs into the survivor and profile tables under `table_dir`.
+    """Fold one batch of pairs into the survivor log and the profile table under `table_dir`.
 
     Survivors are the first valid pair by `ord` per duplicate key. A batch's
-    pairs are reduced to one per key before the shuffle, merged with the
-    stored survivors of the buckets they touch (a later-arriving pair with a
-    smaller `ord` replaces the survivor), and the profiles of those buckets
-    are recomputed from the survivors. Buckets hash the lower-cased normalized
-    entity, which every pair of a profile shares.
+    pairs are reduced to one per key before the shuffle; those that are new or
+    earlier than the logged survivor are appended to the log (a later-arriving
+    pair with a smaller `ord` takes over), and the profiles of the touched
+    buckets are recomputed from the log. Buckets hash the lower-cased
+    normalized entity, which every pair of a profile shares.
     """
     spark = batch.sparkSession
     survivors_path, profiles_path = f"{table_dir}/survivors", f"{table_dir}/profiles"
+    keys = ["_key_entity", "_key_value"]
     fields = ["ord", "entity", "value", "link", "image_url"]
     valid = clean.validate_pairs(batch.select(*fields), params)
     keyed = valid.select(*clean.dedup_key_columns(), *fields)
     best = (
-        keyed.groupBy("_key_entity", "_key_value")
+        keyed.groupBy(*keys)
         .agg(F.min_by(F.struct(*fields), "ord").alias("r"))
-        .select("_key_entity", "_key_value", "r.*")
+        .select(*keys, "r.*")
         .withColumn(BUCKET, bucket_of([F.col("_key_entity")], n_buckets))
         .persist()
     )
     try:
-        buckets = touched_buckets(best)
+        buckets = append_improvements(spark, best, survivors_path, keys, ["ord"], SURVIVORS_SCHEMA)
         if not buckets:
             return
-        stored = read_buckets(spark, survivors_path, buckets, SURVIVORS_SCHEMA)
-        merged = (
-            stored.unionByName(best)
-            .groupBy(BUCKET, "_key_entity", "_key_value")
-            .agg(F.min_by(F.struct(*fields), "ord").alias("r"))
-            .select("_key_entity", "_key_value", "r.*", BUCKET)
-        )
-        replace_buckets(merged, survivors_path)
-        survivors = read_buckets(spark, survivors_path, buckets, SURVIVORS_SCHEMA)
+        logged = read_buckets(spark, survivors_path, buckets, SURVIVORS_SCHEMA)
+        survivors = first_rows(logged, keys, ["ord"])
         prof = profiles.entity_profiles(survivors).select(
             "entity", "value_list", "value_count", "link", "image_url", "first_ord",
             _profile_bucket("entity", n_buckets).alias(BUCKET),
@@ -132,52 +128,43 @@ def entity_profiles_stream(
     )
 
 
-def upsert_lookups(batch: DataFrame, table_path: str, n_buckets: int = 64) -> None:
-    """Fold one batch of summary replies into the lookup table at `table_path`.
+def upsert_lookups(batch: DataFrame, table_dir: str, n_buckets: int = 64) -> None:
+    """Fold one batch of summary replies into the reply log and the lookup table under `table_dir`.
 
     Per URL the first reply wins: earliest `requested_at`, then smaller
-    `request_id`. Bodies are parsed before the shuffle, so only URLs,
-    ids and image URLs move.
+    `request_id`. Bodies are parsed before the shuffle, so only URLs, ids and
+    image URLs move.
     """
     spark = batch.sparkSession
-    order = F.struct("requested_at", "request_id")
+    log_path, lookup_path = f"{table_dir}/replies", f"{table_dir}/lookup"
+    order = ["requested_at", "first_request_id"]
     parsed = batch.select(
         "url",
-        "request_id",
+        F.col("request_id").alias("first_request_id"),
         "requested_at",
         lookup.thumbnail_source(F.col("status"), F.col("body")).alias("image_url"),
     )
-    fields = ["request_id", "requested_at", "image_url"]
     best = (
-        parsed.groupBy("url")
-        .agg(F.min_by(F.struct(*fields), order).alias("r"))
-        .select("url", F.col("r.request_id").alias("first_request_id"), "r.requested_at", "r.image_url")
-        .withColumn(BUCKET, bucket_of([F.col("url")], n_buckets))
+        first_rows(parsed.withColumn(BUCKET, bucket_of([F.col("url")], n_buckets)), ["url"], order)
+        .select("url", "first_request_id", "requested_at", "image_url", BUCKET)
         .persist()
     )
     try:
-        buckets = touched_buckets(best)
+        buckets = append_improvements(spark, best, log_path, ["url"], order, LOOKUP_SCHEMA)
         if not buckets:
             return
-        stored = read_buckets(spark, table_path, buckets, LOOKUP_SCHEMA)
-        keep = ["first_request_id", "requested_at", "image_url"]
-        merged = (
-            stored.unionByName(best)
-            .groupBy(BUCKET, "url")
-            .agg(F.min_by(F.struct(*keep), F.struct("requested_at", "first_request_id")).alias("r"))
-            .select("url", "r.*", BUCKET)
-        )
-        replace_buckets(merged, table_path)
+        logged = read_buckets(spark, log_path, buckets, LOOKUP_SCHEMA)
+        replace_buckets(first_rows(logged, ["url"], order), lookup_path)
     finally:
         best.unpersist()
 
 
 def thumbnail_lookup_stream(
-    replies: DataFrame, table_path: str, checkpoint: str, n_buckets: int = 64, trigger: dict | None = None
+    replies: DataFrame, table_dir: str, checkpoint: str, n_buckets: int = 64, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the link-to-thumbnail table at `table_path` up to date as replies arrive."""
+    """Keep the link-to-thumbnail table at `<table_dir>/lookup` up to date as replies arrive."""
     return (
-        replies.writeStream.foreachBatch(lambda b, _: upsert_lookups(b, table_path, n_buckets))
+        replies.writeStream.foreachBatch(lambda b, _: upsert_lookups(b, table_dir, n_buckets))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()

@@ -1,14 +1,19 @@
-"""Upserts into Parquet tables split into hash buckets, for `foreachBatch` sinks.
-
-A keyed table is stored partitioned by `_bucket`, a hash of its key. A
-micro-batch touches a bounded set of buckets (at most `n_buckets`); only those
-are read, merged with the batch and written back with dynamic partition
-overwrite, so the cost of a batch follows the buckets it touches rather than
-the whole table. The merged rows are checkpointed before the write, which cuts
-their lineage from the files being replaced.
-
-Merges must be idempotent (keep the smallest, recompute from state), so that
-a micro-batch replayed after a failure leaves the same table.
+"""Keyed upserts over Parquet folders, for `foreachBatch` sinks.
+
+Two folders per keyed result, both partitioned by `_bucket`, a hash of the key:
+
+- a log that only grows: each micro-batch appends the rows that improve on
+  what the log holds (a new key, or an earlier row of a known key). The
+  current row of a key is its earliest row in the log, so rows written twice
+  after a failure change nothing;
+- the published table, one row per key, whose buckets touched by a
+  micro-batch are recomputed from the log and replaced with dynamic partition
+  overwrite. Only the touched buckets are read and written, so the cost of a
+  micro-batch follows the buckets it touches, not the whole table.
+
+A failed micro-batch is replayed with the same rows, touches the same
+buckets, and rebuilds them from the log, so a half-replaced bucket is repaired
+by the replay.
 """
 
 from __future__ import annotations
@@ -17,8 +22,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtables.session import checkpoint_dir
-
 BUCKET = "_bucket"
 
 
@@ -42,7 +45,7 @@ def touched_buckets(df: DataFrame) -> list[int]:
 
 
 def read_buckets(spark: SparkSession, path: str, buckets: list[int], schema) -> DataFrame:
-    """The rows of the stored table in `buckets`, or no rows if it does not exist yet.
+    """The rows of the stored folder in `buckets`, or no rows if it does not exist yet.
 
     The filter on the partition column prunes every other bucket's folder.
     """
@@ -51,12 +54,41 @@ def read_buckets(spark: SparkSession, path: str, buckets: list[int], schema) ->
     return spark.read.schema(schema).parquet(path).filter(F.col(BUCKET).isin(buckets))
 
 
+def first_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The earliest row per key by `order`, all columns kept."""
+    others = [c for c in rows.columns if c not in keys and c != BUCKET]
+    first = rows.groupBy(BUCKET, *keys).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_r"))
+    return first.select(*keys, "_r.*", BUCKET)
+
+
+def append_improvements(
+    spark: SparkSession, best: DataFrame, log_path: str, keys: list[str], order: list[str], schema
+) -> list[int]:
+    """Append to the log the rows of `best` (one per key) that are new or earlier than the logged row.
+
+    Returns the buckets `best` touches.
+    """
+    buckets = touched_buckets(best)
+    if not buckets:
+        return buckets
+    logged = read_buckets(spark, log_path, buckets, schema)
+    current = logged.groupBy(BUCKET, *keys).agg(F.min(F.struct(*order)).alias("_first"))
+    improved = (
+        best.join(current, [BUCKET, *keys], "left")
+        .filter(F.col("_first").isNull() | (F.struct(*order) < F.col("_first")))
+        .drop("_first")
+    )
+    improved.write.mode("append").partitionBy(BUCKET).parquet(log_path)
+    return buckets
+
+
 def replace_buckets(df: DataFrame, path: str) -> None:
-    """Overwrite the buckets present in `df`, leaving every other bucket as it is."""
-    checkpoint_dir(df.sparkSession)
-    materialized = df.checkpoint(eager=True)
+    """Overwrite the buckets present in `df`, leaving every other bucket as it is.
+
+    `df` must not read `path` itself.
+    """
     (
-        materialized.write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
@@ -64,7 +96,7 @@ def replace_buckets(df: DataFrame, path: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The whole stored table without its bucket column."""
+    """The whole published table without its bucket column."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema).drop(BUCKET)
     return spark.read.schema(schema).parquet(path).drop(BUCKET)
