@@ -97,3 +97,20 @@ def test_download_reason_matches_log_labels(spark):
     )
     reason = assets.download_reason(*(log[c] for c in log.columns))
     assert [r[0] for r in log.select(reason).collect()] == ["ok", "unexpected", "timeout"]
+
+
+def test_list_objects_walks_the_whole_store(spark):
+    from webtables.sources.store import list_objects
+
+    root = tempfile.mkdtemp(prefix="store-")
+    files = {"top.txt": b"x", "assets/ab/ab12_fox_image.jpg": b"12345", "assets/ab/ab13_owl_image.png": b"",
+             "assets/cd/deep/er/x_image.gif": b"123", "other/y.bin": b"77"}
+    for rel, data in files.items():
+        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "wb") as f:
+            f.write(data)
+    got = {r["path"]: r["n_bytes"] for r in list_objects(spark, root).collect()}
+    assert got == {rel: len(data) for rel, data in files.items()}
+    assert list_objects(spark, root + "/missing").count() == 0
+    empty = assets.find_empty_assets(list_objects(spark, root))
+    assert [r["path"] for r in empty.collect()] == ["assets/ab/ab13_owl_image.png"]

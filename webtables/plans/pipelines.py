@@ -99,12 +99,13 @@ def build_catalog(
 
     Every fetch stage writes its responses under `out_dir` before the next
     stage reads them, so retried tasks and later actions never fetch again.
-    `stored` is the listing of the asset store (path, n_bytes); stored
-    non-empty objects are skipped. Returns the written profiles.
+    `stored` is the listing of the asset store (path, n_bytes); by default the
+    store under `out_dir` is listed, so a second run skips every non-empty
+    object the first one stored. Returns the written profiles.
     """
     from webtables.plans import reports
     from webtables.session import write_table
-    from webtables.sources import fetch
+    from webtables.sources import fetch, store
 
     spark = targets.sparkSession
     opts = dict(fetch_options or {})
@@ -123,7 +124,7 @@ def build_catalog(
     )
 
     if stored is None:
-        stored = spark.createDataFrame([], "path string, n_bytes bigint")
+        stored = store.list_objects(spark, f"{out_dir}/asset_store")
     asset_plan = assets.plan_asset_downloads(processed, stored, params)
     asset_opts = {k: v for k, v in opts.items() if k in ("retries", "initial_delay", "per_host_slots")}
     run_manifest = fetch.fetch_and_label_assets(
