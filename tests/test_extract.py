@@ -134,3 +134,16 @@ def test_catalog_ignores_page_order(spark):
     a = pipelines.catalog_from_pages(pages_df(spark, pages)).collect()
     b = pipelines.catalog_from_pages(pages_df(spark, pages).repartition(3).orderBy(F.rand(3))).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_node_separator_option(spark):
+    from webtables.config import Params
+    from webtables.sources.html_tables import page_rows
+
+    page = "<table><tr><td>Red <b>fox</b></td><td>a<br><i>b</i></td></tr></table>"
+    plain = list(page_rows(1, page))[0]["cells"]
+    spaced = list(page_rows(1, page, " "))[0]["cells"]
+    assert [c["text"] for c in plain] == ["Redfox", "ab"]
+    assert [c["text"] for c in spaced] == ["Red fox", "a b"]
+    assert spaced[1]["text_br"] == "a, b"
+    assert Params(node_separator=" ").node_separator == " "

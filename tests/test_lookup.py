@@ -56,3 +56,19 @@ def test_attach_keeps_every_pair(spark):
     assert out == {0: "https://img.test/lion.jpg", 1: None, 2: None, 3: "https://img.test/lion.jpg", 4: None}
     req = {x["link"]: x["lookup_url"] for x in lookup.build_lookup_requests(p).collect()}
     assert req == {"Lion": base + "Lion", "a b": base + "a%20b", "Ox": base + "Ox"}
+
+
+def test_decode_links_first_option(spark):
+    from pyspark.sql import functions as F
+
+    from webtables.config import Params
+    from webtables.operators.lookup import lookup_url
+
+    links = spark.createDataFrame([("Gr%C3%A9vy",), ("C++",), ("a%zz b",), ("Red fox",)], "link string")
+    base = Params().lookup_base
+
+    def urls(params):
+        return [r[0][len(base):] for r in links.select(lookup_url(F.col("link"), params)).collect()]
+
+    assert urls(Params()) == ["Gr%25C3%25A9vy", "C%2B%2B", "a%25zz%20b", "Red%20fox"]
+    assert urls(Params(decode_links_first=True)) == ["Gr%C3%A9vy", "C%2B%2B", "a%25zz%20b", "Red%20fox"]

@@ -24,6 +24,8 @@ class Params:
     )
     # Cell holding the entity name.
     entity_index: int = 0
+    # Joins the stripped text nodes of a cell; '' reads `Red <b>fox</b>` as `Redfox`.
+    node_separator: str = ""
     # Prefix of an internal wiki link; removed to give the link key.
     link_prefix: str = "/wiki/"
     # Cell texts (lower case) that mean "no value": em dash, hyphen, n/a, none.
@@ -50,6 +52,9 @@ class Params:
     top_k: int = 10
     # Summary lookup service: the link is percent-encoded and appended.
     lookup_base: str = "https://api.atlas.wiki.test/rest/page/summary/"
+    # Decode a link that is already percent-encoded before encoding it, so
+    # `Gr%C3%A9vy` is asked for as `Gr%C3%A9vy` rather than `Gr%25C3%25A9vy`.
+    decode_links_first: bool = False
     # Image URL used when a pair has none; %s is the entity with spaces as '_'.
     # None turns the fallback off.
     fallback_template: str | None = "http://files.commons.test/wiki/File:%s.jpg"

@@ -18,8 +18,16 @@ _SENTINEL = "end-of-reply-5f0c9a2e71d4"
 
 
 def lookup_url(link: Column, params: Params = DEFAULT) -> Column:
-    """The summary lookup URL of a link, or null when the link is null or empty."""
-    return F.when(tx.non_empty(link), F.concat(F.lit(params.lookup_base), tx.url_quote(link)))
+    """The summary lookup URL of a link, or null when the link is null or empty.
+
+    With `decode_links_first`, percent escapes in the link are decoded before
+    it is encoded ('+' stays a plus sign); a link with a broken escape is
+    encoded as it is.
+    """
+    text = link
+    if params.decode_links_first:
+        text = F.coalesce(F.try_url_decode(F.replace(link, F.lit("+"), F.lit("%2B"))), link)
+    return F.when(tx.non_empty(link), F.concat(F.lit(params.lookup_base), tx.url_quote(text)))
 
 
 def thumbnail_source(status: Column, body: Column) -> Column:

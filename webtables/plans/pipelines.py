@@ -12,14 +12,14 @@ from webtables.sources.html_tables import scan_html_tables
 PAIR_KEYS = ["page_id", "table_idx", "row_idx", "value_idx"]
 
 
-def scan_pages(pages: DataFrame) -> DataFrame:
+def scan_pages(pages: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Table rows of the pages fit for parsing (status 200-399 with HTML)."""
-    return scan_html_tables(crawl.parseable_pages(pages))
+    return scan_html_tables(crawl.parseable_pages(pages), params.node_separator)
 
 
 def extract_pairs(pages: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Raw pairs of stored pages, one row per emitted value, with source positions."""
-    return extract.extract_pairs_from_rows(scan_pages(pages), params)
+    return extract.extract_pairs_from_rows(scan_pages(pages, params), params)
 
 
 def with_source_order(pairs: DataFrame) -> DataFrame:

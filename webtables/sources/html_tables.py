@@ -232,15 +232,19 @@ def parse_tables(html: str) -> list[_Table]:
     return scanner.tables
 
 
-def _cell_record(cell: _Cell) -> dict:
-    return {"text": "".join(cell.text), "text_br": "".join(cell.br), "href": cell.href}
+def _cell_record(cell: _Cell, sep: str) -> dict:
+    return {"text": sep.join(cell.text), "text_br": sep.join(cell.br), "href": cell.href}
 
 
-def page_rows(page_id: int, html: str):
-    """Yield one output record per `<tr>` of each table of the page."""
+def page_rows(page_id: int, html: str, node_separator: str = ""):
+    """Yield one output record per `<tr>` of each table of the page.
+
+    The stripped text nodes of a cell are joined with `node_separator`: by
+    default nothing, so `Red <b>fox</b>` reads `Redfox`; a space gives `Red fox`.
+    """
     for table in parse_tables(html):
         header = table.rows[0] if table.rows else []
-        headers = ["".join(c.text) for c in header]
+        headers = [node_separator.join(c.text) for c in header]
         for row_idx, row in enumerate(table.rows):
             yield {
                 "page_id": page_id,
@@ -248,28 +252,31 @@ def page_rows(page_id: int, html: str):
                 "row_idx": row_idx,
                 "classes": table.classes,
                 "headers": headers,
-                "cells": [_cell_record(c) for c in row],
+                "cells": [_cell_record(c, node_separator) for c in row],
             }
 
 
-def _scan_batches(batches, rows_per_batch: int = 2048):
-    out: list[dict] = []
-    for batch in batches:
-        ids = batch.column("page_id").to_pylist()
-        docs = batch.column("html").to_pylist()
-        for page_id, html in zip(ids, docs):
-            if html is None:
-                continue
-            for rec in page_rows(page_id, html):
-                out.append(rec)
-                if len(out) >= rows_per_batch:
-                    yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
-                    out = []
-    if out:
-        yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
-
-
-def scan_html_tables(pages: DataFrame) -> DataFrame:
+def _scanner(node_separator: str, rows_per_batch: int = 2048):
+    def scan(batches):
+        out: list[dict] = []
+        for batch in batches:
+            ids = batch.column("page_id").to_pylist()
+            docs = batch.column("html").to_pylist()
+            for page_id, html in zip(ids, docs):
+                if html is None:
+                    continue
+                for rec in page_rows(page_id, html, node_separator):
+                    out.append(rec)
+                    if len(out) >= rows_per_batch:
+                        yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
+                        out = []
+        if out:
+            yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
+
+    return scan
+
+
+def scan_html_tables(pages: DataFrame, node_separator: str = "") -> DataFrame:
     """One row per `<tr>` of every table of every page, selected or not.
 
     `pages` needs `page_id` and `html`. Pages without the text `<table` in any
@@ -280,4 +287,4 @@ def scan_html_tables(pages: DataFrame) -> DataFrame:
     candidates = pages.select("page_id", "html").filter(
         F.col("html").isNotNull() & F.col("html").rlike("(?i)<table")
     )
-    return candidates.mapInArrow(_scan_batches, SCAN_SCHEMA)
+    return candidates.mapInArrow(_scanner(node_separator), SCAN_SCHEMA)
