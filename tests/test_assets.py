@@ -110,3 +110,16 @@ def test_empty_assets(spark):
     )
     got = sorted(r["path"] for r in assets.find_empty_assets(stored).collect())
     assert got == ["assets/aa/x_image.jpg", "assets/aa/y_image.jpg.incomplete"]
+
+
+def test_fallback_turned_off_plans_only_own_urls(spark):
+    from webtables.config import Params
+    from webtables.operators import clean
+
+    pairs = pairs_df(spark, [("Fox", "vulpine", None, "http://img.test/fox.png"), ("Owl", "strigine", None, None)])
+    processed = clean.process_pairs(pairs)
+    empty_store = spark.createDataFrame([], "path string, n_bytes bigint")
+    on = assets.plan_asset_downloads(processed, empty_store)
+    off = assets.plan_asset_downloads(processed, empty_store, Params(fallback_template=None))
+    assert on.count() == 2
+    assert [r["asset_url"] for r in off.collect()] == ["http://img.test/fox.png"]

@@ -114,7 +114,8 @@ def plan_asset_downloads(processed: DataFrame, stored: DataFrame, params: Params
     Pairs are reduced to paths map-side before the shuffle, so an entity that
     holds a third of all pairs costs one row per task.
     """
-    paths = plan_asset_paths(processed, params, order_col)
+    # With the fallback turned off, a pair without an image URL has nothing to fetch.
+    paths = plan_asset_paths(processed, params, order_col).filter(F.col("path").isNotNull())
     per_path = paths.groupBy("path").agg(
         F.min("asset_url").alias("asset_url"),
         F.min("file_name").alias("file_name"),
