@@ -42,3 +42,19 @@ def test_text_report(spark):
         "Animal Adjectives Report", "=" * 50, "", "Dog: Canine", "Eagle: Aquiline", "Lion: Leonine, Royal",
         "Zebra: y", "ant: x", "", "Total unique animals: 5", "Total animal-adjective pairs: 7",
     ]
+
+
+def test_empty_input_gives_empty_results_not_errors(spark):
+    from webtables.operators import analyze, clean
+    from webtables.plans import pipelines, reports
+
+    empty = pairs_df(spark, [])
+    assert clean.process_pairs(empty).count() == 0
+    assert analyze.pair_funnel_counts(empty).first().asDict() == {
+        "n_raw_pairs": 0, "n_valid": 0, "n_duplicates": 0, "n_profiles": 0
+    }
+    lines = [r["line"] for r in reports.text_report_lines(empty).orderBy("line_no").collect()]
+    assert lines[-2:] == ["Total unique animals: 0", "Total animal-adjective pairs: 0"]
+    no_pages = spark.createDataFrame([], "page_id bigint, url string, status int, html string")
+    assert pipelines.catalog_from_pages(no_pages).count() == 0
+    assert profiles.profile_cards(profiles.entity_profiles(empty)).count() == 0
