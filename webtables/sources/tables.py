@@ -7,8 +7,13 @@ changes a column type. Each table is one Parquet file or folder named
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CRAWL_TARGETS = T.StructType(
@@ -131,7 +136,24 @@ def spread_small(df: DataFrame, key: str, max_bytes: int = SMALL_TABLE_BYTES) ->
     split_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
     if splits * split_bytes > max_bytes:
         return df
-    return df.repartition(cores, key).persist(StorageLevel.MEMORY_AND_DISK)
+    # The cache is found again by plan, and a plan names only the folder: the
+    # files' fingerprint in the plan makes a rewritten table a new entry.
+    tagged = df.withColumn("_files", F.lit(_fingerprint(df.inputFiles())))
+    return tagged.repartition(cores, key).persist(StorageLevel.MEMORY_AND_DISK).drop("_files")
+
+
+def _fingerprint(files: list[str]) -> str:
+    """A digest of the names, sizes and modification times of a few files."""
+    digest = hashlib.sha256()
+    for name in sorted(files):
+        digest.update(name.encode())
+        try:
+            fs, path = pafs.FileSystem.from_uri(name)
+            info = fs.get_file_info(path)
+            digest.update(f"|{info.size}|{info.mtime_ns}".encode())
+        except (OSError, ValueError, pa.ArrowException):
+            pass
+    return digest.hexdigest()
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
