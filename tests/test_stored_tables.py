@@ -62,3 +62,17 @@ def test_merged_manifest_is_idempotent_and_per_source(spark, data_root):
     again = spark_rows(jobs.merge_asset_manifest(spark, base))
     manifest = spark_rows(jobs.download_manifest(spark, base))
     assert first == again == manifest, diff(first, manifest)
+
+
+def test_invariants_on_stored_tables(spark, base_dir):
+    stats = jobs.download_stats(spark, base_dir).first()
+    assert stats["attempted"] == stats["successful"] + stats["failed"] + stats["skipped"]
+    n_pairs = tables.term_pairs(spark, base_dir).count()
+    n_processed = jobs.process_pairs(spark, base_dir).count()
+    assert jobs.attach_download_results(spark, base_dir).count() == n_processed
+    assert jobs.lookup_image_urls(spark, base_dir).count() == n_pairs
+    assert jobs.attach_thumbnails(spark, base_dir).count() == n_pairs
+    funnel = jobs.processing_stats(spark, base_dir).first()
+    assert funnel["valid_entries"] == n_processed + funnel["duplicate_entries"]
+    assert jobs.validate_pairs(spark, base_dir).count() + jobs.rejected_pairs(spark, base_dir).count() == n_pairs
+    assert sum(r["n_pairs"] for r in jobs.rejection_summary(spark, base_dir).collect()) == n_pairs - funnel["valid_entries"]
