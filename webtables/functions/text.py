@@ -74,10 +74,6 @@ def non_empty(c: str | Column) -> Column:
     return F.coalesce(col(c) != F.lit(""), F.lit(False))
 
 
-def nullif_empty(c: str | Column) -> Column:
-    return F.when(non_empty(c), col(c))
-
-
 def is_placeholder(c: str | Column, placeholders) -> Column:
     """True when the lower-cased text is one of the placeholders."""
     return F.coalesce(F.lower(col(c)).isin(list(placeholders)), F.lit(False))

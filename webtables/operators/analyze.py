@@ -193,9 +193,6 @@ def compound_terms(processed: DataFrame, order_col: str = "ord") -> DataFrame:
     )
 
 
-SORT_KEYS = ("entity", "value", "image")
-
-
 def sort_order(sort_by: str, order_col: str = "ord") -> list[Column]:
     """Stable sort keys: by entity, by value, or images first then entity.
 

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from webtables.config import DEFAULT, Params
 from webtables.functions import text as tx
 
-OUTCOMES = ("successful", "failed", "skipped")
-
 
 # -- URLs and paths ---------------------------------------------------------
 

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from webtables.config import DEFAULT, Params
 from webtables.functions import text as tx
 
-REASONS = ("missing_field", "bad_entity", "bad_value", "same_text")
-
 
 def normalize_columns(pairs: DataFrame, order_col: str = "ord") -> DataFrame:
     """One normalization pass over entity and value (null becomes '')."""
