@@ -1,0 +1 @@
+"""Column expressions for the text rules, kept inside the JVM."""

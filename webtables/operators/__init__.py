@@ -1,0 +1 @@
+"""DataFrame-in, DataFrame-out operators: extraction, cleaning, analyses, profiles, lookups and assets."""

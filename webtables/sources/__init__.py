@@ -1,0 +1 @@
+"""Stored tables, HTML table scans, fetches and object-store listings."""

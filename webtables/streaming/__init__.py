@@ -1,0 +1 @@
+"""Streams over arriving files: append-only extraction, keyed upserts and deduplicated counts."""
