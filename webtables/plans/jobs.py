@@ -80,54 +80,71 @@ def process_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def processing_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seven processing counters of the caller pairs.
+
+    Input, valid and duplicate rows, distinct entities and values, rows with
+    images, and multi-valued entities.
+    """
     return analyze.processing_stats(tables.term_pairs(spark, base_dir))
 
 
 def values_per_entity_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each n, how many normalized entities have exactly n distinct normalized values."""
     return analyze.values_per_entity_histogram(_processed(spark, base_dir))
 
 
 def entities_per_value_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each n, how many normalized values are shared by exactly n distinct normalized entities."""
     return analyze.entities_per_value_histogram(_processed(spark, base_dir))
 
 
 def multi_valued_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalized entities with two or more distinct normalized values, values sorted."""
     return analyze.multi_valued_entities(_processed(spark, base_dir))
 
 
 def suffix_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of the 2-, 3- and 4-character endings of lower-cased normalized values, all of them."""
     return analyze.suffix_frequencies(_processed(spark, base_dir))
 
 
 def longest_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten processed pairs with the longest raw entity and the ten with the longest raw value."""
     return analyze.longest_terms(_processed(spark, base_dir))
 
 
 def compound_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compound entities and values (holding a space or hyphen) of the processed pairs, repeats kept."""
     return analyze.compound_terms(_processed(spark, base_dir))
 
 
 def sort_pairs_by_entity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Processed pairs in stable order by lower-cased normalized entity, with positions."""
     return analyze.sort_pairs(_processed(spark, base_dir), "entity").select("pos", "ord", "entity", "value")
 
 
 def sort_pairs_by_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Processed pairs in stable order by lower-cased normalized value, with positions."""
     return analyze.sort_pairs(_processed(spark, base_dir), "value").select("pos", "ord", "entity", "value")
 
 
 def sort_pairs_images_first(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Processed pairs with images first, then by lower-cased normalized entity, with positions."""
     return analyze.sort_pairs(_processed(spark, base_dir), "image").select("pos", "ord", "entity", "has_image")
 
 
 def preview_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first five processed pairs in entity order, as a quick look at a result."""
     return analyze.preview_pairs(_processed(spark, base_dir), 5).select("pos", "ord", "entity", "value")
 
 
 def approx_distinct_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct normalized entities and values of a large pair table, from mergeable sketches."""
     return analyze.approx_distinct_terms(_processed(spark, base_dir))
 
 
 def entity_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One profile per entity: sorted distinct values, their count, first link and image."""
     return _profiles(spark, base_dir)
 
 
@@ -138,14 +155,17 @@ def profiles_from_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five figures of the report panel, over the entity profiles."""
     return profiles.report_stats(_profiles(spark, base_dir))
 
 
 def choose_display_image(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The image each profile shows: local path, else remote URL, else a placeholder, with a label."""
     return profiles.choose_display_image(_profiles(spark, base_dir))
 
 
 def search_profiles(spark: SparkSession, base_dir: str, term: str = "kel") -> DataFrame:
+    """Profiles whose name or one of whose values contains `term`, ignoring case, with the match count."""
     return profiles.search_profiles(_profiles(spark, base_dir), term)
 
 
@@ -187,14 +207,17 @@ def text_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_lookup_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One percent-encoded summary lookup URL per distinct non-empty link of the pairs."""
     return lookup.build_lookup_requests(tables.term_pairs(spark, base_dir))
 
 
 def extract_thumbnails(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The thumbnail URL each stored summary reply gives, or null on any error."""
     return lookup.extract_thumbnails(tables.summary_responses(spark, base_dir))
 
 
 def lookup_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per lookup URL with the thumbnail of its first reply."""
     return lookup.lookup_table(tables.summary_responses(spark, base_dir))
 
 
@@ -204,10 +227,12 @@ def lookup_retry_list(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attach_thumbnails(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every pair with the thumbnail looked up for its link, null without a link or a reply."""
     return lookup.attach_thumbnails(tables.term_pairs(spark, base_dir), tables.summary_responses(spark, base_dir))
 
 
 def lookup_image_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every pair with its lookup URL and the thumbnail the stored replies give for it."""
     return lookup.lookup_image_urls(tables.term_pairs(spark, base_dir), tables.summary_responses(spark, base_dir))
 
 
@@ -215,14 +240,17 @@ def lookup_image_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resolve_asset_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The image URL to download for each processed pair: its own, else one built from the entity."""
     return assets.resolve_asset_urls(_processed(spark, base_dir))
 
 
 def plan_asset_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """File name and collision-free storage path of each processed pair's image."""
     return assets.plan_asset_paths(_processed(spark, base_dir))
 
 
 def skip_existing_assets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Planned storage paths, each flagged when a non-empty object is already stored."""
     paths = assets.plan_asset_paths(_processed(spark, base_dir))
     return assets.skip_existing_assets(paths, tables.stored_objects(spark, base_dir))
 
@@ -232,10 +260,12 @@ def _plan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def plan_asset_downloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per storage path to download, marked skipped when already stored, else pending."""
     return _plan(spark, base_dir).select("path", "asset_url", "file_name", "status", "n_pairs")
 
 
 def classify_downloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome and reason of every distinct image response in the download log."""
     return assets.classify_downloads(tables.asset_responses(spark, base_dir))
 
 
@@ -254,10 +284,12 @@ def download_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def download_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Download totals per path: attempted, successful, failed and skipped."""
     return assets.download_stats(_manifest(spark, base_dir))
 
 
 def attach_download_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each processed pair's local image path, download status and success flag."""
     paths = assets.plan_asset_paths(_processed(spark, base_dir))
     return assets.attach_download_results(paths, _manifest(spark, base_dir))
 
@@ -283,10 +315,12 @@ def merge_asset_manifest(spark: SparkSession, base_dir: str, prior_path: str | N
 
 
 def find_empty_assets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored image objects of zero bytes, which later runs treat as missing; nothing is deleted."""
     return assets.find_empty_assets(tables.stored_objects(spark, base_dir))
 
 
 def catalog_with_images(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles after thumbnail lookups and downloads, with the first local image and remote URL."""
     return pipelines.catalog_with_images(
         tables.term_pairs(spark, base_dir),
         tables.summary_responses(spark, base_dir),
@@ -306,10 +340,12 @@ def usable_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def plan_page_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One fetch per distinct target URL, with the page ids it serves."""
     return crawl.plan_page_fetches(tables.crawl_targets(spark, base_dir))
 
 
 def host_fetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct target URLs per host, so each host can be throttled on its own."""
     return crawl.host_fetch_plan(crawl.plan_page_fetches(tables.crawl_targets(spark, base_dir)))
 
 
@@ -318,27 +354,33 @@ def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scan_html_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every table row of every usable stored page, with classes, headers and cells."""
     return _rows(spark, base_dir)
 
 
 def select_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tables that hold entity/value data, with their row counts."""
     return extract.select_tables(_rows(spark, base_dir))
 
 
 def locate_value_column(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each table, the position of the value column, or -1."""
     return extract.locate_value_column(_rows(spark, base_dir))
 
 
 def extract_entity_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entity text and wiki link of the first cell of every data row of a kept table."""
     return extract.extract_entity_links(_rows(spark, base_dir))
 
 
 def filter_table_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data rows of kept tables that can give pairs, with entity, link and value text."""
     kept = extract.filter_table_rows(_rows(spark, base_dir))
     return kept.select("page_id", "table_idx", "row_idx", "entity", "value_text")
 
 
 def split_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per value of each usable row's cell text."""
     kept = extract.filter_table_rows(_rows(spark, base_dir)).select(
         "page_id", "table_idx", "row_idx", "value_text"
     )
@@ -346,10 +388,12 @@ def split_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw entity/value pairs of the stored pages, one row per value, with source positions."""
     return pipelines.extract_pairs(tables.crawl_pages(spark, base_dir))
 
 
 def extract_pairs_by_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header-free pairs: each row's first cell with the first usable cell among the next three."""
     return extract.extract_pairs_by_position(_rows(spark, base_dir))
 
 
@@ -420,7 +464,8 @@ def extract_pairs_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw pairs of the stored crawl, extracted as a stream into an append-only table."""
     name = _stream_name("extract_pairs_stream", base_dir)
     sink = table_path(spark, name)
-    query = streams.extract_pairs_stream(tables.read_stream(spark, base_dir, "crawl_pages"), sink, stream_checkpoint(spark, name))
+    pages = tables.read_stream(spark, base_dir, "crawl_pages")
+    query = streams.extract_pairs_stream(pages, sink, stream_checkpoint(spark, name))
     query.awaitTermination()
     return spark.read.parquet(sink)
 
