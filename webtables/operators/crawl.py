@@ -30,8 +30,12 @@ def usable_pages(pages: DataFrame) -> DataFrame:
 
 
 def parseable_pages(pages: DataFrame) -> DataFrame:
-    """Pages fit for parsing: status 200-399 with HTML."""
-    return pages.filter(usable(F.col("status"), F.col("html")))
+    """Pages fit for parsing: status 200-399 with HTML.
+
+    Written as plain comparisons (a filter drops nulls by itself), so the
+    status range and the null check reach the Parquet scan.
+    """
+    return pages.filter(F.col("status").between(200, 399) & F.col("html").isNotNull())
 
 
 def url_host(url: Column) -> Column:
