@@ -27,8 +27,8 @@ def test_host_health_counts_each_response_once(spark):
     got = {r["host"]: r for r in assets.host_download_health(df).collect()}
     assert got["img.test"]["n_responses"] == 3 and got["img.test"]["n_successful"] == 1
     assert got["img.test"]["n_timeouts"] == 1 and got["img.test"]["n_not_image"] == 1
-    assert got["img.test"]["failure_rate"] == 0.6667
-    assert got["big.test"]["n_too_large"] == 1 and got["big.test"]["failure_rate"] == 1.0
+    assert str(got["img.test"]["failure_rate"]) == "0.6667"
+    assert got["big.test"]["n_too_large"] == 1 and str(got["big.test"]["failure_rate"]) == "1.0000"
 
 
 def test_retry_list_uses_latest_reply(spark):

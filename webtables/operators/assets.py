@@ -194,7 +194,7 @@ def host_download_health(responses: DataFrame, params: Params = DEFAULT) -> Data
 
     Tells which hosts to throttle (timeouts), skip (not images) or cap (too
     large). Counts are over distinct `response_id`, so redelivered copies count
-    once; `failure_rate` is failed over all, rounded to four places.
+    once; `failure_rate` is failed over all, as a decimal of four places.
     """
     classified = responses.dropDuplicates(["response_id"]).select(
         F.lower(tx.strip_ws("host")).alias("host"), _reason_from(responses.columns, params).alias("reason")
@@ -209,7 +209,7 @@ def host_download_health(responses: DataFrame, params: Params = DEFAULT) -> Data
         F.count_if(too_large).cast("bigint").alias("n_too_large"),
     )
     failed = F.col("n_responses") - F.col("n_successful")
-    return out.withColumn("failure_rate", F.round(failed / F.col("n_responses"), 4))
+    return out.withColumn("failure_rate", F.round(failed / F.col("n_responses"), 4).cast("decimal(6,4)"))
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:

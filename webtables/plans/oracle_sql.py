@@ -251,7 +251,7 @@ HOST_DOWNLOAD_HEALTH_SQL = f"""SELECT lower({STRIP('host')}) AS host, CAST(count
   CAST(count(*) FILTER (WHERE reason = 'request_error') AS BIGINT) AS n_request_errors,
   CAST(count(*) FILTER (WHERE reason = 'not_image') AS BIGINT) AS n_not_image,
   CAST(count(*) FILTER (WHERE reason IN ('declared_too_large', 'body_too_large')) AS BIGINT) AS n_too_large,
-  round((count(*) - count(*) FILTER (WHERE reason = 'ok')) / count(*), 4) AS failure_rate
+  CAST(round((count(*) - count(*) FILTER (WHERE reason = 'ok')) / count(*), 4) AS DECIMAL(6, 4)) AS failure_rate
 FROM (SELECT DISTINCT response_id, host, {DOWNLOAD_REASON} AS reason FROM asset_responses)
 GROUP BY 1"""
 
