@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from webtables.config import DEFAULT
 from webtables.operators import analyze, assets, clean, crawl, extract, lookup, profiles
 from webtables.plans import pipelines, reports
-from webtables.session import checkpoint_dir, stream_checkpoint, table_path, write_table
+from webtables.session import checkpoint_dir, latest_run, owned_path, stream_checkpoint, table_path, write_table
 from webtables.sources import tables
 from webtables.streaming import streams, upsert
 
@@ -297,21 +297,16 @@ def attach_download_results(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_asset_manifest(spark: SparkSession, base_dir: str, prior_path: str | None = None) -> DataFrame:
     """Upsert this run's manifest into the stored one, by path.
 
-    The stored manifest lives at `prior_path` (default: the merged-manifest
-    table of the same source folder itself). The merge is checkpointed before
-    it replaces the table, so reading and rewriting the same folder is safe,
-    and rerunning gives the same table.
+    The stored manifest is `prior_path`, by default the newest earlier run of
+    the merged manifest of the same source folder. The merge is written to a
+    new run folder, so nothing stored is replaced; merging the same run again
+    gives the same table.
     """
-    target = table_path(spark, _source_name("merged_asset_manifest", base_dir))
-    source = prior_path or target
+    name = _source_name("merged_asset_manifest", base_dir)
+    source = prior_path or latest_run(owned_path(spark, name))
     new = _manifest(spark, base_dir)
-    try:
-        prior = spark.read.parquet(source)
-    except Exception:
-        prior = spark.createDataFrame([], new.schema)
-    checkpoint_dir(spark)
-    merged = assets.merge_asset_manifest(prior, new).checkpoint(eager=True)
-    return write_table(merged, target)
+    prior = spark.read.parquet(source) if source else spark.createDataFrame([], new.schema)
+    return write_table(assets.merge_asset_manifest(prior, new), table_path(spark, name))
 
 
 def find_empty_assets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -463,7 +458,7 @@ def _stream_name(name: str, base_dir: str) -> str:
 def extract_pairs_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw pairs of the stored crawl, extracted as a stream into an append-only table."""
     name = _stream_name("extract_pairs_stream", base_dir)
-    sink = table_path(spark, name)
+    sink = owned_path(spark, name)
     pages = tables.read_stream(spark, base_dir, "crawl_pages")
     query = streams.extract_pairs_stream(pages, sink, stream_checkpoint(spark, name))
     query.awaitTermination()
@@ -473,7 +468,7 @@ def extract_pairs_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def entity_profiles_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entity profiles kept up to date from the caller pairs as they arrive."""
     name = _stream_name("entity_profiles_stream", base_dir)
-    table_dir = table_path(spark, name)
+    table_dir = owned_path(spark, name)
     query = streams.entity_profiles_stream(
         tables.read_stream(spark, base_dir, "term_pairs"), table_dir, stream_checkpoint(spark, name)
     )
@@ -484,7 +479,7 @@ def entity_profiles_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def thumbnail_lookup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The link-to-thumbnail table built from summary replies as they arrive."""
     name = _stream_name("thumbnail_lookup_stream", base_dir)
-    table_dir = table_path(spark, name)
+    table_dir = owned_path(spark, name)
     query = streams.thumbnail_lookup_stream(
         tables.read_stream(spark, base_dir, "summary_responses"), table_dir, stream_checkpoint(spark, name)
     )
@@ -496,7 +491,7 @@ def thumbnail_lookup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def download_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running download outcome counts over the response log as it arrives."""
     name = _stream_name("download_stats_stream", base_dir)
-    path = table_path(spark, name)
+    path = owned_path(spark, name)
     query = streams.download_stats_stream(
         tables.read_stream(spark, base_dir, "asset_responses"), path, stream_checkpoint(spark, name)
     )

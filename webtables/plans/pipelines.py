@@ -93,28 +93,33 @@ def build_catalog(
     stored: DataFrame | None = None,
     params: Params = DEFAULT,
     fetch_options: dict | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """The full run: fetch pages, extract and process pairs, look up thumbnails,
     download images, and write profiles and the HTML report.
 
-    Every fetch stage writes its responses under `out_dir` before the next
+    Images go to the store `<out_dir>/asset_store`, which runs only add to;
+    everything else goes to the new folder `<out_dir>/runs/<run_id>` (a fresh
+    stamp by default). Every fetch stage writes its responses before the next
     stage reads them, so retried tasks and later actions never fetch again.
     `stored` is the listing of the asset store (path, n_bytes); by default the
-    store under `out_dir` is listed, so a second run skips every non-empty
-    object the first one stored. Returns the written profiles.
+    store is listed, so a second run skips every non-empty object the first
+    one stored. Returns the written profiles.
     """
     from webtables.plans import reports
-    from webtables.session import write_table
+    from webtables.session import run_stamp, write_table
     from webtables.sources import fetch, store
 
     spark = targets.sparkSession
     opts = dict(fetch_options or {})
+    store_root = f"{out_dir}/asset_store"
+    out_dir = f"{out_dir}/runs/{run_id or run_stamp()}"
     plan = crawl.plan_page_fetches(targets)
     pages = fetch.fetch_pages(plan, f"{out_dir}/page_responses", transport, **opts)
     raw = with_source_order(extract_pairs(pages, params))
 
     requests = lookup.build_lookup_requests(raw, params).select(F.col("lookup_url").alias("url"))
-    fetch.fetch_urls(requests, transport, **opts).write.mode("overwrite").parquet(f"{out_dir}/lookup_responses")
+    fetch.fetch_urls(requests, transport, **opts).write.mode("errorifexists").parquet(f"{out_dir}/lookup_responses")
     replies = spark.read.parquet(f"{out_dir}/lookup_responses").select(
         F.lit(0).cast("bigint").alias("request_id"), "url", F.col("fetched_at").alias("requested_at"), "status", "body"
     )
@@ -124,11 +129,11 @@ def build_catalog(
     )
 
     if stored is None:
-        stored = store.list_objects(spark, f"{out_dir}/asset_store")
+        stored = store.list_objects(spark, store_root)
     asset_plan = assets.plan_asset_downloads(processed, stored, params)
     asset_opts = {k: v for k, v in opts.items() if k in ("retries", "initial_delay", "per_host_slots")}
     run_manifest = fetch.fetch_and_label_assets(
-        asset_plan, f"{out_dir}/asset_store", f"{out_dir}/asset_log", transport, params, **asset_opts
+        asset_plan, store_root, f"{out_dir}/asset_log", transport, params, **asset_opts
     )
     manifest = write_table(run_manifest, f"{out_dir}/asset_manifest")
 

@@ -59,8 +59,8 @@ def text_report_lines(pairs: DataFrame, params: Params = DEFAULT) -> DataFrame:
 
 
 def write_ordered_text(lines: DataFrame, path: str, order_cols: list[str], text_col: str) -> None:
-    """Write one text line per row; part files follow `order_cols`."""
-    lines.orderBy(*order_cols).select(text_col).write.mode("overwrite").text(path)
+    """Write one text line per row into the new folder `path`; part files follow `order_cols`."""
+    lines.orderBy(*order_cols).select(text_col).write.mode("errorifexists").text(path)
 
 
 CARD_TEMPLATE = (

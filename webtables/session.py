@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import time
+import uuid
+
+import pyarrow.fs as pafs
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,16 +88,44 @@ def output_dir(spark: SparkSession) -> str:
     return f"{parent}/webtables-tables"
 
 
+def run_stamp() -> str:
+    """A folder name unique to one run that sorts by time: `run-<ns>-<random>`."""
+    return f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def table_path(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of the table `name`: `<output>/<name>/<run stamp>`.
+
+    Every run writes its own folder, so no earlier output is replaced or removed.
+    """
+    return f"{output_dir(spark)}/{name}/{run_stamp()}"
+
+
+def owned_path(spark: SparkSession, name: str) -> str:
+    """The stable folder of a table that one job keeps up to date across runs (streams)."""
     return f"{output_dir(spark)}/{name}"
 
 
+def latest_run(path: str) -> str | None:
+    """The newest run folder under `path`, or None when there is none."""
+    fs, base = pafs.FileSystem.from_uri(path)
+    if fs.get_file_info(base).type != pafs.FileType.Directory:
+        return None
+    runs = sorted(
+        info.base_name
+        for info in fs.get_file_info(pafs.FileSelector(base))
+        if info.type == pafs.FileType.Directory and info.base_name.startswith("run-")
+    )
+    return f"{path.rstrip('/')}/{runs[-1]}" if runs else None
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write `df` as Parquet at `path`, replacing what is there, and read it back.
+    """Write `df` as Parquet at the new folder `path` and read it back.
 
-    Reading back cuts the lineage, so later actions do not recompute the job.
+    An existing folder is an error, never replaced. Reading back cuts the
+    lineage, so later actions do not recompute the job.
     """
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

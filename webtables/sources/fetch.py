@@ -193,13 +193,13 @@ def fetch_urls(
 
 
 def fetch_pages(plan: DataFrame, out_path: str, transport=None, **options) -> DataFrame:
-    """Fetch every URL of a fetch plan and store the responses at `out_path`.
+    """Fetch every URL of a fetch plan and store the responses in the new folder `out_path`.
 
     Returns `pages`: one row per planned page id with the stored response,
     `html` being the body; failures keep their status and error.
     """
     responses = fetch_urls(plan.select("url"), transport, **options)
-    responses.write.mode("overwrite").parquet(out_path)
+    responses.write.mode("errorifexists").parquet(out_path)
     stored = plan.sparkSession.read.parquet(out_path)
     targets = plan.select("url", F.explode("page_ids").alias("page_id"))
     return targets.join(stored, "url", "left").select(
@@ -317,7 +317,7 @@ def fetch_and_label_assets(
     """Download the pending paths of an asset plan and return the run's manifest.
 
     `plan` is `plan_asset_downloads` output. Pending paths are fetched and the
-    fetch log is written to `log_path` before it is read, so a retried task
+    fetch log is written to the new folder `log_path` before it is read, so a retried task
     never fetches twice; the log is labelled by the download rules. Paths
     already stored become `skipped` rows. One manifest row per path.
     """
@@ -325,7 +325,7 @@ def fetch_and_label_assets(
 
     spark = plan.sparkSession
     pending = plan.filter(F.col("status") == "pending").select("path", "asset_url")
-    fetch_assets(pending, store_root, transport, params, **options).write.mode("overwrite").parquet(log_path)
+    fetch_assets(pending, store_root, transport, params, **options).write.mode("errorifexists").parquet(log_path)
     log = spark.read.parquet(log_path)
     reason = assets.download_reason(
         F.col("status"), F.col("content_type"), F.col("content_length"), F.col("n_bytes"), F.col("error_kind"), params
