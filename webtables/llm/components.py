@@ -1,0 +1,46 @@
+"""Connected components of a graph stored as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from webtables.llm.inputs import stored
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = _both_ways(edges)
+    least = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+    return both.where("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    least = down.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = down.join(least, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.unionByName(least.withColumnRenamed("low", "dst"))
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Label every node of `edges` (src, dst: long) with the smallest node it can reach.
+
+    Returns (node, root) for nodes other than the roots. Each round replaces
+    neighbours by nearer ones with joins and minima, never with lists of
+    neighbours, so a node that touches a third of the graph is no burden. The
+    number of rounds grows with the logarithm of the longest path. Self-links
+    and repeated edges are allowed; an empty table gives an empty table.
+    """
+    edges = edges.where("src <> dst").distinct()
+    before = None
+    while True:
+        edges = stored(_small_star(_large_star(edges)).where("src <> dst").distinct(), "component_edges")
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if now == before:
+            return edges.select(F.col("src").alias("node"), F.col("dst").alias("root"))
+        before = now
