@@ -9,7 +9,8 @@ are similar enough must share one of the first few, the prefix. The steps:
    sketch. Copies collapse here, however many there are.
 3. Within each prefix n-gram, pair every set with one hub, the set that has the
    fewest rarer n-grams. This is linear even if a third of all sets share it.
-4. Verify those pairs on the full sets and label connected components.
+4. Verify those pairs, first on their prefixes and then on the full sets, and label
+   connected components.
 5. Pair what is left: sets that share a prefix n-gram and lie in different
    components. Lengths, positions in the prefix and the parity sketches (a bound on
    how much the rest of the sets differ) rule out most pairs before verification.
@@ -37,7 +38,7 @@ from webtables.llm.inputs import read, stored
 from webtables.llm.words import SPACED, each_text_ngrams, mix, ngrams
 
 #: Powers of two: counters of the frequency sketch, and marks of the filter of wanted sets.
-SKETCH_BITS = 20
+SKETCH_BITS = 22
 FILTER_BITS = 24
 
 _SETS = (
@@ -73,6 +74,10 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.unhex(F.md5("text")).alias("text_key"), "text")
+
+
 def _describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """One row per document: its set's hash, size, parity sketch and rare-first prefix."""
 
@@ -81,7 +86,7 @@ def _describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
             if len(grams):
                 np.add.at(total, (grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), 1)
 
-    counts = docs.sparkSession.sparkContext.broadcast(fold(docs.select("text"), 1 << SKETCH_BITS, count))
+    counts = docs.sparkSession.sparkContext.broadcast(fold(docs.select("text"), 1 << SKETCH_BITS, count, sent=np.uint8))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,8 +112,20 @@ def _describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 }
             )
 
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.unhex(F.md5("text")).alias("text_key"), "text")
-    return keyed.mapInArrow(describe, _SETS)
+    return _keyed(docs).mapInArrow(describe, _SETS)
+
+
+def _name_sets(docs: DataFrame, n: int) -> DataFrame:
+    """The set of each document: doc_id, text_key, set_id, size."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(_set_id(grams), len(grams)) if len(grams) else (0, 0) for grams in _gram_sets(batch["text"], n)]
+            ids, sizes = np.array(found, np.int64).reshape(-1, 2).T
+            columns = [batch["doc_id"], batch["text_key"], pa.array(ids), pa.array(sizes)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "set_id", "size"])
+
+    return _keyed(docs).mapInArrow(name, "doc_id long, text_key binary, set_id long, size long")
 
 
 def _filter_slots(set_ids: np.ndarray) -> np.ndarray:
@@ -144,8 +161,22 @@ def _full_sets(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
     return stored(found.groupBy("set_id").agg(F.first("grams").alias("grams")), "ngram_sets")
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+def _share_prefixes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose prefixes have as many n-grams in common as those of similar sets must have.
+
+    Similar sets share `needed` n-grams, and no more than what lies behind the prefix can be missing in it.
+    """
+    a = sets.selectExpr("set_id AS src", "size", "prefix")
+    b = sets.selectExpr("set_id AS dst", "size AS size2", "prefix AS prefix2")
+    needed = F.ceil((F.col("size") + F.col("size2")) * percent / (100 + percent))
+    behind = F.greatest(F.col("size") - F.size("prefix"), F.col("size2") - F.size("prefix2"))
+    enough = F.size(F.array_intersect("prefix", "prefix2")) >= needed - behind
+    return stored(pairs.join(a, "src").join(b, "dst").where(enough).select("src", "dst"), "ngram_pairs")
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough: (src, dst)."""
+    pairs = _share_prefixes(pairs, sets, percent)
     sets = _full_sets(docs, pairs, n)
     both = pairs.join(sets.toDF("src", "a"), "src").join(sets.toDF("dst", "b"), "dst")
     shared = F.size(F.array_intersect("a", "b"))
@@ -170,9 +201,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     links) and keep_key (the text_key of that document). An empty table gives an empty one.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    described = stored(_describe_sets(docs, n, percent), "ngram_described")
     sets = stored(
-        described.where("size > 0")
+        _describe_sets(docs, n, percent)
+        .where("size > 0")
         .groupBy("set_id")
         .agg(
             *[F.first(c).alias(c) for c in ("size", "p0", "p1", "p2", "p3", "prefix")],
@@ -194,7 +225,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     ordered = [F.least("set_id", "other").alias("src"), F.greatest("set_id", "other").alias("dst")]
     near_hub = shared.withColumnRenamed("hub", "other").where("set_id <> other").where(_may_link(percent))
     first = stored(near_hub.select(*ordered).distinct(), "ngram_pairs")
-    links = stored(_verified(docs, first, n, percent), "ngram_links")
+    links = stored(_verified(docs, first, sets, n, percent), "ngram_links")
     roots = components(links)
 
     sketches = sets.select("set_id", "p0", "p1", "p2", "p3").join(
@@ -218,17 +249,17 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     )
     rest = stored(rest.select(*ordered).distinct().join(first, ["src", "dst"], "left_anti"), "ngram_pairs")
     if not rest.isEmpty():
-        roots = components(links.unionByName(_verified(docs, rest, n, percent)))
+        roots = components(links.unionByName(_verified(docs, rest, sets, n, percent)))
 
     labelled = sets.select("set_id", "low").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     labelled = labelled.withColumn("root", F.coalesce("root", "set_id"))
     lowest = labelled.groupBy("root").agg(F.min("low").alias("keep"))
     groups = labelled.join(lowest, "root").select("set_id", "keep")
     own = _own_row()
-    return described.join(groups, "set_id", "left").select(
+    return _name_sets(docs, n).join(groups, "set_id", "left").select(
         "doc_id",
         "text_key",
-        F.col("size").cast("long").alias("n_shingles"),
+        F.col("size").alias("n_shingles"),
         F.coalesce("keep", own)["doc_id"].alias("component_id"),
         F.coalesce("keep", own)["text_key"].alias("keep_key"),
     )
