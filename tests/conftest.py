@@ -13,7 +13,7 @@ def spark():
         "local[4]",
         **{
             "spark.sql.shuffle.partitions": "8",
-            "webtables.output.dir": os.path.join(scratch, "tables"),
+            "spark.webtables.output.dir": os.path.join(scratch, "tables"),
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         },
     )

@@ -11,56 +11,46 @@ def reasons(spark, rows):
 
 
 def test_validation_reasons(spark):
-    rows = [
-        ("Lion", "Leonine", "Lion", "http://example.com/lion.jpg"),
-        ("Eagle", "Aquiline", "Eagle"),
-        ("Dog", "Canine"),
-        ("", "Invalid", "Test"),
-        ("Cat", "", "Cat"),
-        ("Bear", "n/a", "Bear"),
-        ("Wolf", "Wolf", "Wolf"),
-        (None, "Feline"),
-        ("Cat", None),
-        (None, None),
-        ("Wolf", "wolf"),
-        ("Grouperfin", "x1"),
-        ("Ox", "bovine"),
-        ("  ", "blank"),
-        ("Cat", "none, -"),
-        ("X", "single"),
-        ("Maleopsis", "aa"),
-    ]
-    assert reasons(spark, rows) == [
-        None, None, None, "missing_field", "missing_field", "bad_value", "same_text",
-        "missing_field", "missing_field", "missing_field", "same_text", "bad_entity", None,
-        "missing_field", None, "bad_entity", "bad_entity",
+    cases = [
+        (("Tarn gull", "gullish", "Tarn_gull", "https://img.test/gull.png"), None),
+        (("Oskel", "none, -"), None),
+        (("Ox", "bovine"), None),
+        ((None, "fenny"), "missing_field"),
+        (("Oskel", None), "missing_field"),
+        ((None, None), "missing_field"),
+        (("\t ", "blank name"), "missing_field"),
+        (("Oskel", ""), "missing_field"),
+        (("Mire newt", "N/A"), "bad_value"),
+        (("Mire newt", "mire NEWT"), "same_text"),
+        (("Q", "single letter"), "bad_entity"),
+        (("Grouperfin", "x1"), "bad_entity"),
+        (("Maleopsis", "aa"), "bad_entity"),
     ]
+    assert reasons(spark, [row for row, _ in cases]) == [reason for _, reason in cases]
 
 
 def test_valid_and_rejected_partition_the_input(spark):
-    df = pairs_df(spark, [("Lion", "Leonine"), ("", "x"), ("Bear", "-"), ("Dog", "Canine")])
+    df = pairs_df(spark, [("Oskel", "fenny"), ("", "x"), ("Mire newt", "-"), ("Tarn gull", "gullish")])
     v = {r["ord"] for r in clean.validate_pairs(df).collect()}
     r = {r["ord"] for r in clean.rejected_pairs(df).collect()}
     assert v | r == {0, 1, 2, 3} and not (v & r)
 
 
 def test_dedupe_keeps_first_row_unchanged(spark):
-    df = pairs_df(spark, [("Lion", "Leonine"), ("Lion", "Leonine"), ("Eagle", "Aquiline"), ("Lion", "Royal")])
-    assert clean.dedupe_pairs(df).count() == 3
-    df = pairs_df(spark, [("LION[1]", "Leonine"), ("lion", "leonine"), ("Red [1] fox", "x1"), ("Red fox", "x1")])
+    df = pairs_df(spark, [("OSKEL[1]", "Fenny"), ("oskel", "fenny"), ("Red [1] fox", "x1"), ("Red fox", "x1")])
     out = sorted((r["ord"], r["entity"]) for r in clean.dedupe_pairs(df).collect())
-    assert out == [(0, "LION[1]"), (2, "Red [1] fox"), (3, "Red fox")]
+    assert out == [(0, "OSKEL[1]"), (2, "Red [1] fox"), (3, "Red fox")]
 
 
 def test_dedupe_ignores_partitioning(spark):
-    rows = [("Lion", "Leonine")] * 50 + [("lion ", " LEONINE")] * 50
+    rows = [("Oskel", "fenny")] * 50 + [("oskel ", " FENNY")] * 50
     df = pairs_df(spark, rows).repartition(7)
     out = clean.dedupe_pairs(df).collect()
     assert [r["ord"] for r in out] == [0]
 
 
 def test_processing_counters(spark):
-    df = pairs_df(spark, [("Lion", "Leonine"), ("Lion", "Leonine"), ("", "Invalid"), ("Eagle", "Aquiline"), ("Dog", "Canine")])
+    df = pairs_df(spark, [("Oskel", "fenny"), ("", "x1"), ("Mire newt", "miry"), ("OSKEL", "Fenny"), ("Tarn gull", "gullish")])
     s = analyze.processing_stats(df).first().asDict()
     assert s == {
         "original_entries": 5, "valid_entries": 4, "duplicate_entries": 1, "unique_entities": 3,
@@ -117,3 +107,17 @@ def test_histograms_and_multi(spark):
     assert [(r["entity_normalized"], r["values"]) for r in m] == [("Lion", ["Leonine", "Royal"])]
     c = analyze.compound_terms(pairs_df(spark, [("Red fox", "a-b"), ("Cat", "x")])).collect()
     assert sorted((r["ord"], r["side"]) for r in c) == [(0, "entity"), (0, "value")]
+
+
+def test_graph_degrees(spark):
+    rows = [("Oskel", "fenny"), ("Oskel", "boggy"), ("Mire newt", "fenny"), ("Oskel", "fenny"), ("fenny", "damp")]
+    links = analyze.entity_value_links(clean.process_pairs(pairs_df(spark, rows)))
+    got = {(r.side, r.term): (r.degree, r.n_shared) for r in analyze.graph_degrees(links).collect()}
+    assert got == {
+        ("entity", "Oskel"): (2, 1),
+        ("entity", "Mire newt"): (1, 1),
+        ("entity", "fenny"): (1, 0),
+        ("value", "fenny"): (2, 1),
+        ("value", "boggy"): (1, 1),
+        ("value", "damp"): (1, 0),
+    }

@@ -1,8 +1,11 @@
 """Fetch jobs through a made-up in-memory transport: retries, failures as rows, size caps, safe publishing."""
 
+import io
 import os
 import tempfile
 
+import pytest
+
 from webtables.config import Params
 from webtables.operators import assets
 from webtables.sources import fetch
@@ -114,3 +117,39 @@ def test_list_objects_walks_the_whole_store(spark):
     assert list_objects(spark, root + "/missing").count() == 0
     empty = assets.find_empty_assets(list_objects(spark, root))
     assert [r["path"] for r in empty.collect()] == ["assets/ab/ab13_owl_image.png"]
+
+
+class _Answer(io.BytesIO):
+    """A made-up HTTP answer that counts the bytes read from it."""
+
+    status = 200
+
+    def __init__(self, body, **headers):
+        super().__init__(body)
+        self.headers = {k.replace("_", "-"): v for k, v in headers.items()}
+
+
+@pytest.mark.parametrize(
+    ("headers", "read"),
+    [
+        ({"Content_Type": "text/html"}, 0),
+        ({"Content_Type": "image/png", "Content_Length": "5000"}, 0),
+        ({"Content_Type": "image/png", "Content_Length": "50"}, 50),
+    ],
+)
+def test_image_bodies_are_read_only_after_their_headers(monkeypatch, headers, read):
+    answer = _Answer(b"x" * 50, **headers)
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", lambda request, timeout: answer)
+    reply = fetch.http_transport()("https://img.test/a", 1000)
+    assert len(reply.body or b"") == read
+
+
+def test_error_bodies_are_cut_and_pages_use_their_charset(monkeypatch):
+    def fail(request, timeout):
+        raise fetch.urllib.error.HTTPError("u", 500, "m", {}, io.BytesIO(b"x" * 10 * fetch.ERROR_BYTES))
+
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", fail)
+    assert len(fetch.http_transport()("https://wiki.test/a", None).body) == fetch.ERROR_BYTES
+    body = "Grévy"
+    assert fetch.decode_page(body.encode("latin-1"), "text/html; charset=ISO-8859-1") == body
+    assert fetch.decode_page(body.encode(), "text/html") == fetch.decode_page(body.encode(), "text/html; charset=nope") == body

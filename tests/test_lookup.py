@@ -72,3 +72,16 @@ def test_decode_links_first_option(spark):
 
     assert urls(Params()) == ["Gr%25C3%25A9vy", "C%2B%2B", "a%25zz%20b", "Red%20fox"]
     assert urls(Params(decode_links_first=True)) == ["Gr%C3%A9vy", "C%2B%2B", "a%25zz%20b", "Red%20fox"]
+
+
+def test_long_replies_and_repeated_keys_give_their_thumbnail(spark):
+    thumbnail = '"thumbnail": {"source": "https://img.test/a.png", "width": 3}'
+    bodies = [
+        '{"title": "a", "title": "b", ' + thumbnail + "}",
+        '{"extract": "' + "x" * 25_000_000 + '", ' + thumbnail + "}",
+        "{" + thumbnail + "} trailing",
+        "[{" + thumbnail + "}]",
+    ]
+    df = spark.createDataFrame([(i, "u", 200, b) for i, b in enumerate(bodies)], "request_id long, url string, status int, body string")
+    got = {r.request_id: r.image_url for r in lookup.extract_thumbnails(df).collect()}
+    assert got == {0: "https://img.test/a.png", 1: "https://img.test/a.png", 2: None, 3: None}

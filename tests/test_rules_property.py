@@ -6,13 +6,12 @@ models follow the rules as Python states them: `str.isspace()` white space,
 and `urllib.parse.quote(s, safe='')`.
 """
 
-import re
 import urllib.parse
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from webtables.config import DEFAULT
+from tests.text_model import normalized, values
 from webtables.functions import text as tx
 from webtables.operators.extract import split_value_text
 
@@ -29,21 +28,6 @@ batches = st.lists(texts, min_size=1, max_size=40)
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
-def py_normalize(s):
-    s = re.sub(r"\s+", " ", s or "")
-    s = re.sub(r"\[\d+\]", "", s)
-    s = re.sub(r"\([^)]*edit[^)]*\)", "", s, flags=re.IGNORECASE)
-    return s.strip()
-
-
-def py_split(text):
-    pieces = [text]
-    for sep in DEFAULT.separators:
-        pieces = [q for p in pieces for q in p.split(sep)]
-    kept = [p for p in (py_normalize(p) for p in pieces) if len(p) >= 2 and p.lower() not in DEFAULT.placeholders]
-    return kept or [text]
-
-
 def _eval(spark, values, expr):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
     return [r[1] for r in sorted(df.select("i", expr(df["s"])).collect())]
@@ -52,7 +36,7 @@ def _eval(spark, values, expr):
 @SETTINGS
 @given(batch=batches)
 def test_normalize_matches_model(spark, batch):
-    assert _eval(spark, batch, tx.normalize) == [py_normalize(s) for s in batch]
+    assert _eval(spark, batch, tx.normalize) == [normalized(s) for s in batch]
 
 
 @SETTINGS
@@ -64,9 +48,9 @@ def test_strip_matches_python_strip(spark, batch):
 @SETTINGS
 @given(batch=batches)
 def test_split_matches_model(spark, batch):
-    normalized = [py_normalize(s) for s in batch]
-    got = _eval(spark, normalized, lambda c: split_value_text(c))
-    assert got == [py_split(t) for t in normalized]
+    texts = [normalized(s) for s in batch]
+    got = _eval(spark, texts, lambda c: split_value_text(c))
+    assert got == [values(t) or [t] for t in texts]
 
 
 @SETTINGS

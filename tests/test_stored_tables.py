@@ -76,3 +76,14 @@ def test_invariants_on_stored_tables(spark, base_dir):
     assert funnel["valid_entries"] == n_processed + funnel["duplicate_entries"]
     assert jobs.validate_pairs(spark, base_dir).count() + jobs.rejected_pairs(spark, base_dir).count() == n_pairs
     assert sum(r["n_pairs"] for r in jobs.rejection_summary(spark, base_dir).collect()) == n_pairs - funnel["valid_entries"]
+
+
+def test_unfinished_runs_are_passed_over(tmp_path):
+    from webtables.session import latest_run
+
+    for name, finished in (("run-1", True), ("run-2", True), ("run-3", False)):
+        (tmp_path / name).mkdir()
+        if finished:
+            (tmp_path / name / "_SUCCESS").touch()
+    assert latest_run(str(tmp_path)) == f"{tmp_path}/run-2"
+    assert latest_run(str(tmp_path / "run-1")) is None

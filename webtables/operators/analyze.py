@@ -120,6 +120,29 @@ def entities_per_value_histogram(processed: DataFrame) -> DataFrame:
     )
 
 
+def entity_value_links(processed: DataFrame) -> DataFrame:
+    """The distinct links between normalized entities and values."""
+    return processed.select("entity_normalized", "value_normalized").distinct()
+
+
+def graph_degrees(links: DataFrame) -> DataFrame:
+    """Degree of every entity and value of `entity_value_links`, to find values that act as hubs.
+
+    One row per (side, term): `degree` counts its links, `n_shared` those that lead to a
+    term with two links or more. Only counts are joined, never pairs of entities.
+    """
+    ends = {"entity": "entity_normalized", "value": "value_normalized"}
+
+    def side(name: str, other: str) -> DataFrame:
+        own, far = ends[name], ends[other]
+        shared = links.groupBy(far).agg((F.count(F.lit(1)) >= 2).cast("bigint").alias("shared"))
+        return links.join(shared, far).groupBy(F.col(own).alias("term")).agg(
+            F.count(F.lit(1)).alias("degree"), F.sum("shared").alias("n_shared")
+        ).select(F.lit(name).alias("side"), "term", "degree", "n_shared")
+
+    return side("entity", "value").unionByName(side("value", "entity"))
+
+
 def multi_valued_entities(processed: DataFrame) -> DataFrame:
     """Normalized entities with two or more distinct normalized values, values sorted.
 

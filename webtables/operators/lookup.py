@@ -1,8 +1,7 @@
 """Thumbnail lookups: request URLs, replies, the lookup table and the join back to pairs.
 
-Replies are parsed by Spark's JSON-to-variant parser, which is strict about
-quotes but stops reading after the first value. To reject trailing text, the
-body is parsed inside an array followed by a sentinel element: anything after
+Spark's JSON parser stops reading after the first value. To reject trailing text,
+the body is parsed inside an array followed by a sentinel element: anything after
 the object either breaks the array or displaces the sentinel.
 """
 
@@ -14,6 +13,8 @@ from pyspark.sql import functions as F
 from webtables.config import DEFAULT, Params
 from webtables.functions import text as tx
 
+#: Strict quotes, and texts of any length.
+_JSON = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1), "mode": "PERMISSIVE"}
 _SENTINEL = "end-of-reply-5f0c9a2e71d4"
 
 
@@ -37,12 +38,14 @@ def thumbnail_source(status: Column, body: Column) -> Column:
     object whose `thumbnail` is an object with a non-empty string `source`.
     """
     wrapped = F.concat(F.lit("["), body, F.lit(',"' + _SENTINEL + '"]'))
-    parsed = F.try_parse_json(wrapped)
-    source = F.try_variant_get(parsed, "$[0].thumbnail.source", "variant")
+    parts = F.from_json(wrapped, "array<string>", _JSON)
+    reply = F.get(parts, F.lit(0))
+    thumbnail = F.from_json(reply, "thumbnail string", _JSON)["thumbnail"]
+    source = F.try_variant_get(F.try_parse_json(thumbnail), "$.source", "variant")
     well_formed = (
-        (F.json_array_length(wrapped) == 2)
-        & (F.try_variant_get(parsed, "$[1]", "string") == F.lit(_SENTINEL))
-        & F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant")).startswith("OBJECT")
+        (F.size(parts) == 2)
+        & (F.get(parts, F.lit(1)) == F.lit(_SENTINEL))
+        & reply.startswith("{")
         & (F.schema_of_variant(source) == F.lit("STRING"))
     )
     text = F.try_variant_get(source, "$", "string")
@@ -110,6 +113,11 @@ def build_lookup_requests(pairs: DataFrame, params: Params = DEFAULT) -> DataFra
     return counted.select("link", lookup_url(F.col("link"), params).alias("lookup_url"), "n_pairs")
 
 
+def _join_key(url: Column, order_col: str) -> Column:
+    """The URL to join on. Rows without one get a key each that no URL equals, so they spread."""
+    return F.coalesce(url, F.concat(F.lit("no link "), F.xxhash64(order_col).cast("string")))
+
+
 def lookup_image_urls(pairs: DataFrame, replies: DataFrame, params: Params = DEFAULT, order_col: str = "ord") -> DataFrame:
     """Every pair with its lookup URL and the thumbnail its first reply gave.
 
@@ -117,15 +125,16 @@ def lookup_image_urls(pairs: DataFrame, replies: DataFrame, params: Params = DEF
     lookup side has one row per URL; AQE broadcasts it when it is small at run
     time and splits the partition of a hot link when it is not.
     """
-    table = lookup_table(replies).select(F.col("url").alias("lookup_url"), "image_url")
+    table = lookup_table(replies).select(F.col("url").alias("_key"), "image_url")
     keyed = pairs.select(order_col, "link", lookup_url(F.col("link"), params).alias("lookup_url"))
-    return keyed.join(table, "lookup_url", "left").select(order_col, "link", "lookup_url", "image_url")
+    keyed = keyed.withColumn("_key", _join_key(F.col("lookup_url"), order_col))
+    return keyed.join(table, "_key", "left").select(order_col, "link", "lookup_url", "image_url")
 
 
 def attach_thumbnails(pairs: DataFrame, replies: DataFrame, params: Params = DEFAULT, order_col: str = "ord") -> DataFrame:
     """Pairs with `image_url` replaced by the looked-up thumbnail (null when none)."""
     table = lookup_table(replies).select(F.col("url").alias("_lookup_url"), F.col("image_url").alias("_found"))
-    keyed = pairs.withColumn("_lookup_url", lookup_url(F.col("link"), params))
+    keyed = pairs.withColumn("_lookup_url", _join_key(lookup_url(F.col("link"), params), order_col))
     joined = keyed.join(table, "_lookup_url", "left")
     out_cols = [F.col("_found").alias("image_url") if c == "image_url" else F.col(c) for c in pairs.columns]
     if "image_url" not in pairs.columns:

@@ -3,7 +3,7 @@
 `base_dir` holds `crawl_targets.parquet`, `crawl_pages.parquet`,
 `term_pairs.parquet`, `summary_responses.parquet`, `asset_responses.parquet`
 and `stored_objects.parquet`. Jobs that publish a table write it under the
-session's output folder (`webtables.output.dir`, else beside the shared
+session's output folder (`spark.webtables.output.dir`, else beside the shared
 checkpoint folder) and return what they wrote.
 """
 
@@ -18,7 +18,7 @@ from webtables.config import DEFAULT
 from webtables.operators import analyze, assets, clean, crawl, extract, lookup, profiles
 from webtables.plans import pipelines, reports
 from webtables.session import checkpoint_dir, latest_run, owned_path, stream_checkpoint, table_path, write_table
-from webtables.sources import tables
+from webtables.sources import html_tables, tables
 from webtables.streaming import streams, upsert
 
 def _source_name(name: str, base_dir: str) -> str:
@@ -37,6 +37,18 @@ def _profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.entity_profiles(_processed(spark, base_dir))
 
 
+def entity_value_graph_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Degrees of entities and values in the graph of their links, which is stored as a table."""
+    links = write_table(analyze.entity_value_links(_processed(spark, base_dir)), table_path(spark, "entity_value_links"))
+    return analyze.graph_degrees(links)
+
+
+def unparsed_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored pages whose tables cannot be read, with the reason, written to a quarantine table."""
+    found = html_tables.unparsed_pages(tables.crawl_pages(spark, base_dir))
+    return write_table(found, table_path(spark, "unparsed_pages"))
+
+
 def normalize_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entity and value after one normalization pass."""
     return clean.normalize_columns(tables.term_pairs(spark, base_dir))

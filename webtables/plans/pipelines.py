@@ -142,10 +142,12 @@ def build_catalog(
         results.select("ord", "local_image_path", "download_success"), "ord", "left"
     )
     prof = write_table(
-        profiles.entity_profiles(clean.enrich_pairs(with_results)).withColumn("first_ord", F.to_json("first_ord")),
+        profiles.entity_profiles(clean.enrich_pairs(with_results)),
         f"{out_dir}/profiles",
     )
     cards = profiles.profile_cards(prof)
-    parts = reports.html_report_parts(cards, profiles.report_stats(prof), params.report_title)
+    parts = reports.html_report_parts(
+        cards, profiles.report_stats(prof), params.report_title, image_base="../../../asset_store/"
+    )
     reports.write_ordered_text(parts, f"{out_dir}/report_html", ["section", "pos"], "html")
     return prof

@@ -69,11 +69,15 @@ CARD_TEMPLATE = (
 )
 
 
-def card_html(cards: DataFrame) -> DataFrame:
-    """One HTML fragment per card row of `profile_cards`; text is already escaped."""
+def card_html(cards: DataFrame, image_base: str = "") -> DataFrame:
+    """One HTML fragment per card row of `profile_cards`; text is already escaped.
+
+    `image_base` leads from the report to the asset store and goes before local image paths.
+    """
+    base = F.when(F.col("image").rlike("(?i)^https?:"), "").otherwise(image_base)
     image = F.when(
         F.col("image").isNotNull(),
-        F.concat(F.lit('<img src="'), F.col("image"), F.lit('" alt="'), F.col("name"), F.lit('">')),
+        F.concat(F.lit('<img src="'), base, F.col("image"), F.lit('" alt="'), F.col("name"), F.lit('">')),
     ).otherwise(F.lit('<span class="placeholder">no image</span>'))
     tags = F.array_join(F.transform("tags", lambda t: F.concat(F.lit("<li>"), t, F.lit("</li>"))), "")
     html = F.format_string(
@@ -112,8 +116,8 @@ def panel_html(stats: DataFrame, title: str) -> DataFrame:
     return stats.select(F.lit(0).alias("section"), F.lit(0).cast("bigint").alias("pos"), F.concat(head, panel).alias("html"))
 
 
-def html_report_parts(cards: DataFrame, stats: DataFrame, title: str) -> DataFrame:
+def html_report_parts(cards: DataFrame, stats: DataFrame, title: str, image_base: str = "") -> DataFrame:
     """All fragments of the HTML report, ordered by (section, pos)."""
     spark = cards.sparkSession
     tail = spark.createDataFrame([(2, 0, "</div></body></html>")], "section int, pos bigint, html string")
-    return panel_html(stats, title).unionByName(card_html(cards)).unionByName(tail)
+    return panel_html(stats, title).unionByName(card_html(cards, image_base)).unionByName(tail)

@@ -10,7 +10,7 @@ import pyarrow.fs as pafs
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "webtables.output.dir"
+OUTPUT_DIR_CONF = "spark.webtables.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "webtables", **conf) -> SparkSession:
@@ -79,7 +79,7 @@ def stream_checkpoint(spark: SparkSession, name: str) -> str:
 
 
 def output_dir(spark: SparkSession) -> str:
-    """Where jobs write their tables: `webtables.output.dir`, else beside the checkpoints."""
+    """Where jobs write their tables: `spark.webtables.output.dir`, else beside the checkpoints."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
@@ -107,7 +107,7 @@ def owned_path(spark: SparkSession, name: str) -> str:
 
 
 def latest_run(path: str) -> str | None:
-    """The newest run folder under `path`, or None when there is none."""
+    """The newest run folder under `path` whose write finished, or None when there is none."""
     fs, base = pafs.FileSystem.from_uri(path)
     if fs.get_file_info(base).type != pafs.FileType.Directory:
         return None
@@ -116,7 +116,10 @@ def latest_run(path: str) -> str | None:
         for info in fs.get_file_info(pafs.FileSelector(base))
         if info.type == pafs.FileType.Directory and info.base_name.startswith("run-")
     )
-    return f"{path.rstrip('/')}/{runs[-1]}" if runs else None
+    for run in reversed(runs):
+        if fs.get_file_info(f"{base.rstrip('/')}/{run}/_SUCCESS").type == pafs.FileType.File:
+            return f"{path.rstrip('/')}/{run}"
+    return None
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

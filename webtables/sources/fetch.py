@@ -22,6 +22,7 @@ import time
 import urllib.error
 import urllib.request
 from dataclasses import dataclass, field
+from email.message import Message
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -79,21 +80,48 @@ class TransportError(Exception):
         return self.message
 
 
+#: Bytes kept of the body of an error reply.
+ERROR_BYTES = 64 * 1024
+
+
+def _wanted_image(headers: dict, max_bytes: int) -> bool:
+    """Whether the headers announce an image of at most `max_bytes`."""
+    is_image = (headers.get("content-type") or "").lower().startswith("image/")
+    return is_image and not _declared_too_large(headers.get("content-length"), max_bytes)
+
+
+def decode_page(body: bytes, content_type: str | None) -> str:
+    """The text of a page in the charset its `Content-Type` declares, else in UTF-8."""
+    header = Message()
+    header["Content-Type"] = content_type or ""
+    try:
+        return body.decode(header.get_content_charset() or "utf-8", errors="replace")
+    except LookupError:
+        return body.decode("utf-8", errors="replace")
+
+
 def http_transport(timeout: float = 15.0, chunk_size: int = 8192):
-    """A transport over `urllib` that verifies TLS and stops reading past `max_bytes`."""
+    """A transport over `urllib` that verifies TLS.
+
+    With `max_bytes`, the request is for an image: the body is read only if the headers
+    announce an image of that size at most, and no further than that. Of an error
+    reply no more than ERROR_BYTES are read.
+    """
 
     def get(url: str, max_bytes: int | None) -> Reply:
         req = urllib.request.Request(url, headers={"User-Agent": "webtables/1"})
         try:
             resp = urllib.request.urlopen(req, timeout=timeout)
         except urllib.error.HTTPError as e:
-            return Reply(status=e.code, headers={k.lower(): v for k, v in e.headers.items()}, body=e.read())
+            return Reply(status=e.code, headers={k.lower(): v for k, v in e.headers.items()}, body=e.read(ERROR_BYTES))
         except (socket.timeout, TimeoutError) as e:
             raise TransportError("timeout", str(e))
         except (urllib.error.URLError, OSError) as e:
             raise TransportError("connection", str(e))
         with resp:
             headers = {k.lower(): v for k, v in resp.headers.items()}
+            if max_bytes is not None and not _wanted_image(headers, max_bytes):
+                return Reply(status=resp.status, headers=headers, n_bytes=0)
             chunks, total = [], 0
             try:
                 while True:
@@ -166,7 +194,7 @@ def fetch_urls(
                     time.sleep(request_delay)
                 last_host = host
                 reply, attempts = _retrying(get, url.strip(), None, retries, initial_delay, retry_statuses)
-                body = reply.body.decode("utf-8", errors="replace") if reply.body is not None else None
+                body = None if reply.body is None else decode_page(reply.body, reply.headers.get("content-type"))
                 out.append(
                     {
                         "url": url,

@@ -213,6 +213,13 @@ class TableScanner(HTMLParser):
             self._hidden -= 1
         return name, obj
 
+    def parse_marked_section(self, i, report=1):
+        """Read an unknown `<![...]>` as a comment, as browsers do, where the tokenizer would stop."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def finish(self):
         self.close()
         self._boundary()
@@ -221,14 +228,10 @@ class TableScanner(HTMLParser):
 
 
 def parse_tables(html: str) -> list[_Table]:
-    """All tables of one page. A page the tokenizer cannot finish keeps what it read."""
+    """All tables of one page. Raises what the tokenizer raises; see `unparsed_pages`."""
     scanner = TableScanner()
-    try:
-        scanner.feed(html)
-        scanner.finish()
-    except Exception:
-        for cell in scanner._open_cells:
-            cell.flush()
+    scanner.feed(html)
+    scanner.finish()
     return scanner.tables
 
 
@@ -242,7 +245,12 @@ def page_rows(page_id: int, html: str, node_separator: str = ""):
     The stripped text nodes of a cell are joined with `node_separator`: by
     default nothing, so `Red <b>fox</b>` reads `Redfox`; a space gives `Red fox`.
     """
-    for table in parse_tables(html):
+    yield from table_rows(page_id, parse_tables(html), node_separator)
+
+
+def table_rows(page_id: int, tables: list[_Table], node_separator: str = ""):
+    """The records of `page_rows` from tables already parsed."""
+    for table in tables:
         header = table.rows[0] if table.rows else []
         headers = [node_separator.join(c.text) for c in header]
         for row_idx, row in enumerate(table.rows):
@@ -265,7 +273,11 @@ def _scanner(node_separator: str, rows_per_batch: int = 2048):
             for page_id, html in zip(ids, docs):
                 if html is None:
                     continue
-                for rec in page_rows(page_id, html, node_separator):
+                try:
+                    tables = parse_tables(html)
+                except Exception:
+                    continue  # listed with its reason by unparsed_pages
+                for rec in table_rows(page_id, tables, node_separator):
                     out.append(rec)
                     if len(out) >= rows_per_batch:
                         yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
@@ -281,10 +293,28 @@ def scan_html_tables(pages: DataFrame, node_separator: str = "") -> DataFrame:
 
     `pages` needs `page_id` and `html`. Pages without the text `<table` in any
     case are dropped before the Python step, as they cannot hold a table.
-    Each input partition is parsed by its own task; stored tables read through
-    `webtables.sources.tables` are already spread over the cores.
+    A page that cannot be parsed gives no rows; `unparsed_pages` lists it.
     """
-    candidates = pages.select("page_id", "html").filter(
-        F.col("html").isNotNull() & F.col("html").rlike("(?i)<table")
-    )
-    return candidates.mapInArrow(_scanner(node_separator), SCAN_SCHEMA)
+    return _with_tables(pages).mapInArrow(_scanner(node_separator), SCAN_SCHEMA)
+
+
+def _with_tables(pages: DataFrame) -> DataFrame:
+    return pages.select("page_id", "html").filter(F.col("html").isNotNull() & F.col("html").rlike("(?i)<table"))
+
+
+def check_pages(batches):
+    """The pages of Arrow batches (page_id, html) that cannot be parsed, with the reason."""
+    for batch in batches:
+        ids, reasons = [], []
+        for page_id, html in zip(batch.column("page_id").to_pylist(), batch.column("html").to_pylist()):
+            try:
+                parse_tables(html)
+            except Exception as e:
+                ids.append(page_id)
+                reasons.append(f"{type(e).__name__}: {e}")
+        yield pa.record_batch({"page_id": pa.array(ids, pa.int64()), "reason": pa.array(reasons, pa.string())})
+
+
+def unparsed_pages(pages: DataFrame) -> DataFrame:
+    """The pages whose tables `scan_html_tables` cannot read: page_id, reason."""
+    return _with_tables(pages).mapInArrow(check_pages, "page_id bigint, reason string")
