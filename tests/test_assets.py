@@ -1,7 +1,9 @@
 import datetime as dt
 
 from tests.conftest import pairs_df
-from webtables.operators import assets, clean
+from webtables.operators import assets, clean, lookup
+from webtables.plans import pipelines
+from webtables.sources import tables
 
 RESP = (
     "response_id bigint, asset_url string, host string, status int, content_type string, content_length string, "
@@ -123,3 +125,27 @@ def test_fallback_turned_off_plans_only_own_urls(spark):
     off = assets.plan_asset_downloads(processed, empty_store, Params(fallback_template=None))
     assert on.count() == 2
     assert [r["asset_url"] for r in off.collect()] == ["http://img.test/fox.png"]
+
+
+def test_catalog_takes_looked_up_and_downloaded_images(spark):
+    # Made-up pairs: one brings its image, one gets it from the lookup, one download fails.
+    pairs = pairs_df(spark, [
+        ("Red Fox", "vulpine", "Fox", "https://img.test/fox.png"),
+        ("Lion", "leonine", "Lion", None),
+        ("Cat", "feline", None, "https://img.test/cat.png"),
+    ])
+    found = '{"thumbnail": {"source": "https://img.test/lion.png"}}'
+    urls = {r["link"]: r["lookup_url"] for r in lookup.build_lookup_requests(pairs).collect()}
+    replies = spark.createDataFrame([(1, urls["Lion"], T0, 200, found, None), (2, urls["Fox"], T0, 200, found, None)], tables.SUMMARY_RESPONSES)
+    answers = responses(spark, [
+        ("https://img.test/fox.png", 0, 200, "image/png", "9", 9, None),
+        ("https://img.test/lion.png", 0, 200, "image/png", "9", 9, None),
+        ("https://img.test/cat.png", 0, 404, None, None, None, None),
+    ])
+    nothing = spark.createDataFrame([], tables.STORED_OBJECTS)
+    got = {r["entity"]: r for r in pipelines.catalog_with_images(pairs, replies, nothing, answers).collect()}
+    assert {e: r["image_url"] for e, r in got.items()} == {
+        "Red Fox": "https://img.test/fox.png", "Lion": "https://img.test/lion.png", "Cat": "https://img.test/cat.png",
+    }
+    assert {e for e, r in got.items() if r["has_image"]} == {"Red Fox", "Lion"}
+    assert got["Lion"]["image_path"].endswith("lion_image.png") and got["Cat"]["image_path"] is None

@@ -121,3 +121,11 @@ def test_graph_degrees(spark):
         ("value", "boggy"): (1, 1),
         ("value", "damp"): (1, 0),
     }
+
+
+def test_counters_and_longest_terms_read_their_input_once(spark, tmp_path, capsys):
+    pairs_df(spark, [("Red fox", "vulpine"), ("Owl", "strigine")]).write.parquet(f"{tmp_path}/pairs")
+    pairs = spark.read.parquet(f"{tmp_path}/pairs")
+    for result in (analyze.processing_stats(pairs), analyze.longest_terms(pairs)):
+        result.explain()
+        assert capsys.readouterr().out.count("FileScan") == 1

@@ -14,7 +14,7 @@ from webtables.operators import assets, lookup, profiles
 from webtables.operators.clean import process_pairs
 from webtables.plans import pipelines
 from webtables.sources import tables
-from webtables.streaming import streams, upsert
+from webtables.streaming import streams
 
 
 def _arrive(df, folder, name, parts):
@@ -54,10 +54,10 @@ def test_profiles_stream_orders_by_ord_not_arrival(spark):
     parts = ["ord >= 4", "ord in (2, 3)", "ord = 1", "ord = 0"]
 
     def start(stream, folder):
-        return streams.entity_profiles_stream(stream, f"{folder}/out", f"{folder}/ck", n_buckets=4)
+        return streams.entity_profiles_stream(stream, f"{folder}/out", f"{folder}/ck")
 
     folder = _run_in_parts(spark, "term_pairs", df, parts, start)
-    got = upsert.read_table(spark, f"{folder}/out/profiles", streams.PROFILES_SCHEMA)
+    got = streams.current_profiles(spark, f"{folder}/out")
     want = profiles.entity_profiles(process_pairs(df)).select(
         "entity", "value_list", "value_count", "link", "image_url", "first_ord"
     )
@@ -80,12 +80,10 @@ def test_lookup_stream_keeps_earliest_reply(spark):
     parts = ["request_id in (1, 4)", "request_id in (3, 5)", "request_id = 2"]
 
     def start(stream, folder):
-        return streams.thumbnail_lookup_stream(stream, f"{folder}/out", f"{folder}/ck", n_buckets=2)
+        return streams.thumbnail_lookup_stream(stream, f"{folder}/out", f"{folder}/ck")
 
     folder = _run_in_parts(spark, "summary_responses", df, parts, start)
-    got = upsert.read_table(spark, f"{folder}/out/lookup", streams.LOOKUP_SCHEMA).select(
-        "url", "first_request_id", "image_url"
-    )
+    got = streams.current_lookups(spark, f"{folder}/out")
     want = lookup.lookup_table(df).select("url", "first_request_id", "image_url")
     assert _rows(got) == _rows(want)
     assert {r["url"]: r["first_request_id"] for r in got.collect()}["https://api.test/A"] == 2
@@ -136,16 +134,34 @@ def test_extract_stream_restart_gives_each_pair_once(spark):
     assert got.count() == 12
 
 
-def test_replayed_micro_batch_leaves_tables_unchanged(spark):
-    # A micro-batch replayed after a failure is folded in a second time.
+def test_a_new_pair_is_appended_and_a_replay_changes_nothing(spark):
     rows = [(0, "Fox", "vulpine", "Fox", None), (1, "fox", "Vulpine", None, "http://img.test/f.png"), (2, "Owl", "strigine", None, None)]
-    batch = spark.createDataFrame(rows, PAIR_SCHEMA)
-    folder = tempfile.mkdtemp(prefix="replay-")
-    streams.upsert_profiles(batch, folder, n_buckets=4)
-    first = _rows(upsert.read_table(spark, f"{folder}/profiles", streams.PROFILES_SCHEMA))
-    streams.upsert_profiles(batch, folder, n_buckets=4)
-    again = _rows(upsert.read_table(spark, f"{folder}/profiles", streams.PROFILES_SCHEMA))
-    survivors = upsert.read_table(spark, f"{folder}/survivors", streams.SURVIVORS_SCHEMA)
-    assert first == again
-    # The replay finds nothing earlier than what the log holds and appends nothing.
-    assert survivors.count() == 2
+    df = spark.createDataFrame(rows, PAIR_SCHEMA)
+
+    def files(folder):
+        return {name: os.path.getmtime(f"{folder}/out/{name}") for name in os.listdir(f"{folder}/out") if name.startswith("part-")}
+
+    def start(stream, folder, checkpoint="ck"):
+        return streams.entity_profiles_stream(stream, f"{folder}/out", f"{folder}/{checkpoint}")
+
+    folder = _run_in_parts(spark, "term_pairs", df, ["ord < 2"], start)
+    before = files(folder)
+    for _ in _arrive(df, folder, "term_pairs", ["ord = 2"]):
+        start(tables.read_stream(spark, folder, "term_pairs"), folder).awaitTermination()
+    # What was stored for other pairs stays as it was, and only the new pair is added.
+    after = files(folder)
+    assert before.items() <= after.items()
+    added = spark.read.parquet(*[f"{folder}/out/{name}" for name in after.keys() - before.keys()])
+    assert [r["entity"] for r in added.collect()] == ["Owl"]
+    first = _rows(streams.current_profiles(spark, f"{folder}/out"))
+    # A lost checkpoint replays everything.
+    start(tables.read_stream(spark, folder, "term_pairs"), folder, "new").awaitTermination()
+    assert _rows(streams.current_profiles(spark, f"{folder}/out")) == first
+
+
+def test_a_stream_without_rows_gives_an_empty_table(spark):
+    def start(stream, folder):
+        return streams.thumbnail_lookup_stream(stream, f"{folder}/out", f"{folder}/ck")
+
+    folder = _run_in_parts(spark, "summary_responses", spark.createDataFrame([], tables.SUMMARY_RESPONSES), ["true"], start)
+    assert streams.current_lookups(spark, f"{folder}/out").count() == 0

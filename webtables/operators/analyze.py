@@ -8,7 +8,7 @@ entity costs one row per map task per group, not one row per pair.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webtables.config import DEFAULT, Params
@@ -24,9 +24,9 @@ def _zero(c: Column) -> Column:
 def processing_stats(pairs: DataFrame, params: Params = DEFAULT, order_col: str = "ord") -> DataFrame:
     """The seven funnel counters of `process_pairs`, in one row; zeros on empty input.
 
-    One scan feeds two aggregations: per dedup key (size and whether the
-    surviving first row has an image), then per entity. Distinct values come
-    from the same keyed rows, unioned in so that no join is needed.
+    One scan is reduced to one row per dedup key (size and whether the surviving
+    first row has an image). Each of these rows counts for its entity and for its
+    value, so one more aggregation gives the distinct terms of both sides.
     """
     reason = clean.reject_reason(F.col("entity"), F.col("value"), params)
     has_path = "local_image_path" in pairs.columns
@@ -42,30 +42,23 @@ def processing_stats(pairs: DataFrame, params: Params = DEFAULT, order_col: str
     per_key = rows.groupBy("valid", "ke", "kv").agg(
         F.count(F.lit(1)).alias("n"), F.min_by("img", "o").alias("img")
     )
-    per_entity = per_key.groupBy("valid", "ke").agg(
-        F.sum("n").alias("n"),
-        F.count(F.lit(1)).alias("keys"),
-        F.count_if(F.col("img")).alias("img"),
-        F.lit(None).cast("string").alias("kv"),
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    terms = F.array(
+        F.struct(F.lit("entity").alias("side"), F.col("ke").alias("term"), "n", one.alias("keys"), F.col("img").cast("bigint").alias("img")),
+        F.struct(F.lit("value").alias("side"), F.col("kv").alias("term"), none.alias("n"), none.alias("keys"), none.alias("img")),
     )
-    values = per_key.filter("valid").select(
-        F.lit(None).cast("boolean").alias("valid"),
-        F.lit(None).cast("string").alias("ke"),
-        F.lit(None).cast("bigint").alias("n"),
-        F.lit(None).cast("bigint").alias("keys"),
-        F.lit(None).cast("bigint").alias("img"),
-        "kv",
-    ).distinct()
-    both = per_entity.unionByName(values)
-    v = F.coalesce(F.col("valid"), F.lit(False))
-    return both.agg(
+    per_term = per_key.select("valid", F.inline(terms)).groupBy("valid", "side", "term").agg(
+        F.sum("n").alias("n"), F.sum("keys").alias("keys"), F.sum("img").alias("img")
+    )
+    entity = F.col("valid") & (F.col("side") == "entity")
+    return per_term.agg(
         _zero(F.sum("n")).alias("original_entries"),
-        _zero(F.sum(F.when(v, F.col("n")))).alias("valid_entries"),
-        _zero(F.sum(F.when(v, F.col("n") - F.col("keys")))).alias("duplicate_entries"),
-        _zero(F.count_if(v)).alias("unique_entities"),
-        _zero(F.count("kv")).alias("unique_values"),
-        _zero(F.sum(F.when(v, F.col("img")))).alias("entities_with_images"),
-        _zero(F.count_if(v & (F.col("keys") > 1))).alias("multi_valued_entities"),
+        _zero(F.sum(F.when(entity, F.col("n")))).alias("valid_entries"),
+        _zero(F.sum(F.when(entity, F.col("n") - F.col("keys")))).alias("duplicate_entries"),
+        _zero(F.count_if(entity)).alias("unique_entities"),
+        _zero(F.count_if(F.col("valid") & (F.col("side") == "value"))).alias("unique_values"),
+        _zero(F.sum(F.when(entity, F.col("img")))).alias("entities_with_images"),
+        _zero(F.count_if(entity & (F.col("keys") > 1))).alias("multi_valued_entities"),
     )
 
 
@@ -176,23 +169,15 @@ def suffix_frequencies(processed: DataFrame, params: Params = DEFAULT) -> DataFr
 
 
 def longest_terms(processed: DataFrame, params: Params = DEFAULT, order_col: str = "ord") -> DataFrame:
-    """The `top_k` pairs with the longest raw entity, and those with the longest raw value."""
-    sides = []
-    for side, column in (("entity", "entity"), ("value", "value")):
-        length = F.length(F.col(column)).cast("bigint")
-        ranked = top_k(
-            processed.select(
-                F.lit(side).alias("side"),
-                F.col(order_col).alias("ord"),
-                F.col(column).alias("term"),
-                length.alias("length"),
-            ),
-            [F.col("length").desc(), F.col("ord").asc()],
-            params.top_k,
-            pos_col="rank",
-        )
-        sides.append(ranked.select("side", F.col("rank").cast("int").alias("rank"), "ord", "term", "length"))
-    return sides[0].unionByName(sides[1])
+    """The `top_k` pairs with the longest raw entity, and those with the longest raw value.
+
+    One pass ranks both sides. Every task keeps its own `top_k` rows of each side before the shuffle.
+    """
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("term")) for side in ("entity", "value")])
+    terms = processed.select(F.col(order_col).alias("ord"), F.inline(sides)).withColumn("length", F.length("term").cast("bigint"))
+    longest = Window.partitionBy("side").orderBy(F.col("length").desc(), F.col("ord"))
+    ranked = terms.withColumn("rank", F.row_number().over(longest)).where(F.col("rank") <= params.top_k)
+    return ranked.select("side", "rank", "ord", "term", "length")
 
 
 def compound_terms(processed: DataFrame, order_col: str = "ord") -> DataFrame:

@@ -228,24 +228,17 @@ def download_manifest(plan: DataFrame, responses: DataFrame, params: Params = DE
     for its URL; a pending path with no response has no row. `n_bytes` is kept
     only for successful and skipped paths.
     """
-    skipped = plan.filter(F.col("status") == "skipped").select(
-        "path",
-        "asset_url",
-        F.lit("skipped").alias("outcome"),
-        F.lit("exists").alias("reason"),
-        F.col("stored_bytes").cast("bigint").alias("n_bytes"),
-    )
-    pending = plan.filter(F.col("status") == "pending").select("path", "asset_url")
-    answered = pending.join(latest_responses(responses), "asset_url", "inner")
-    reason = _reason_from(answered.columns, params)
-    fetched = answered.select(
-        "path",
-        "asset_url",
-        outcome_of(reason).alias("outcome"),
-        reason.alias("reason"),
-        F.when(reason == "ok", F.col("n_bytes")).cast("bigint").alias("n_bytes"),
+    latest = latest_responses(responses)
+    answer = F.when(F.col("response_id").isNotNull(), _reason_from(latest.columns, params))
+    reason = F.when(F.col("plan_status") == "skipped", F.lit("exists")).otherwise(answer)
+    size = F.when(F.col("reason") == "exists", F.col("stored_bytes")).when(F.col("reason") == "ok", F.col("n_bytes"))
+    return (
+        plan.select("path", "asset_url", F.col("status").alias("plan_status"), "stored_bytes")
+        .join(latest, "asset_url", "left")
+        .withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .select("path", "asset_url", outcome_of(F.col("reason")).alias("outcome"), "reason", size.cast("bigint").alias("n_bytes"))
     )
-    return skipped.unionByName(fetched)
 
 
 def attach_download_results(asset_paths: DataFrame, manifest: DataFrame, order_col: str = "ord") -> DataFrame:
@@ -268,6 +261,24 @@ def attach_download_results(asset_paths: DataFrame, manifest: DataFrame, order_c
     )
 
 
+def enrich_with_downloads(processed: DataFrame, manifest: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Processed pairs with `local_image_path` and `download_success` of the image they ask for.
+
+    The path is worked out on the pair itself, so pairs are joined to the manifest only.
+    """
+    ok = F.col("outcome").isin("successful", "skipped")
+    results = manifest.select(
+        F.col("path").alias("_path"), F.when(ok, F.col("path")).alias("local_image_path"), ok.alias("download_success")
+    )
+    return (
+        processed.drop("local_image_path", "download_success")
+        .withColumn("_url", asset_url(F.col("image_url"), F.col("entity"), params))
+        .withColumn("_path", storage_path(F.col("_url"), file_name(F.col("entity"), F.col("_url"), params), params))
+        .join(results, "_path", "left")
+        .drop("_url", "_path")
+    )
+
+
 def download_stats(manifest: DataFrame) -> DataFrame:
     """attempted, successful, failed and skipped paths, in one row; zeros on empty input."""
     return manifest.agg(

@@ -131,12 +131,17 @@ def lookup_image_urls(pairs: DataFrame, replies: DataFrame, params: Params = DEF
     return keyed.join(table, "_key", "left").select(order_col, "link", "lookup_url", "image_url")
 
 
-def attach_thumbnails(pairs: DataFrame, replies: DataFrame, params: Params = DEFAULT, order_col: str = "ord") -> DataFrame:
-    """Pairs with `image_url` replaced by the looked-up thumbnail (null when none)."""
+def attach_thumbnails(
+    pairs: DataFrame, replies: DataFrame, params: Params = DEFAULT, order_col: str = "ord", keep_own: bool = False
+) -> DataFrame:
+    """Pairs with `image_url` replaced by the looked-up thumbnail (null when none).
+
+    With `keep_own`, only pairs without an image URL are looked up.
+    """
     table = lookup_table(replies).select(F.col("url").alias("_lookup_url"), F.col("image_url").alias("_found"))
-    keyed = pairs.withColumn("_lookup_url", _join_key(lookup_url(F.col("link"), params), order_col))
-    joined = keyed.join(table, "_lookup_url", "left")
-    out_cols = [F.col("_found").alias("image_url") if c == "image_url" else F.col(c) for c in pairs.columns]
-    if "image_url" not in pairs.columns:
-        out_cols.append(F.col("_found").alias("image_url"))
-    return joined.select(*out_cols)
+    url, image = lookup_url(F.col("link"), params), F.col("_found")
+    if keep_own:
+        own = tx.non_empty("image_url")
+        url, image = F.when(~own, url), F.when(own, F.col("image_url")).otherwise(image)
+    joined = pairs.withColumn("_lookup_url", _join_key(url, order_col)).join(table, "_lookup_url", "left")
+    return joined.withColumn("image_url", image).drop("_lookup_url", "_found")

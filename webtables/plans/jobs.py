@@ -19,7 +19,7 @@ from webtables.operators import analyze, assets, clean, crawl, extract, lookup,
 from webtables.plans import pipelines, reports
 from webtables.session import checkpoint_dir, latest_run, owned_path, stream_checkpoint, table_path, write_table
 from webtables.sources import html_tables, tables
-from webtables.streaming import streams, upsert
+from webtables.streaming import streams
 
 def _source_name(name: str, base_dir: str) -> str:
     """A table name that is the same for every run over `base_dir` and differs between folders."""
@@ -479,25 +479,20 @@ def extract_pairs_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def entity_profiles_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entity profiles kept up to date from the caller pairs as they arrive."""
-    name = _stream_name("entity_profiles_stream", base_dir)
-    table_dir = owned_path(spark, name)
-    query = streams.entity_profiles_stream(
-        tables.read_stream(spark, base_dir, "term_pairs"), table_dir, stream_checkpoint(spark, name)
-    )
-    query.awaitTermination()
-    return upsert.read_table(spark, f"{table_dir}/profiles", streams.PROFILES_SCHEMA)
+    name = _stream_name("first_pairs", base_dir)
+    log = owned_path(spark, name)
+    pairs = tables.read_stream(spark, base_dir, "term_pairs")
+    streams.entity_profiles_stream(pairs, log, stream_checkpoint(spark, name)).awaitTermination()
+    return streams.current_profiles(spark, log)
 
 
 def thumbnail_lookup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The link-to-thumbnail table built from summary replies as they arrive."""
-    name = _stream_name("thumbnail_lookup_stream", base_dir)
-    table_dir = owned_path(spark, name)
-    query = streams.thumbnail_lookup_stream(
-        tables.read_stream(spark, base_dir, "summary_responses"), table_dir, stream_checkpoint(spark, name)
-    )
-    query.awaitTermination()
-    lookup_table = upsert.read_table(spark, f"{table_dir}/lookup", streams.LOOKUP_SCHEMA)
-    return lookup_table.select("url", "first_request_id", "image_url")
+    name = _stream_name("first_replies", base_dir)
+    log = owned_path(spark, name)
+    replies = tables.read_stream(spark, base_dir, "summary_responses")
+    streams.thumbnail_lookup_stream(replies, log, stream_checkpoint(spark, name)).awaitTermination()
+    return streams.current_lookups(spark, log)
 
 
 def download_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,16 +45,6 @@ def profiles_from_pairs(pairs: DataFrame, params: Params = DEFAULT, order_col: s
     return prof.select("entity", "value_list", "value_count", "link", "image_url", "first_ord")
 
 
-def pairs_with_thumbnails(pairs: DataFrame, replies: DataFrame, params: Params = DEFAULT, order_col: str = "ord") -> DataFrame:
-    """Pairs whose missing image URL is filled from the stored lookup replies."""
-    found = lookup.attach_thumbnails(pairs.select(order_col, "link"), replies, params, order_col).select(
-        order_col, F.col("image_url").alias("_found")
-    )
-    joined = pairs.join(found, order_col, "left")
-    image = F.when(F.coalesce(F.col("image_url"), F.lit("")) != "", F.col("image_url")).otherwise(F.col("_found"))
-    return joined.withColumn("image_url", image).drop("_found")
-
-
 def catalog_with_images(
     pairs: DataFrame,
     replies: DataFrame,
@@ -72,17 +62,13 @@ def catalog_with_images(
     from webtables.session import checkpoint_dir
 
     checkpoint_dir(pairs.sparkSession)
-    # Three branches read the processed pairs; checkpointing computes them once.
+    # The download plan and the profiles read the processed pairs; checkpointing computes them once.
     processed = clean.process_pairs(
-        pairs_with_thumbnails(pairs, replies, params, order_col), params, order_col
+        lookup.attach_thumbnails(pairs, replies, params, order_col, keep_own=True), params, order_col
     ).checkpoint(eager=True)
     plan = assets.plan_asset_downloads(processed, stored, params, order_col)
     manifest = assets.download_manifest(plan, responses, params)
-    paths = assets.plan_asset_paths(processed, params, order_col)
-    results = assets.attach_download_results(paths, manifest, order_col)
-    with_results = processed.drop("has_image", "image_download_successful").join(
-        results.select(order_col, "local_image_path", "download_success"), order_col, "left"
-    )
+    with_results = assets.enrich_with_downloads(processed, manifest, params)
     return profiles.entity_profiles(clean.enrich_pairs(with_results), order_col)
 
 
@@ -115,8 +101,14 @@ def build_catalog(
     store_root = f"{out_dir}/asset_store"
     out_dir = f"{out_dir}/runs/{run_id or run_stamp()}"
     plan = crawl.plan_page_fetches(targets)
-    pages = fetch.fetch_pages(plan, f"{out_dir}/page_responses", transport, **opts)
-    raw = with_source_order(extract_pairs(pages, params))
+    fetch.fetch_pages(plan, f"{out_dir}/page_responses", transport, **opts)
+    # Every response is parsed once; its pairs then go to all pages that ask for its URL.
+    answers = spark.read.parquet(f"{out_dir}/page_responses").select(
+        F.xxhash64("url").alias("page_id"), "url", "status", F.col("body").alias("html")
+    )
+    found = write_table(extract_pairs(answers, params), f"{out_dir}/raw_pairs").withColumnRenamed("page_id", "_url")
+    asking = plan.select(F.xxhash64("url").alias("_url"), F.explode("page_ids").alias("page_id"))
+    raw = with_source_order(found.join(asking, "_url").drop("_url"))
 
     requests = lookup.build_lookup_requests(raw, params).select(F.col("lookup_url").alias("url"))
     fetch.fetch_urls(requests, transport, **opts).write.mode("errorifexists").parquet(f"{out_dir}/lookup_responses")
@@ -137,10 +129,7 @@ def build_catalog(
     )
     manifest = write_table(run_manifest, f"{out_dir}/asset_manifest")
 
-    results = assets.attach_download_results(assets.plan_asset_paths(processed, params), manifest)
-    with_results = processed.drop("has_image", "image_download_successful").join(
-        results.select("ord", "local_image_path", "download_success"), "ord", "left"
-    )
+    with_results = assets.enrich_with_downloads(processed, manifest, params)
     prof = write_table(
         profiles.entity_profiles(clean.enrich_pairs(with_results)),
         f"{out_dir}/profiles",

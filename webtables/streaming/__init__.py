@@ -1 +1 @@
-"""Streams over arriving files: append-only extraction, keyed upserts and deduplicated counts."""
+"""Streams over arriving files: append-only extraction, logs of first rows and deduplicated counts."""

@@ -8,45 +8,30 @@ checkpoint resumes where the last committed micro-batch ended.
 
 - extraction appends pairs through the file sink, whose commit log gives each
   pair exactly once across restarts;
-- profiles and lookups keep an append-only log of first rows and upsert the
-  published table bucket by bucket (`upsert`), with order decided by `ord` or
-  `requested_at`, never by arrival;
+- profiles and lookups append the first rows of each micro-batch to a log
+  (`first_rows`), from which `current_profiles` and `current_lookups` read the
+  state, with order decided by `ord` or `requested_at`, never by arrival;
 - download counts keep the seen response ids in the state store, so a
   redelivered response is counted once however late it comes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from webtables.config import DEFAULT, Params
-from webtables.functions import text as tx
 from webtables.operators import assets, clean, lookup, profiles
 from webtables.plans import pipelines
-from webtables.streaming.upsert import (
-    BUCKET,
-    append_improvements,
-    bucket_of,
-    first_rows,
-    read_buckets,
-    replace_buckets,
-)
+from webtables.streaming.first_rows import log_first_rows, read_first_rows
 
 AVAILABLE_NOW = {"availableNow": True}
 
 PAIR_COLUMNS = ["page_id", "table_idx", "row_idx", "value_idx", "entity", "value", "link"]
 
-SURVIVORS_SCHEMA = (
-    "_key_entity string, _key_value string, ord bigint, entity string, value string, "
-    "link string, image_url string, _bucket int"
-)
-PROFILES_SCHEMA = (
-    "entity string, value_list array<string>, value_count bigint, link string, image_url string, "
-    "first_ord bigint, _bucket int"
-)
-LOOKUP_SCHEMA = "url string, first_request_id bigint, requested_at timestamp, image_url string, _bucket int"
+PAIR_KEY, PAIR_ORDER = ["_key_entity", "_key_value"], ["ord"]
+REPLY_KEY, REPLY_ORDER = ["url"], ["requested_at", "first_request_id"]
 STATS_SCHEMA = "outcome string, reason string, n bigint"
 
 
@@ -78,106 +63,41 @@ def extract_pairs_stream(
     )
 
 
-def _profile_bucket(entity_col: str, n_buckets: int):
-    return bucket_of([F.lower(tx.normalize(entity_col))], n_buckets)
-
-
-def upsert_profiles(batch: DataFrame, table_dir: str, params: Params = DEFAULT, n_buckets: int = 64) -> None:
-    """Fold one batch of pairs into the survivor log and the profile table under `table_dir`.
-
-    Survivors are the first valid pair by `ord` per duplicate key. A batch's
-    pairs are reduced to one per key before the shuffle; those that are new or
-    earlier than the logged survivor are appended to the log (a later-arriving
-    pair with a smaller `ord` takes over), and the profiles of the touched
-    buckets are recomputed from the log. Buckets hash the lower-cased
-    normalized entity, which every pair of a profile shares.
-    """
-    spark = batch.sparkSession
-    survivors_path, profiles_path = f"{table_dir}/survivors", f"{table_dir}/profiles"
-    keys = ["_key_entity", "_key_value"]
+def entity_profiles_stream(
+    pairs: DataFrame, log: str, checkpoint: str, params: Params = DEFAULT, trigger: dict | None = None
+) -> StreamingQuery:
+    """Log the first valid pair per duplicate key of arriving pairs; `current_profiles` reads the profiles."""
     fields = ["ord", "entity", "value", "link", "image_url"]
-    valid = clean.validate_pairs(batch.select(*fields), params)
-    keyed = valid.select(*clean.dedup_key_columns(), *fields)
-    best = (
-        keyed.groupBy(*keys)
-        .agg(F.min_by(F.struct(*fields), "ord").alias("r"))
-        .select(*keys, "r.*")
-        .withColumn(BUCKET, bucket_of([F.col("_key_entity")], n_buckets))
-        .persist()
-    )
-    try:
-        buckets = append_improvements(spark, best, survivors_path, keys, ["ord"], SURVIVORS_SCHEMA)
-        if not buckets:
-            return
-        logged = read_buckets(spark, survivors_path, buckets, SURVIVORS_SCHEMA)
-        survivors = first_rows(logged, keys, ["ord"])
-        prof = profiles.entity_profiles(survivors).select(
-            "entity", "value_list", "value_count", "link", "image_url", "first_ord",
-            _profile_bucket("entity", n_buckets).alias(BUCKET),
-        )
-        replace_buckets(prof, profiles_path)
-    finally:
-        best.unpersist()
+    valid = clean.validate_pairs(pairs.select(*fields), params).select(*clean.dedup_key_columns(), *fields)
+    return log_first_rows(valid, log, checkpoint, PAIR_KEY, PAIR_ORDER, trigger or AVAILABLE_NOW)
 
 
-def entity_profiles_stream(
-    pairs: DataFrame,
-    table_dir: str,
-    checkpoint: str,
-    params: Params = DEFAULT,
-    n_buckets: int = 64,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Keep the profile table under `table_dir` up to date as pairs arrive."""
-    return (
-        pairs.writeStream.foreachBatch(lambda b, _: upsert_profiles(b, table_dir, params, n_buckets))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
+def current_profiles(spark: SparkSession, log: str) -> DataFrame:
+    """The profiles of all pairs that `entity_profiles_stream` has seen."""
+    return profiles.entity_profiles(read_first_rows(spark, log, PAIR_KEY, PAIR_ORDER)).select(
+        "entity", "value_list", "value_count", "link", "image_url", "first_ord"
     )
 
 
-def upsert_lookups(batch: DataFrame, table_dir: str, n_buckets: int = 64) -> None:
-    """Fold one batch of summary replies into the reply log and the lookup table under `table_dir`.
+def thumbnail_lookup_stream(
+    replies: DataFrame, log: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Log the first reply per URL of arriving replies; `current_lookups` reads the lookup table.
 
-    Per URL the first reply wins: earliest `requested_at`, then smaller
-    `request_id`. Bodies are parsed before the shuffle, so only URLs, ids and
-    image URLs move.
+    Bodies are parsed before the shuffle, so only URLs, ids and image URLs move.
     """
-    spark = batch.sparkSession
-    log_path, lookup_path = f"{table_dir}/replies", f"{table_dir}/lookup"
-    order = ["requested_at", "first_request_id"]
-    parsed = batch.select(
+    parsed = replies.select(
         "url",
         F.col("request_id").alias("first_request_id"),
         "requested_at",
         lookup.thumbnail_source(F.col("status"), F.col("body")).alias("image_url"),
     )
-    best = (
-        first_rows(parsed.withColumn(BUCKET, bucket_of([F.col("url")], n_buckets)), ["url"], order)
-        .select("url", "first_request_id", "requested_at", "image_url", BUCKET)
-        .persist()
-    )
-    try:
-        buckets = append_improvements(spark, best, log_path, ["url"], order, LOOKUP_SCHEMA)
-        if not buckets:
-            return
-        logged = read_buckets(spark, log_path, buckets, LOOKUP_SCHEMA)
-        replace_buckets(first_rows(logged, ["url"], order), lookup_path)
-    finally:
-        best.unpersist()
+    return log_first_rows(parsed, log, checkpoint, REPLY_KEY, REPLY_ORDER, trigger or AVAILABLE_NOW)
 
 
-def thumbnail_lookup_stream(
-    replies: DataFrame, table_dir: str, checkpoint: str, n_buckets: int = 64, trigger: dict | None = None
-) -> StreamingQuery:
-    """Keep the link-to-thumbnail table at `<table_dir>/lookup` up to date as replies arrive."""
-    return (
-        replies.writeStream.foreachBatch(lambda b, _: upsert_lookups(b, table_dir, n_buckets))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
+def current_lookups(spark: SparkSession, log: str) -> DataFrame:
+    """Per URL the reply that came first (earliest `requested_at`, then smaller id) and its thumbnail."""
+    return read_first_rows(spark, log, REPLY_KEY, REPLY_ORDER).select("url", "first_request_id", "image_url")
 
 
 def download_stats_stream(
