@@ -27,6 +27,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("low", "dst"))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge, leading to a node that has none itself."""
+    ends = edges.selectExpr("src AS node", "1 AS leaves").union(edges.selectExpr("dst", "0"))
+    nodes = ends.groupBy("node").agg(F.sum("leaves").alias("leaves"), F.min("leaves").alias("least"))
+    return nodes.where("leaves > 1 OR (leaves = 1 AND least = 0)").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Label every node of `edges` (src, dst: long) with the smallest node it can reach.
 
@@ -36,11 +43,7 @@ def components(edges: DataFrame) -> DataFrame:
     number of rounds grows with the logarithm of the longest path. Self-links
     and repeated edges are allowed; an empty table gives an empty table.
     """
-    edges = edges.where("src <> dst").distinct()
-    before = None
     while True:
-        edges = stored(_small_star(_large_star(edges)).where("src <> dst").distinct(), "component_edges")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
-        if now == before:
+        edges = stored(_small_star(_large_star(edges.where("src <> dst"))).where("src <> dst").distinct(), "component_edges")
+        if _are_stars(edges):
             return edges.select(F.col("src").alias("node"), F.col("dst").alias("root"))
-        before = now

@@ -249,7 +249,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     )
     rest = stored(rest.select(*ordered).distinct().join(first, ["src", "dst"], "left_anti"), "ngram_pairs")
     if not rest.isEmpty():
-        roots = components(links.unionByName(_verified(docs, rest, sets, n, percent)))
+        links = stored(_verified(docs, rest, sets, n, percent), "ngram_links")
+        roots = components(roots.toDF("src", "dst").unionByName(links))
 
     labelled = sets.select("set_id", "low").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     labelled = labelled.withColumn("root", F.coalesce("root", "set_id"))
