@@ -41,18 +41,16 @@ def extract_pairs_stream(
     checkpoint: str,
     params: Params = DEFAULT,
     trigger: dict | None = None,
-    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append the raw pairs of arriving pages to the Parquet table at `sink`.
 
     Every page is parsed on its own, so the pairs do not depend on how pages
     are split into micro-batches; the sink's commit log keeps each pair once.
-    A micro-batch of a few files would be parsed by a few tasks, so its pages
-    are spread over `partitions` tasks (default: all cores) first; parsing
-    costs far more per byte than moving the page.
+    Pages are parsed by the task that reads them and never shuffled. A micro-batch
+    has as many tasks as its files have splits, so a crawl is best stored in
+    many files or row groups.
     """
-    n = partitions or pages.sparkSession.sparkContext.defaultParallelism
-    pairs = pipelines.extract_pairs(pages.repartition(n, "page_id"), params).select(*PAIR_COLUMNS)
+    pairs = pipelines.extract_pairs(pages, params).select(*PAIR_COLUMNS)
     return (
         pairs.writeStream.format("parquet")
         .outputMode("append")
