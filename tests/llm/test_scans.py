@@ -2,12 +2,14 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from webtables.llm.decontaminate import drop_contaminated, find_benchmark_passages
-from webtables.llm.license_scan import NOTICES, license_report
+from webtables.llm.license_scan import NOTICES, K, find_notices, license_report, license_templates
 from webtables.llm.secret_scan import RULES_VERSION, find_secrets, scan_versions
+from webtables.llm.words import ALPHANUMERIC, each_text_ngrams
 
 DOCS = "doc_id long, text string, hits string"
 
@@ -40,6 +42,49 @@ def test_license_phrases_and_notices(spark):
     assert license_report(documents(spark, [])).count() == 0
 
 
+MIT_OPENING = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    "associated documentation files (the Software), to deal in the Software without restriction"
+)
+CREATIVE_COMMONS = "This work is licensed under a Creative Commons {} License"
+FREE_SOFTWARE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {} "
+    "as published by the Free Software Foundation"
+)
+
+
+@pytest.mark.parametrize(
+    ("text", "want"),
+    [
+        (CREATIVE_COMMONS.format("Attribution 4.0 International"), "cc-by"),
+        (CREATIVE_COMMONS.format("Attribution-NonCommercial 4.0 International"), "cc-by-nc"),
+        (CREATIVE_COMMONS.format("Attribution-ShareAlike 4.0 International"), "cc-by-sa"),
+        (CREATIVE_COMMONS.format("Attribution-NoDerivs 3.0 Unported"), "cc-by-nd"),
+        (CREATIVE_COMMONS.format("Attribution-Noncommercial-No Derivative Works 3.0 United States"), "cc-by-nc-nd"),
+        (CREATIVE_COMMONS.format("Attribution-Other 4.0 International"), ""),
+        (FREE_SOFTWARE.format("GNU General Public License"), "gpl"),
+        (FREE_SOFTWARE.format("GNU Affero General Public License"), "agpl"),
+        (FREE_SOFTWARE.format("GNU Lesser General Public License"), "lgpl"),
+        (MIT_OPENING, "mit"),
+        (MIT_OPENING.replace("any person", "any other person").replace("free of charge", "freely"), "mit"),
+        (MIT_OPENING.replace("deal in", "deal with"), "ncsa"),
+    ],
+)
+def test_similar_notices_are_told_apart(text, want):
+    templates = license_templates()
+    ((words, grams),) = each_text_ngrams(pa.array([f"Note: {text}. {text}, and more."]), ALPHANUMERIC, K)
+    size = (len(words) - 3) // 2
+    found = [(s.label, s.first_word, s.last_word) for s in find_notices(words, grams, templates)]
+    assert sorted(found) == ([(want, 1, size), (want, size + 1, 2 * size)] if want else [])
+
+
+def test_whole_notices_get_their_own_label():
+    templates = license_templates()
+    texts = pa.array([text for _, text, _ in NOTICES])
+    found = [find_notices(*hashes, templates) for hashes in each_text_ngrams(texts, ALPHANUMERIC, K)]
+    assert [[(s.label, s.covered) for s in spans] for spans in found] == [[(label, 1.0)] for label, _, _ in NOTICES]
+
+
 # The credentials below are made up for the tests.
 @pytest.mark.parametrize(
     ("text", "want"),

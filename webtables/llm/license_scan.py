@@ -1,26 +1,30 @@
-"""License notices in texts, found by diagonal voting over word trigrams.
+"""License notices in texts, found by diagonal voting over word trigrams and read word by word.
 
-Every trigram of a text is joined to the places of the same trigram in the license
-templates. Trigrams of one copied notice agree on the difference between their
-place in the text and in the template, their diagonal, so each hit votes for one. Words
-that were added or left out shift the diagonal a little; neighbouring diagonals of a
-notice are merged. A span counts if enough of the template is in it and
-it is not much longer than the template. A short phrase must be there word for word.
+Trigrams of one copied notice nearly agree on the difference between their place in the
+text and in the template, their diagonal. Where enough of them do, the words themselves
+are compared: a notice counts if it can be made from the template by few enough
+added, missing or changed words. A license that has a name in its notice must be
+named there word for word. Many notices share most of their words; where found notices
+overlap, only the one that fits best is kept. A short phrase must be there word for word.
 
 Words are ASCII letters and digits and all characters beyond ASCII, with A-Z read as
-a-z. Votes are gathered by the text's digest, so copies of one text are one group, and
-repeated rows change nothing. A null text is empty and has no notices.
+a-z. Each row is read by itself, so repeated rows change nothing. A null text is empty
+and has no notices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtables.llm.inputs import read
+from webtables.llm.license_texts import NOTICES
 from webtables.llm.words import ALPHANUMERIC, each_text, each_text_ngrams
 
 K = 3
@@ -32,91 +36,162 @@ PHRASES = [
     ("cc-by-nc", "cc by nc"),
 ]
 
-#: Opening sentences of common license notices; at most 66 words each.
-NOTICES = [
-    (
-        "mit",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-        "associated documentation files the software to deal in the software without restriction",
-    ),
-    (
-        "apache-2",
-        "licensed under the apache license version 2 0 the license you may not use this file except in "
-        "compliance with the license",
-    ),
-    (
-        "bsd",
-        "redistribution and use in source and binary forms with or without modification are permitted provided "
-        "that the following conditions are met",
-    ),
-    (
-        "gpl",
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-        "general public license as published by the free software foundation",
-    ),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-]
 
+class Span(NamedTuple):
+    label: str
+    first_word: int
+    last_word: int
+    covered: float
 
-def template_places(spark: SparkSession, phrases=PHRASES, notices=NOTICES) -> DataFrame:
-    """One row per trigram of each template: gram, place, template, label, exact, grams."""
-    texts = [*phrases, *notices]
-    grams = [g.view("int64").tolist() for _, g in each_text_ngrams(pa.array([t for _, t in texts]), ALPHANUMERIC, K)]
-    if any(not 1 <= len(g) <= 64 for g in grams):
-        raise ValueError("a template has 3 to 66 words")
-    rows = [
-        (gram, place, i, texts[i][0], i < len(phrases), len(grams[i]))
-        for i in range(len(texts))
-        for place, gram in enumerate(grams[i])
-    ]
-    return spark.createDataFrame(rows, "gram long, place int, template int, label string, exact boolean, grams int")
 
+def _hashes(texts: list[str]) -> list[np.ndarray]:
+    return list(each_text(pa.array(texts, pa.string()), ALPHANUMERIC))
 
-def find_notices(texts: DataFrame, templates: DataFrame, coverage: float = 0.7, shift: int = 3) -> DataFrame:
-    """License spans of every distinct text in `texts` (text_key, text).
 
-    Returns text_key, label, exact, first_word, last_word, covered (share of the template).
-    """
+def _places(words: list[int]) -> dict[int, int]:
+    """For each word a number with a bit for every place it has."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(words):
+        places[word] = places.get(word, 0) | 1 << i
+    return places
 
-    def trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, (_, grams) in zip(batch["text_key"], each_text_ngrams(batch["text"], ALPHANUMERIC, K), strict=True):
-                if len(grams):
-                    lists = pa.ListArray.from_arrays(pa.array([0, len(grams)], pa.int32()), pa.array(grams.view("int64")))
-                    yield pa.RecordBatch.from_arrays([pa.array([key.as_py()], pa.binary()), lists], names=["text_key", "grams"])
-
-    words = texts.mapInArrow(trigrams, "text_key binary, grams array<long>")
-    hits = words.select("text_key", F.posexplode("grams").alias("pos", "gram")).join(F.broadcast(templates), "gram")
-    votes = hits.groupBy("text_key", "template", "label", "exact", "grams", (F.col("pos") - F.col("place")).alias("diagonal")).agg(
-        F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"),
-        F.min("pos").alias("first_word"),
-        (F.max("pos") + K - 1).alias("last_word"),
-    )
-    along = Window.partitionBy("text_key", "template").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > shift)
-    spans = (
-        votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
-        .withColumn("span", F.sum("apart").over(along))
-        .groupBy("text_key", "template", "label", "exact", "grams", "span")
-        .agg(
-            F.bit_count(F.bit_or("places")).alias("found"),
-            F.min("first_word").alias("first_word"),
-            F.max("last_word").alias("last_word"),
-        )
-        .withColumn("covered", F.col("found") / F.col("grams"))
-    )
-    needed = F.when(F.col("exact"), 1.0).otherwise(coverage)
-    length = F.col("last_word") - F.col("first_word") + 1
-    return spans.where((F.col("covered") >= needed) & (length * coverage <= F.col("grams") + K - 1)).select(
-        "text_key", "label", "exact", "first_word", "last_word", "covered"
+
+def _distances(places: dict[int, int], size: int, words: list[int]) -> Iterator[int]:
+    """For each word, the fewest edits that turn some run of words ending there into the template.
+
+    This is the bit-parallel edit distance of Myers, over words instead of characters.
+    """
+    full = (1 << size) - 1
+    more, less, distance = full, 0, size
+    for word in words:
+        same = places.get(word, 0)
+        across = (((same & more) + more) ^ more) | same
+        up, down = less | (full & ~(across | more)), more & across
+        distance += (up >> (size - 1) & 1) - (down >> (size - 1) & 1)
+        up, down, same = up << 1, down << 1, same | less
+        more, less = full & (down | ~(same | up)), full & up & same
+        yield distance
+
+
+def _find_phrase(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """First words of all places where `phrase` is in `words`."""
+    at = np.flatnonzero(words[: max(len(words) - len(phrase) + 1, 0)] == phrase[0])
+    for i in range(1, len(phrase)):
+        at = at[words[at + i] == phrase[i]]
+    return at
+
+
+class Template:
+    """One notice, and the edits it may have."""
+
+    def __init__(self, label: str, text: str, names: list[str], coverage: float):
+        self.label = label
+        self.names = {tuple(name.tolist()) for name in _hashes(names)}
+        self.name_sizes = {len(name) for name in self.names}
+        words = _hashes([text])[0].tolist()
+        self.size = len(words)
+        self.edits = int((1 - coverage) * self.size + 1e-9)
+        #: An edit changes K trigrams at most, so this many are left in any copy that counts.
+        self.votes = max(1, self.size - K + 1 - K * self.edits)
+        self.forward, self.backward = _places(words), _places(words[::-1])
+
+    def regions(self, diagonals: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Parts of the text where enough trigrams vote for nearly the same diagonal."""
+        diagonals = np.sort(diagonals)
+        low, high = diagonals[: len(diagonals) - self.votes + 1], diagonals[self.votes - 1 :]
+        near = high - low <= self.edits
+        start = end = 0
+        for a, b in zip((low[near] - self.edits).tolist(), (high[near] + self.size + self.edits).tolist(), strict=True):
+            if a > end:
+                if end:
+                    yield start, end
+                start = max(a, 0)
+            end = max(b, end)
+        if end:
+            yield start, end
+
+    def find(self, words: np.ndarray, diagonals: np.ndarray) -> Iterator[Span]:
+        """Copies of the notice in `words`, the words of the text."""
+        for start, end in self.regions(diagonals) if len(diagonals) >= self.votes else ():
+            part = words[start:end].tolist()
+            best: tuple[int, int] | None = None
+            for i, distance in enumerate([*_distances(self.forward, self.size, part), self.size]):
+                if distance <= self.edits:
+                    best = min(best or (distance, i), (distance, i))
+                elif best:
+                    yield from self._named(start, part, *best)
+                    best = None
+
+    def _named(self, start: int, part: list[int], distance: int, last: int) -> Iterator[Span]:
+        back = part[max(0, last + 1 - self.size - distance) : last + 1][::-1]
+        length = 1 + next(i for i, d in enumerate(_distances(self.backward, self.size, back)) if d <= distance)
+        span = part[last + 1 - length : last + 1]
+        if not self.names or any(tuple(span[i : i + n]) in self.names for n in self.name_sizes for i in range(length)):
+            yield Span(self.label, start + last + 1 - length, start + last, 1 - distance / self.size)
+
+
+@dataclass
+class Templates:
+    phrases: list[tuple[str, np.ndarray]]
+    notices: list[Template]
+    #: All trigrams of the notices in order, and for each its notice and its place there.
+    grams: np.ndarray
+    owners: np.ndarray
+    places: np.ndarray
+
+
+def license_templates(phrases=PHRASES, notices=NOTICES, coverage: float = 0.7) -> Templates:
+    """Templates of short `phrases` (label, text) and of `notices` (label, text, names).
+
+    The first line of a notice is its opening, which also counts by itself, as texts often
+    quote no more. Licenses with the same opening share it; it gets the first one's label.
+    """
+    texts: dict[str, tuple[str, list[str]]] = {}
+    for label, text, names in notices:
+        texts.setdefault(text.split("\n")[0], (label, names))
+        texts.setdefault(text, (label, names))
+    grams = [g for _, g in each_text_ngrams(pa.array(list(texts)), ALPHANUMERIC, K)]
+    together = np.concatenate([*grams, np.empty(0, np.uint64)])
+    order = np.argsort(together, kind="stable")
+    return Templates(
+        [(label, words) for (label, _), words in zip(phrases, _hashes([t for _, t in phrases]), strict=True)],
+        [Template(label, text, names, coverage) for text, (label, names) in texts.items()],
+        together[order],
+        np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order],
+        np.concatenate([*(np.arange(len(g)) for g in grams), np.empty(0, np.int64)])[order],
     )
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = pa.array([len(words) for words in each_text(batch["text"], ALPHANUMERIC)], pa.int64())
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], sizes], names=["doc_id", "text_key", "n_words"])
+def find_phrases(words: np.ndarray, templates: Templates) -> list[Span]:
+    return [
+        Span(label, first, first + len(phrase) - 1, 1.0)
+        for label, phrase in templates.phrases
+        for first in _find_phrase(words, phrase).tolist()
+    ]
+
+
+def find_notices(words: np.ndarray, grams: np.ndarray, templates: Templates) -> list[Span]:
+    """The best-fitting notices of a text, given the hashes of its words and trigrams; none overlap."""
+    low = np.searchsorted(templates.grams, grams)
+    hits = np.flatnonzero(templates.grams[np.minimum(low, len(templates.grams) - 1)] == grams) if len(templates.grams) else low[:0]
+    if not len(hits):
+        return []
+    low = low[hits]
+    counts = np.searchsorted(templates.grams, grams[hits], "right") - low
+    entries = np.arange(counts.sum()) + np.repeat(low - (np.cumsum(counts) - counts), counts)
+    diagonals, owners = np.repeat(hits, counts) - templates.places[entries], templates.owners[entries]
+    found = []
+    for i in np.unique(owners).tolist():
+        notice = templates.notices[i]
+        for span in notice.find(words, diagonals[owners == i]):
+            found.append((notice.size * (2 * span.covered - 1), span))  # words that agree less words that don't
+    kept: list[Span] = []
+    taken = np.zeros(len(words), bool)
+    for _, span in sorted(found, key=lambda f: -f[0]):
+        if not taken[span.first_word : span.last_word + 1].any():
+            taken[span.first_word : span.last_word + 1] = True
+            kept.append(span)
+    return kept
 
 
 def license_report(docs: DataFrame) -> DataFrame:
@@ -125,21 +200,36 @@ def license_report(docs: DataFrame) -> DataFrame:
     n_base, first_word, last_word and base_labels tell of the phrases in PHRASES;
     labels adds those of longer notices; score is the best coverage, 0 without any.
     """
-    text = F.coalesce("text", F.lit("")).alias("text")
-    docs = docs.select("doc_id", text).withColumn("text_key", F.unhex(F.md5("text")))
-    spans = find_notices(docs.select("text_key", "text"), template_places(docs.sparkSession))
-    base = F.when(F.col("exact"), F.col("first_word"))
-    found = spans.groupBy("text_key").agg(
-        F.count(base).alias("n_base"),
-        F.min(base).cast("long").alias("first_word"),
-        F.max(base).cast("long").alias("last_word"),
-        F.array_join(F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("label")))), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
-        F.max("covered").alias("score"),
-    )
-    sized = docs.mapInArrow(_count_words, docs.select("doc_id", "text_key", F.lit(0).cast("long").alias("n_words")).schema)
-    missing = {"n_base": 0, "base_labels": "", "labels": "", "score": 0.0}
-    return sized.join(found, "text_key", "left").drop("text_key").fillna(missing, list(missing))
+    shared = docs.sparkSession.sparkContext.broadcast(license_templates())
+    new = {
+        "n_words": pa.int64(),
+        "n_base": pa.int64(),
+        "first_word": pa.int64(),
+        "last_word": pa.int64(),
+        "base_labels": pa.string(),
+        "labels": pa.string(),
+        "score": pa.float64(),
+    }
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        templates = shared.value
+        for batch in batches:
+            rows = []
+            for words, grams in each_text_ngrams(batch["text"], ALPHANUMERIC, K):
+                base, notices = find_phrases(words, templates), find_notices(words, grams, templates)
+                starts = [s.first_word for s in base]
+                labels = [",".join(sorted({s.label for s in spans})) for spans in (base, base + notices)]
+                score = max((s.covered for s in base + notices), default=0.0)
+                rows.append((len(words), len(base), min(starts, default=None), max(starts, default=None), *labels, score))
+            columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(new.values())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", *new])
+
+    numbers = {name: F.lit(0).cast("long") for name in ("n_words", "n_base", "first_word", "last_word")}
+    docs = docs.select("doc_id", "text")
+    schema = docs.drop("text").withColumns({**numbers, "base_labels": F.lit(""), "labels": F.lit(""), "score": F.lit(0.0)}).schema
+    for field in schema.fields:
+        field.nullable = True
+    return docs.mapInArrow(scan, schema)
 
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
