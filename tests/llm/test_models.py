@@ -31,6 +31,16 @@ def test_language_of_odd_texts(spark, sample):
     assert got[0].row.score == 0.5
 
 
+def test_a_language_of_few_texts_with_many_copies_is_learned(spark):
+    texts = [("aa", f"kala mota {i} suri") for i in range(5)] + [("bb", f"the wind {i} blows") for i in range(5)]
+    rows = spark.createDataFrame(texts, "lang string, text string")
+    copied = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("lang") == "aa", 4000).otherwise(1))))
+    model = learn_languages(copied, sample=10, k=5)
+    assert model.languages == ["aa"] * 5 + ["bb"] * 5
+    docs = rows.select("text", F.col("lang").alias("want"))
+    assert all(r.lang_pred == r.row.want and not r.rejected for r in identify(docs, model).collect())
+
+
 def test_stage_keeps_documents_of_known_languages(spark, sample):
     docs = read(spark, sample, "documents").where("text RLIKE '[a-z]'")
     assert docs.count() - drop_unknown_languages(docs).count() <= docs.count() // 1000

@@ -2,7 +2,7 @@
 
 A text becomes a vector of hashed three-byte character n-grams, weighted by TF-IDF
 and scaled to length 1. Document frequencies come from all training texts. The
-centroids of a language are clusters of a bounded sample of its texts, so that
+centroids of a language are clusters of a bounded sample of its distinct texts, so that
 short, long and mixed kinds of text each have one close by. A text gets the
 language of the centroid with the highest cosine.
 
@@ -29,6 +29,9 @@ from webtables.llm.words import SLICE_BYTES, text_buffers
 
 #: Length of a vector, a power of two.
 FEATURES = 4096
+#: N-grams that fall into slots by chance have a cosine of about 1 / sqrt(FEATURES) with any centroid;
+#: up to three times that says nothing about the language.
+CHANCE = 3 / FEATURES**0.5
 UNKNOWN = "und"
 
 _BYTE = np.arange(256)
@@ -80,9 +83,10 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray,
 def learn_languages(labelled: DataFrame, sample: int = 1000, k: int = 4, slack: float = 0.25) -> LanguageModel:
     """A model of the languages in `labelled` (text, lang); rows without either are left out.
 
-    Frequencies use every row. About `sample` texts of each language, picked by a
-    hash, are clustered into `k` centroids. A text is rejected below `slack` times the
-    lowest cosine seen in training. No rows give a model that rejects everything.
+    Frequencies use every row. About `sample` distinct texts of each language, picked by a
+    hash, are clustered into `k` centroids; copies of a text count once there. A text is
+    rejected below `slack` times the lowest cosine seen in training, and below CHANCE, however
+    odd the texts in the sample are. No rows give a model that rejects everything.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
 
@@ -90,9 +94,9 @@ def learn_languages(labelled: DataFrame, sample: int = 1000, k: int = 4, slack:
         for counts in ngram_counts(batch["text"]):
             total += (counts > 0).astype(np.uint32)
 
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = labelled.groupBy("lang").agg(F.count("text").alias("rows"), F.countDistinct(F.xxhash64("text")).alias("texts")).collect()
     seen = fold(labelled.select("text"), FEATURES, count)
-    idf = (np.log((1 + sum(sizes.values())) / (1.0 + seen)) + 1).astype(np.float32)
+    idf = (np.log((1 + sum(r["rows"] for r in sizes)) / (1.0 + seen)) + 1).astype(np.float32)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,13 +110,13 @@ def learn_languages(labelled: DataFrame, sample: int = 1000, k: int = 4, slack:
             {
                 "lang": pa.array([table["lang"][0].as_py()] * len(found), pa.string()),
                 "centroid": pa.array([c.astype(np.float32).tobytes() for c in found], pa.binary()),
-                "cut": pa.array(slack * lowest, pa.float64()),
+                "cut": pa.array(np.maximum(slack * lowest, CHANCE), pa.float64()),
             }
         )
 
-    shares = F.create_map(*[F.lit(x) for lang, size in sizes.items() for x in (lang, min(1.0, sample / size))])
+    shares = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, sample / r["texts"]))])
     picked = labelled.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20)) if sizes else labelled
-    learned = picked.mapInArrow(vectors, "lang string, vector binary").groupBy("lang")
+    learned = picked.distinct().mapInArrow(vectors, "lang string, vector binary").groupBy("lang")
     learned = learned.applyInArrow(centroids, "lang string, centroid binary, cut double").collect()
     learned.sort(key=lambda r: (r.lang, r.centroid))
     return LanguageModel(
