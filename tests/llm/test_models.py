@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from webtables.llm.inputs import read
 from webtables.llm.language_id import document_languages, drop_unknown_languages, identify, learn_languages
-from webtables.llm.toxicity import document_toxicity, score_toxicity
+from webtables.llm.toxicity import document_toxicity, learn_lexicon, score_toxicity
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +66,11 @@ def test_toxicity_without_both_classes(spark):
     docs = spark.createDataFrame([(1, "you fool"), (2, None), (None, "")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r.score for r in score_toxicity(docs, labels).collect()] == [0.0, 0.0, 0.0]
+
+
+def test_lexicon_keeps_every_word_that_marks_toxic_texts(spark):
+    # Made-up words stand for a source of long abusive texts.
+    words = [f"slur{i}" for i in range(6000)]
+    texts = [(i, " ".join([f"toxic{i}", *words]), 1.0) for i in range(4)] + [(i, f"plain text {i}", 0.0) for i in range(4, 30)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, toxic double")
+    assert learn_lexicon(rows.select("doc_id", "text"), rows.select("doc_id", "toxic")) >= set(words)

@@ -70,7 +70,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 10_000) -
     """Words that mark toxic texts, from about `per_class` documents of each class in `labels` (doc_id, toxic).
 
     A word has to be in 1 of 200 toxic texts, and in 4 at least. Copies of a text count
-    once. Common insults are left out where they are ordinary words. At most 5,000 words are kept.
+    once. Common insults are left out where they are ordinary words.
     """
     sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, per_class / sizes.get(1.0, 1)).otherwise(per_class / sizes.get(0.0, 1))
@@ -84,7 +84,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 10_000) -
     often = F.col("hits") / ((toxic or 0) + 1) / F.col("elsewhere")
     marks = shares.where((F.col("hits") >= max(4, (toxic or 0) / 200)) & (often >= ODDS))
     ordinary = shares.where(F.col("word").isin(INSULTS) & (often < 2))
-    found = {r["word"] for r in marks.orderBy(often.desc(), "word").limit(5000).collect()}
+    found = {r["word"] for r in marks.select("word").collect()}
     return frozenset(found | set(INSULTS) - {r["word"] for r in ordinary.collect()})
 
 
