@@ -15,6 +15,9 @@ from webtables.llm.inputs import read, stored
 from webtables.llm.language_id import drop_unknown_languages
 from webtables.llm.ngram_jaccard import drop_near_duplicates
 
+#: Shorter benchmark items, such as the answer "yes", are in many documents by chance and drop none.
+LEAST_ITEM_WORDS = 8
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled documents are in."""
@@ -32,8 +35,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark stored in `sf_dir`."""
-    return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
+    """Documents without passages of the benchmark stored in `sf_dir`.
+
+    Only items of at least LEAST_ITEM_WORDS words count.
+    """
+    return drop_contaminated(docs, read(spark, sf_dir, "benchmark"), least=LEAST_ITEM_WORDS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_uncontaminated
 from webtables.llm.decontaminate import drop_contaminated, find_benchmark_passages
 from webtables.llm.license_scan import NOTICES, K, find_notices, license_report, license_templates
 from webtables.llm.secret_scan import RULES_VERSION, find_secrets, scan_versions
@@ -149,3 +150,11 @@ def test_benchmark_passages_in_blocks_and_in_one_piece(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5]
     assert drop_contaminated(docs, benchmark.where(F.lit(False))).count() == 6
     assert drop_contaminated(docs.where(F.lit(False)), benchmark).count() == 0
+
+
+def test_short_benchmark_answers_drop_no_documents(spark, tmp_path):
+    question = "which of these eight rivers is the longest"
+    items = [("a", "Yes"), ("b", question), ("c", "the longest river of them all is")]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = documents(spark, ["yes, it is", f"Asked {question}?", "the longest river of them all is here", None])
+    assert sorted(r.doc_id for r in keep_uncontaminated(spark, docs, str(tmp_path)).collect()) == [0, 2, 3]

@@ -40,12 +40,17 @@ def normal_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_NORMAL).split()
 
 
-def item_windows(items: list[tuple[str | None, str | None]], n: int) -> dict[str, tuple[int, list[str | None]]]:
-    """Each window as the automaton reads it, with its number of words and the items that have it."""
+def item_windows(
+    items: list[tuple[str | None, str | None]], n: int, least: int = 1
+) -> dict[str, tuple[int, list[str | None]]]:
+    """Each window as the automaton reads it, with its number of words and the items that have it.
+
+    Items of fewer than `least` words have none.
+    """
     windows: dict[str, tuple[int, list[str | None]]] = {}
     for item, text in items:
         words = normal_words(text)
-        for i in range(max(1, len(words) - n + 1) if words else 0):
+        for i in range(max(1, len(words) - n + 1) if len(words) >= max(least, 1) else 0):
             part = words[i : i + n]
             owners = windows.setdefault(f" {b' '.join(part).decode('latin-1')} ", (len(part), []))[1]
             if item not in owners:
@@ -79,12 +84,13 @@ def _find(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, list
 
 
 def find_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, n: int = 10, block_chars: int = BLOCK_CHARS
+    docs: DataFrame, benchmark: DataFrame, n: int = 10, block_chars: int = BLOCK_CHARS, least: int = 1
 ) -> DataFrame:
     """Each row of `docs` as the struct `row`, with its number of words and its hits.
 
-    `benchmark` has item_id and text. `hits` lists every occurrence of a window:
-    item, first and last word (from 0), start and end in characters (end exclusive).
+    `benchmark` has item_id and text; items of fewer than `least` words are not searched for.
+    `hits` lists every occurrence of a window: item, first and last word (from 0), start and end
+    in characters (end exclusive).
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -96,7 +102,7 @@ def find_benchmark_passages(
     schema = found.schema
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        windows = docs.sparkSession.sparkContext.broadcast(item_windows([tuple(r) for r in part.collect()], n))
+        windows = docs.sparkSession.sparkContext.broadcast(item_windows([tuple(r) for r in part.collect()], n, least))
 
         def scan(batches: Iterator[pa.RecordBatch], windows=windows) -> Iterator[pa.RecordBatch]:
             automaton = ahocorasick.Automaton()
@@ -116,9 +122,9 @@ def find_benchmark_passages(
     return found.drop("text")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
-    """`docs` without the documents that contain a window of a test item."""
-    return find_benchmark_passages(docs, benchmark, n).where(F.size("hits") == 0).select("row.*")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 10, least: int = 1) -> DataFrame:
+    """`docs` without the documents that contain a window of a test item of at least `least` words."""
+    return find_benchmark_passages(docs, benchmark, n, least=least).where(F.size("hits") == 0).select("row.*")
 
 
 def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
