@@ -1,6 +1,6 @@
 import datetime as dt
 
-from tests.conftest import pairs_df
+from tests.conftest import pairs_df, split_plans
 from webtables.operators import lookup
 
 REPLY = "request_id bigint, url string, requested_at timestamp, status int, body string, error string"
@@ -85,3 +85,34 @@ def test_long_replies_and_repeated_keys_give_their_thumbnail(spark):
     df = spark.createDataFrame([(i, "u", 200, b) for i, b in enumerate(bodies)], "request_id long, url string, status int, body string")
     got = {r.request_id: r.image_url for r in lookup.extract_thumbnails(df).collect()}
     assert got == {0: "https://img.test/a.png", 1: "https://img.test/a.png", 2: None, 3: None}
+
+
+def test_only_strict_objects_give_a_thumbnail(spark):
+    found = '"source": "https://img.test/a.png"'
+    bodies = {
+        '{"thumbnail": {%s}, "coordinates": NaN}' % found: None,
+        '{"thumbnail": {%s, "width": +INF}}' % found: None,
+        '{"thumbnail": {%s, "width": 01}}' % found: None,
+        '{"thumbnail": "{\\"source\\": \\"https://img.test/a.png\\"}"}': None,
+        '{"thumbnail": [{%s}]}' % found: None,
+        '{"thumbnail": {"source": {"source": "x", "source": "y"}}}': None,
+        '{"thumbnail": {%s, "width": 1, "width": 2}}' % found: "https://img.test/a.png",
+        '{"thumbnail": {"source": "x", %s}}' % found: "https://img.test/a.png",
+        '{"thumbnail": {"source": "NaN"}}': "NaN",
+        '{"thumbnail": {"source": "12"}}': "12",
+    }
+    got = lookup.extract_thumbnails(replies(spark, [(b, 0, 200, b, None) for b in bodies])).collect()
+    assert {r.url: r.image_url for r in got} == bodies
+
+
+def test_a_hot_link_is_split_over_tasks(spark):
+    base = "https://api.atlas.wiki.test/rest/page/summary/"
+    answers = spark.range(300).selectExpr(
+        "id AS request_id", f"concat('{base}', id) AS url", "current_timestamp() AS requested_at", "200 AS status",
+        """concat('{"thumbnail": {"source": "i', id, '"}}') AS body""",
+    )
+    pairs = spark.range(40_000).selectExpr(
+        "id AS ord", "'e' AS entity", "'v' AS value", "IF(id % 4 > 0, '7', string(id % 300)) AS link", "'' AS image_url"
+    ).repartition(16)
+    for plan in split_plans(spark, [lambda: lookup.lookup_image_urls(pairs, answers), lambda: lookup.attach_thumbnails(pairs, answers)]):
+        assert plan.count() == 40_000 and plan.where("image_url = 'i7'").count() == 30_000

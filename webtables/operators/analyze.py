@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from webtables.config import DEFAULT, Params
 from webtables.functions import text as tx
 from webtables.operators import clean
-from webtables.operators.ordering import top_k, with_positions
+from webtables.operators.ordering import split_key, top_k, with_positions
 
 
 def _zero(c: Column) -> Column:
@@ -128,8 +128,10 @@ def graph_degrees(links: DataFrame) -> DataFrame:
 
     def side(name: str, other: str) -> DataFrame:
         own, far = ends[name], ends[other]
-        shared = links.groupBy(far).agg((F.count(F.lit(1)) >= 2).cast("bigint").alias("shared"))
-        return links.join(shared, far).groupBy(F.col(own).alias("term")).agg(
+        counted = links.groupBy(far).agg((F.count(F.lit(1)) >= 2).cast("bigint").alias("shared"))
+        shared = counted.select(split_key(F.col(far)).alias("far"), "shared")
+        ending = links.select(F.col(own).alias("term"), split_key(F.col(far)).alias("far"))
+        return ending.join(shared, "far").groupBy("term").agg(
             F.count(F.lit(1)).alias("degree"), F.sum("shared").alias("n_shared")
         ).select(F.lit(name).alias("side"), "term", "degree", "n_shared")
 

@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 
 from webtables.config import DEFAULT, Params
 from webtables.functions import text as tx
-
-#: Strict quotes, and texts of any length.
-_JSON = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1), "mode": "PERMISSIVE"}
+from webtables.operators.ordering import split_key
+
+#: Strict quotes and numbers, and texts of any length.
+_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "mode": "PERMISSIVE",
+}
 _SENTINEL = "end-of-reply-5f0c9a2e71d4"
 
 
@@ -35,13 +41,14 @@ def thumbnail_source(status: Column, body: Column) -> Column:
     """`thumbnail.source` of a reply, or null.
 
     Null unless the status is 200-399 and the body is exactly one strict JSON
-    object whose `thumbnail` is an object with a non-empty string `source`.
+    object whose `thumbnail` is an object with a non-empty string `source`. Of a
+    repeated key the last one counts.
     """
     wrapped = F.concat(F.lit("["), body, F.lit(',"' + _SENTINEL + '"]'))
     parts = F.from_json(wrapped, "array<string>", _JSON)
     reply = F.get(parts, F.lit(0))
-    thumbnail = F.from_json(reply, "thumbnail string", _JSON)["thumbnail"]
-    source = F.try_variant_get(F.try_parse_json(thumbnail), "$.source", "variant")
+    # A variant keeps the type, which tells the text "12" from the number 12.
+    source = F.from_json(reply, "thumbnail struct<source: variant>", _JSON)["thumbnail"]["source"]
     well_formed = (
         (F.size(parts) == 2)
         & (F.get(parts, F.lit(1)) == F.lit(_SENTINEL))
@@ -115,7 +122,7 @@ def build_lookup_requests(pairs: DataFrame, params: Params = DEFAULT) -> DataFra
 
 def _join_key(url: Column, order_col: str) -> Column:
     """The URL to join on. Rows without one get a key each that no URL equals, so they spread."""
-    return F.coalesce(url, F.concat(F.lit("no link "), F.xxhash64(order_col).cast("string")))
+    return split_key(F.coalesce(url, F.concat(F.lit("no link "), F.xxhash64(order_col).cast("string"))))
 
 
 def lookup_image_urls(pairs: DataFrame, replies: DataFrame, params: Params = DEFAULT, order_col: str = "ord") -> DataFrame:
@@ -125,7 +132,7 @@ def lookup_image_urls(pairs: DataFrame, replies: DataFrame, params: Params = DEF
     lookup side has one row per URL; AQE broadcasts it when it is small at run
     time and splits the partition of a hot link when it is not.
     """
-    table = lookup_table(replies).select(F.col("url").alias("_key"), "image_url")
+    table = lookup_table(replies).select(split_key(F.col("url")).alias("_key"), "image_url")
     keyed = pairs.select(order_col, "link", lookup_url(F.col("link"), params).alias("lookup_url"))
     keyed = keyed.withColumn("_key", _join_key(F.col("lookup_url"), order_col))
     return keyed.join(table, "_key", "left").select(order_col, "link", "lookup_url", "image_url")
@@ -138,7 +145,9 @@ def attach_thumbnails(
 
     With `keep_own`, only pairs without an image URL are looked up.
     """
-    table = lookup_table(replies).select(F.col("url").alias("_lookup_url"), F.col("image_url").alias("_found"))
+    table = lookup_table(replies).select(
+        split_key(F.col("url")).alias("_lookup_url"), F.col("image_url").alias("_found")
+    )
     url, image = lookup_url(F.col("link"), params), F.col("_found")
     if keep_own:
         own = tx.non_empty("image_url")

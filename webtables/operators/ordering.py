@@ -1,4 +1,6 @@
-"""Stable global ordering with 1-based positions, without a single-partition window.
+"""Global positions and join keys that keep rows spread over all tasks.
+
+Stable global ordering gives 1-based positions without a single-partition window.
 
 `row_number()` over an unpartitioned window pulls every row into one task.
 Instead the rows are range-partitioned and sorted by Spark, each row gets its
@@ -47,3 +49,14 @@ def top_k(df: DataFrame, order: list[Column], k: int, pos_col: str = "pos") -> D
     head = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return head.withColumn(pos_col, F.row_number().over(w).cast("bigint"))
+
+
+def split_key(key: Column) -> Column:
+    """A key for joining rows to an aggregate of that same text key, on both sides of the join.
+
+    Spark would reuse the partitions of the aggregation and could then not split a
+    key that holds many of the rows. A key that is new to both sides is shuffled
+    for the join alone, so AQE splits it. The aggregate has one row per key, so
+    its extra shuffle is small.
+    """
+    return F.concat(key, F.lit("|"))
