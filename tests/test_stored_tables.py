@@ -8,7 +8,7 @@ from tests.compare import diff, duck_connection, duck_rows, spark_rows
 from webtables.operators import clean
 from webtables.plans import jobs, pipelines
 from webtables.sources import tables
-from webtables.plans.oracle_sql import ORACLE_SQL
+from webtables.plans.oracle_sql import ORACLE_SQL, PAGE_PAIR_SQL
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -26,6 +26,21 @@ def test_job_matches_statement(spark, base_dir, name):
     assert got == want, diff(got, want)
 
 
+@pytest.fixture(scope="module")
+def page_pairs(spark, base_dir):
+    """The extracted pairs, whose rules `test_extract` and `test_extract_model` test."""
+    return jobs.extract_pairs(spark, base_dir).toArrow()
+
+
+@pytest.mark.parametrize("name", sorted(PAGE_PAIR_SQL))
+def test_page_job_matches_statement(spark, base_dir, page_pairs, name):
+    got = spark_rows(getattr(jobs, name)(spark, base_dir))
+    con = duck_connection(base_dir)
+    con.register("raw_pairs", page_pairs)
+    want = duck_rows(con, PAGE_PAIR_SQL[name])
+    assert got == want, diff(got, want)
+
+
 def test_funnel_is_consistent(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     f = jobs.pages_funnel_stats(spark, base).first()

@@ -304,3 +304,30 @@ def find_empty_assets(stored: DataFrame) -> DataFrame:
     """
     name = F.regexp_extract(F.col("path"), r"[^/]*\z", 0)
     return stored.filter((F.col("n_bytes") == 0) & name.contains("_image.")).select("path", "n_bytes")
+
+
+def orphaned_assets(stored: DataFrame, asset_paths: DataFrame) -> DataFrame:
+    """Stored objects at paths that no pair needs any more. Reports only; nothing is deleted.
+
+    A needed path is never listed, even with an empty object.
+    """
+    needed = asset_paths.select("path").where("path IS NOT NULL").distinct()
+    return stored.select("path", "n_bytes", "modified_at").join(needed, "path", "left_anti")
+
+
+def image_gaps(processed: DataFrame, manifest: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Entities none of whose pairs has a stored picture, and why.
+
+    `n_untried` counts paths without any response; `reasons` are the outcomes of the others.
+    Pairs are reduced to one row per entity and path before anything is joined.
+    """
+    url = asset_url(F.col("image_url"), F.col("entity"), params)
+    path = storage_path(F.col("_url"), file_name(F.col("entity"), F.col("_url"), params), params)
+    paths = processed.withColumn("_url", url).select(tx.strip_ws("entity").alias("entity"), path.alias("path")).distinct()
+    grouped = attach_download_results(paths, manifest, "entity").groupBy("entity").agg(
+        F.max("has_image").alias("_has_image"),
+        F.count("path").alias("n_paths"),
+        F.count_if(F.col("path").isNotNull() & F.col("download_status").isNull()).alias("n_untried"),
+        F.sort_array(F.collect_set("download_status")).alias("reasons"),
+    )
+    return grouped.where("NOT _has_image").drop("_has_image")

@@ -52,3 +52,21 @@ def plan_page_fetches(targets: DataFrame) -> DataFrame:
 def host_fetch_plan(fetches: DataFrame) -> DataFrame:
     """Distinct URLs per host, so each host can be throttled on its own."""
     return fetches.groupBy("host").agg(F.countDistinct("url").cast("bigint").alias("n_urls"))
+
+
+def pending_page_fetches(targets: DataFrame, pages: DataFrame) -> DataFrame:
+    """The target URLs without a usable stored page: never tried, or only failed.
+
+    URLs are compared without white space around them. Carries all page ids that
+    ask for the URL, the number of attempts and the status of the latest one.
+    Fetching these and storing the answers leaves fewer; in the end none.
+    """
+    url = tx.strip_ws("url").alias("url")
+    wanted = targets.groupBy(url).agg(F.sort_array(F.collect_list("page_id")).alias("page_ids"))
+    tried = pages.groupBy(url).agg(
+        F.max(usable(F.col("status"), F.col("html"))).alias("done"),
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.max_by("status", F.struct("fetched_at", "page_id")).alias("last_status"),
+    )
+    pending = wanted.join(tried, "url", "left").where(~F.coalesce("done", F.lit(False)))
+    return pending.select("url", "page_ids", F.coalesce("n_attempts", F.lit(0)).cast("bigint").alias("n_attempts"), "last_status")

@@ -72,37 +72,40 @@ def extract_entity_links(rows: DataFrame, params: Params = DEFAULT) -> DataFrame
     )
 
 
-def filter_table_rows(rows: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Data rows that can give pairs, with entity, link and the normalized value text.
+def row_texts(rows: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Data rows of kept tables with entity, link and the normalized texts of the value cell.
 
-    A row needs a cell at the value index, an entity of `min_length` code
-    points, and a value cell that is neither empty nor a placeholder.
-    `value_text` is the normalized line-break text that `split_values` splits.
+    `value_text` is the line-break text that `split_values` splits, `value_plain` the text without breaks.
     """
-    kept = data_rows(rows, params)
-    with_cells = kept.select(
+    value_cell = F.get(F.col("cells"), F.col("v"))
+    return data_rows(rows, params).select(
         *KEYS,
         "v",
         "cells",
         tx.normalize(_cell(params.entity_index, "text")).alias("entity"),
         entity_link(_cell(params.entity_index, "href"), params).alias("link"),
-    )
-    value_cell = F.get(F.col("cells"), F.col("v"))
-    usable = with_cells.select(
-        *KEYS,
-        "entity",
-        "link",
-        "v",
-        F.size("cells").alias("_n"),
-        tx.normalize(value_cell["text"]).alias("_value_plain"),
+        tx.normalize(value_cell["text"]).alias("value_plain"),
         tx.normalize(value_cell["text_br"]).alias("value_text"),
     )
-    return usable.filter(
-        (F.col("_n") > F.greatest(F.col("v"), F.lit(0)))
+
+
+def has_value(params: Params = DEFAULT) -> Column:
+    """A row of `row_texts` can give pairs.
+
+    It needs a cell at the value index, an entity of `min_length` code points,
+    and a value cell that is neither empty nor a placeholder.
+    """
+    return (
+        (F.size("cells") > F.greatest(F.col("v"), F.lit(0)))
         & (F.length("entity") >= params.min_length)
-        & (F.col("_value_plain") != "")
-        & ~tx.is_placeholder(F.col("_value_plain"), params.placeholders)
-    ).drop("_n", "_value_plain", "v")
+        & (F.col("value_plain") != "")
+        & ~tx.is_placeholder(F.col("value_plain"), params.placeholders)
+    )
+
+
+def filter_table_rows(rows: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Data rows that can give pairs, with entity, link and `value_text`."""
+    return row_texts(rows, params).filter(has_value(params)).select(*KEYS, "entity", "link", "value_text")
 
 
 def split_value_text(value_text: Column, params: Params = DEFAULT) -> Column:

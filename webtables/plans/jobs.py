@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtables.config import DEFAULT
-from webtables.operators import analyze, assets, clean, crawl, extract, lookup, profiles
+from webtables.operators import analyze, assets, catalog, clean, crawl, extract, lookup, profiles
 from webtables.plans import pipelines, reports
 from webtables.session import checkpoint_dir, latest_run, owned_path, stream_checkpoint, table_path, write_table
 from webtables.sources import html_tables, tables
@@ -326,6 +326,17 @@ def find_empty_assets(spark: SparkSession, base_dir: str) -> DataFrame:
     return assets.find_empty_assets(tables.stored_objects(spark, base_dir))
 
 
+def orphaned_assets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored objects that no processed pair needs any more, to see what storage can be reclaimed."""
+    paths = assets.plan_asset_paths(_processed(spark, base_dir))
+    return assets.orphaned_assets(tables.stored_objects(spark, base_dir), paths)
+
+
+def image_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entities that still have no stored picture and why, to decide what to download again."""
+    return assets.image_gaps(_processed(spark, base_dir), _manifest(spark, base_dir))
+
+
 def catalog_with_images(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profiles after thumbnail lookups and downloads, with the first local image and remote URL."""
     return pipelines.catalog_with_images(
@@ -351,6 +362,11 @@ def plan_page_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
     return crawl.plan_page_fetches(tables.crawl_targets(spark, base_dir))
 
 
+def pending_page_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Target URLs without a usable stored page yet: what a crawl has left to fetch."""
+    return crawl.pending_page_fetches(tables.crawl_targets(spark, base_dir), tables.crawl_pages(spark, base_dir))
+
+
 def host_fetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct target URLs per host, so each host can be throttled on its own."""
     return crawl.host_fetch_plan(crawl.plan_page_fetches(tables.crawl_targets(spark, base_dir)))
@@ -418,6 +434,35 @@ def catalog_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(prof, table_path(spark, "catalog_from_pages"))
 
 
+def merged_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog of the stored pages in which names that carry the same wiki link are one entity."""
+    merged = catalog.merged_catalog(extract_pairs(spark, base_dir))
+    return write_table(merged, table_path(spark, "merged_catalog"))
+
+
+def pair_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many pages and sites state each catalog pair, and when it was first and last seen."""
+    return catalog.pair_evidence(extract_pairs(spark, base_dir), tables.crawl_pages(spark, base_dir))
+
+
+def recrawl_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pairs that each new fetch of a page added or removed. Only pages fetched more than once are parsed."""
+    pages = crawl.parseable_pages(tables.crawl_pages(spark, base_dir))
+    steps = write_table(catalog.following_fetches(pages), table_path(spark, "following_fetches"))
+    again = steps.select("page_id").union(steps.select("previous_page_id")).distinct()
+    return catalog.recrawl_changes(pipelines.extract_pairs(pages.join(again, "page_id", "left_semi")), steps)
+
+
+def compare_pairs_with_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pairs the caller and the crawled pages both have, and which only one of them has."""
+    return catalog.compare_pairs(tables.term_pairs(spark, base_dir), extract_pairs(spark, base_dir))
+
+
+def value_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entities that crawled tables list without a usable value, with the values the caller's pairs know."""
+    return catalog.value_gaps(_rows(spark, base_dir), tables.crawl_pages(spark, base_dir), _processed(spark, base_dir))
+
+
 def text_report_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the plain-text report of the pairs extracted from stored pages."""
     pairs = pipelines.extract_pairs(tables.crawl_pages(spark, base_dir))

@@ -354,6 +354,72 @@ FROM ({PROFILES})"""
 MERGE_ASSET_MANIFEST_SQL = f"SELECT * FROM ({MANIFEST})"
 
 
+PENDING_PAGE_FETCHES_SQL = f"""WITH wanted AS (
+  SELECT {STRIP('url')} AS url, list_sort(list(page_id)) AS page_ids FROM crawl_targets GROUP BY 1),
+tried AS (SELECT {STRIP('url')} AS url, * EXCLUDE (url) FROM crawl_pages)
+SELECT w.url, w.page_ids, CAST(count(t.page_id) AS BIGINT) AS n_attempts,
+  (SELECT status FROM tried l WHERE l.url = w.url ORDER BY fetched_at DESC, page_id DESC LIMIT 1) AS last_status
+FROM wanted w LEFT JOIN tried t ON t.url = w.url GROUP BY w.url, w.page_ids
+HAVING count(*) FILTER (WHERE t.status BETWEEN 200 AND 399 AND t.html IS NOT NULL) = 0"""
+
+ORPHANED_ASSETS_SQL = f"""SELECT path, n_bytes, modified_at FROM stored_objects
+WHERE path NOT IN (SELECT path FROM ({ASSET_PATHS}) WHERE path IS NOT NULL)"""
+
+IMAGE_GAPS_SQL = f"""SELECT {STRIP('p.entity')} AS entity, CAST(count(DISTINCT r.path) AS BIGINT) AS n_paths,
+  CAST(count(DISTINCT r.path) FILTER (WHERE r.download_status IS NULL) AS BIGINT) AS n_untried,
+  coalesce(list_sort(list(DISTINCT r.download_status) FILTER (WHERE r.download_status IS NOT NULL)), []) AS reasons
+FROM ({ATTACH_DOWNLOAD_RESULTS_SQL}) r JOIN term_pairs p USING (ord) GROUP BY 1 HAVING NOT bool_or(r.has_image)"""
+
+
+# What pages say: these also read the view `raw_pairs`, the extracted pairs of the stored pages.
+
+PAGE_PAIRS = f"""SELECT page_id, link, {PY_LOWER(N('entity'))} AS entity, {PY_LOWER(N('value'))} AS value
+  FROM raw_pairs WHERE ({REASON}) IS NULL"""
+
+MERGED_CATALOG_SQL = f"""WITH RECURSIVE facts AS (
+  SELECT DISTINCT entity AS name, nullif(link, '') AS link, value FROM ({PAGE_PAIRS}) WHERE entity <> ''),
+linked AS (SELECT DISTINCT name, link FROM facts WHERE link IS NOT NULL),
+reached AS (
+  SELECT DISTINCT name, name AS other FROM facts
+  UNION
+  SELECT r.name, b.name FROM reached r JOIN linked a ON a.name = r.other JOIN linked b ON b.link = a.link),
+groups AS (SELECT name, min(other) AS entity FROM reached GROUP BY name)
+SELECT entity, list_sort(list(DISTINCT name)) AS names,
+  coalesce(list_sort(list(DISTINCT link) FILTER (WHERE link IS NOT NULL)), []) AS links,
+  coalesce(list_sort(list(DISTINCT value) FILTER (WHERE value <> '')), []) AS value_list
+FROM facts JOIN groups USING (name) GROUP BY entity"""
+
+PAIR_EVIDENCE_SQL = f"""SELECT entity, value, CAST(count(DISTINCT url) AS BIGINT) AS n_urls,
+  CAST(count(DISTINCT {HOST}) FILTER (WHERE contains(url, '://')) AS BIGINT) AS n_hosts,
+  min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM ({PAGE_PAIRS}) JOIN crawl_pages USING (page_id) GROUP BY entity, value"""
+
+RECRAWL_CHANGES_SQL = f"""WITH steps AS (
+  SELECT url, page_id, lag(page_id) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS previous_page_id
+  FROM crawl_pages WHERE status BETWEEN 200 AND 399 AND html IS NOT NULL),
+stated AS (SELECT DISTINCT page_id, entity, value FROM ({PAGE_PAIRS})),
+later AS (SELECT s.*, entity, value FROM steps s JOIN stated p ON p.page_id = s.page_id WHERE previous_page_id IS NOT NULL),
+earlier AS (SELECT s.*, entity, value FROM steps s JOIN stated p ON p.page_id = s.previous_page_id)
+SELECT url, previous_page_id, page_id, entity, value, 'added' AS change FROM (FROM later EXCEPT FROM earlier)
+UNION ALL
+SELECT url, previous_page_id, page_id, entity, value, 'removed' FROM (FROM earlier EXCEPT FROM later)"""
+
+COMPARE_PAIRS_WITH_PAGES_SQL = f"""WITH a AS (
+  SELECT DISTINCT {PY_LOWER(N('entity'))} AS entity, {PY_LOWER(N('value'))} AS value FROM ({DEDUPED_PAIRS})),
+b AS (SELECT DISTINCT entity, value FROM ({PAGE_PAIRS}))
+SELECT entity, value, (entity, value) IN (FROM a) AS in_pairs, (entity, value) IN (FROM b) AS in_pages,
+  entity IN (SELECT entity FROM a) AND entity IN (SELECT entity FROM b) AS entity_in_both
+FROM (FROM a UNION FROM b)"""
+
+# Job name -> the statement stating its result, given the view `raw_pairs`.
+PAGE_PAIR_SQL: dict[str, str] = {
+    "merged_catalog": MERGED_CATALOG_SQL,
+    "pair_evidence": PAIR_EVIDENCE_SQL,
+    "recrawl_changes": RECRAWL_CHANGES_SQL,
+    "compare_pairs_with_pages": COMPARE_PAIRS_WITH_PAGES_SQL,
+}
+
+
 # Job name -> the statement stating its result.
 ORACLE_SQL: dict[str, str] = {
     "normalize_columns": NORMALIZE_COLUMNS_SQL,
@@ -405,4 +471,7 @@ ORACLE_SQL: dict[str, str] = {
     "attach_download_results": ATTACH_DOWNLOAD_RESULTS_SQL,
     "profile_cards": PROFILE_CARDS_SQL,
     "merge_asset_manifest": MERGE_ASSET_MANIFEST_SQL,
+    "pending_page_fetches": PENDING_PAGE_FETCHES_SQL,
+    "orphaned_assets": ORPHANED_ASSETS_SQL,
+    "image_gaps": IMAGE_GAPS_SQL,
 }
