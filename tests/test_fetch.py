@@ -153,3 +153,94 @@ def test_error_bodies_are_cut_and_pages_use_their_charset(monkeypatch):
     body = "Grévy"
     assert fetch.decode_page(body.encode("latin-1"), "text/html; charset=ISO-8859-1") == body
     assert fetch.decode_page(body.encode(), "text/html") == fetch.decode_page(body.encode(), "text/html; charset=nope") == body
+
+
+class _Stopped(BaseException):
+    """Ends a task at once, as a lost executor would."""
+
+
+def _logging_transport(folder, stop_at=None):
+    """Answers every made-up URL, notes each request as a file, and stops the run at one URL."""
+
+    def get(url, max_bytes):
+        if url == stop_at:
+            raise _Stopped()
+        with open(os.path.join(folder, "asked"), "a") as f:
+            f.write(url + "\n")
+        if url.endswith("7"):
+            raise TransportError("timeout", "timed out")
+        return Reply(status=200, headers={"content-type": "image/png"}, body=url.encode())
+
+    return get
+
+
+def test_a_stopped_fetch_asks_only_for_urls_without_an_answer(spark, tmp_path):
+    urls = [f"https://{'big' if i % 4 else i}.test/{i}" for i in range(120)]
+    plan = spark.createDataFrame([(u, [i]) for i, u in enumerate(urls)], "url string, page_ids array<bigint>")
+    options = {"retries": 0, "initial_delay": 0.0, "request_delay": 0.0, "per_host_round": 20}
+    out, asked = str(tmp_path / "answers"), tmp_path / "asked"
+    with pytest.raises(Exception):
+        fetch.fetch_pages(plan, out, _logging_transport(tmp_path, stop_at=urls[50]), **options)
+    answered = {r.url for r in spark.read.parquet(out).collect()}
+    assert 0 < len(answered) < len(urls)
+    asked.write_text("")
+    pages = fetch.fetch_pages(plan, out, _logging_transport(tmp_path), **options)
+    assert sorted(asked.read_text().split()) == sorted(set(urls) - answered)
+    assert {(r.page_id, r.html, r.error_kind) for r in pages.collect()} == {
+        (i, None, "timeout") if u.endswith("7") else (i, u, None) for i, u in enumerate(urls)
+    }
+    asked.write_text("")
+    fetch.fetch_pages(plan, out, _logging_transport(tmp_path), **options)
+    assert asked.read_text() == "" and spark.read.parquet(out).count() == len(urls)
+
+
+def test_stopped_downloads_go_on_where_they_stopped(spark, tmp_path):
+    urls = [f"https://img.test/{i}" for i in range(60)]
+    plan = spark.createDataFrame(
+        [(f"assets/{i}.png", u, "pending", None) for i, u in enumerate(urls)],
+        "path string, asset_url string, status string, stored_bytes bigint",
+    )
+    places = str(tmp_path / "store"), str(tmp_path / "log")
+    options = {"retries": 0, "initial_delay": 0.0, "per_host_round": 10}
+    with pytest.raises(Exception):
+        fetch.fetch_and_label_assets(plan, *places, _logging_transport(tmp_path, stop_at=urls[30]), **options)
+    answered = {r.asset_url for r in spark.read.parquet(places[1]).collect()}
+    (tmp_path / "asked").write_text("")
+    manifest = fetch.fetch_and_label_assets(plan, *places, _logging_transport(tmp_path), **options)
+    assert set((tmp_path / "asked").read_text().split()) == set(urls) - answered != set(urls)
+    assert sorted(r.asset_url for r in manifest.collect()) == sorted(urls)
+
+
+def test_fetching_nothing_gives_an_empty_table(spark, tmp_path):
+    plan = spark.createDataFrame([], "url string, page_ids array<bigint>")
+    assert fetch.fetch_pages(plan, str(tmp_path / "answers"), _logging_transport(tmp_path)).count() == 0
+
+
+def test_a_stopped_catalog_run_goes_on_from_its_last_stage(spark, tmp_path):
+    from webtables.plans import pipelines
+
+    # Made-up site: one page, one lookup reply, one picture.
+    html = '<table class="wikitable"><tr><th>a</th><th>adjective</th></tr><tr><td><a href="/wiki/Ox">Ox</a></td><td>bovine</td></tr></table>'
+    reply = '{"thumbnail": {"source": "https://img.test/ox.png"}}'
+
+    def site(stop_at):
+        def get(url, max_bytes):
+            if stop_at in url:
+                raise _Stopped()
+            with open(tmp_path / "asked", "a") as f:
+                f.write(url + "\n")
+            if "img" in url:
+                return Reply(status=200, headers={"content-type": "image/png"}, body=b"123")
+            return Reply(status=200, body=(reply if "summary" in url else html).encode())
+
+        return get
+
+    targets = spark.createDataFrame([(1, "https://wiki.test/list"), (2, "https://wiki.test/list")], "page_id bigint, url string")
+    options = {"retries": 0, "initial_delay": 0.0, "request_delay": 0.0}
+    for stop_at in ("summary", "img"):
+        with pytest.raises(Exception):
+            pipelines.build_catalog(targets, str(tmp_path), site(stop_at), fetch_options=options, run_id="one")
+    for _ in range(2):
+        catalog = pipelines.build_catalog(targets, str(tmp_path), site("nothing"), fetch_options=options, run_id="one")
+        assert [(r.entity, r.value_list, r.has_image) for r in catalog.collect()] == [("Ox", ["bovine"], True)]
+    assert len((tmp_path / "asked").read_text().split()) == 3

@@ -85,58 +85,63 @@ def build_catalog(
     download images, and write profiles and the HTML report.
 
     Images go to the store `<out_dir>/asset_store`, which runs only add to;
-    everything else goes to the new folder `<out_dir>/runs/<run_id>` (a fresh
-    stamp by default). Every fetch stage writes its responses before the next
-    stage reads them, so retried tasks and later actions never fetch again.
+    everything else goes to the folder `<out_dir>/runs/<run_id>` (a fresh
+    stamp by default). Every stage is stored before the next one reads it. A run
+    that was stopped and is started again with its `run_id` goes on from
+    its last finished stage, and asks only for URLs that have no stored answer.
     `stored` is the listing of the asset store (path, n_bytes); by default the
     store is listed, so a second run skips every non-empty object the first
     one stored. Returns the written profiles.
     """
     from webtables.plans import reports
-    from webtables.session import run_stamp, write_table
+    from webtables.session import run_stamp, stage_table, unfinished
     from webtables.sources import fetch, store
 
     spark = targets.sparkSession
     opts = dict(fetch_options or {})
     store_root = f"{out_dir}/asset_store"
     out_dir = f"{out_dir}/runs/{run_id or run_stamp()}"
+
+    def stage(name: str, make) -> DataFrame:
+        return stage_table(spark, f"{out_dir}/{name}", make)
+
     plan = crawl.plan_page_fetches(targets)
     fetch.fetch_pages(plan, f"{out_dir}/page_responses", transport, **opts)
     # Every response is parsed once; its pairs then go to all pages that ask for its URL.
     answers = spark.read.parquet(f"{out_dir}/page_responses").select(
         F.xxhash64("url").alias("page_id"), "url", "status", F.col("body").alias("html")
     )
-    found = write_table(extract_pairs(answers, params), f"{out_dir}/raw_pairs").withColumnRenamed("page_id", "_url")
+    found = stage("raw_pairs", lambda: extract_pairs(answers, params)).withColumnRenamed("page_id", "_url")
     asking = plan.select(F.xxhash64("url").alias("_url"), F.explode("page_ids").alias("page_id"))
     raw = with_source_order(found.join(asking, "_url").drop("_url"))
 
-    requests = lookup.build_lookup_requests(raw, params).select(F.col("lookup_url").alias("url"))
-    fetch.fetch_urls(requests, transport, **opts).write.mode("errorifexists").parquet(f"{out_dir}/lookup_responses")
-    replies = spark.read.parquet(f"{out_dir}/lookup_responses").select(
-        F.lit(0).cast("bigint").alias("request_id"), "url", F.col("fetched_at").alias("requested_at"), "status", "body"
+    requests = lookup.build_lookup_requests(raw, params).select(F.col("lookup_url").alias("url")).distinct()
+    lookups = fetch.in_rounds(
+        requests, "url", f"{out_dir}/lookup_responses", lambda urls: fetch.fetch_urls(urls, transport, **opts)
     )
-    processed = write_table(
-        clean.process_pairs(lookup.attach_thumbnails(raw, replies, params), params),
-        f"{out_dir}/processed_pairs",
+    replies = lookups.select(
+        F.lit(0).cast("bigint").alias("request_id"), "url", F.col("fetched_at").alias("requested_at"), "status", "body"
     )
+    processed = stage("processed_pairs", lambda: clean.process_pairs(lookup.attach_thumbnails(raw, replies, params), params))
 
     if stored is None:
         stored = store.list_objects(spark, store_root)
     asset_plan = assets.plan_asset_downloads(processed, stored, params)
     asset_opts = {k: v for k, v in opts.items() if k in ("retries", "initial_delay", "per_host_slots")}
-    run_manifest = fetch.fetch_and_label_assets(
-        asset_plan, store_root, f"{out_dir}/asset_log", transport, params, **asset_opts
+    manifest = stage(
+        "asset_manifest",
+        lambda: fetch.fetch_and_label_assets(asset_plan, store_root, f"{out_dir}/asset_log", transport, params, **asset_opts),
     )
-    manifest = write_table(run_manifest, f"{out_dir}/asset_manifest")
 
-    with_results = assets.enrich_with_downloads(processed, manifest, params)
-    prof = write_table(
-        profiles.entity_profiles(clean.enrich_pairs(with_results)),
-        f"{out_dir}/profiles",
-    )
+    def profile() -> DataFrame:
+        with_results = assets.enrich_with_downloads(processed, manifest, params)
+        return profiles.entity_profiles(clean.enrich_pairs(with_results))
+
+    prof = stage("profiles", profile)
     cards = profiles.profile_cards(prof)
     parts = reports.html_report_parts(
         cards, profiles.report_stats(prof), params.report_title, image_base="../../../asset_store/"
     )
-    reports.write_ordered_text(parts, f"{out_dir}/report_html", ["section", "pos"], "html")
+    if unfinished(f"{out_dir}/report_html"):
+        reports.write_ordered_text(parts, f"{out_dir}/report_html", ["section", "pos"], "html", mode="append")
     return prof

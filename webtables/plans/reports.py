@@ -58,9 +58,11 @@ def text_report_lines(pairs: DataFrame, params: Params = DEFAULT) -> DataFrame:
     return head.unionByName(body).unionByName(tail.select(F.col("line_no").cast("bigint"), "line"))
 
 
-def write_ordered_text(lines: DataFrame, path: str, order_cols: list[str], text_col: str) -> None:
+def write_ordered_text(
+    lines: DataFrame, path: str, order_cols: list[str], text_col: str, mode: str = "errorifexists"
+) -> None:
     """Write one text line per row into the new folder `path`; part files follow `order_cols`."""
-    lines.orderBy(*order_cols).select(text_col).write.mode("errorifexists").text(path)
+    lines.orderBy(*order_cols).select(text_col).write.mode(mode).text(path)
 
 
 CARD_TEMPLATE = (

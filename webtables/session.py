@@ -5,9 +5,9 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
 
 import pyarrow.fs as pafs
-
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.webtables.output.dir"
@@ -133,3 +133,24 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def unfinished(path: str) -> bool:
+    """Whether no write to the folder `path` has finished. Half-committed files are an error."""
+    fs, base = pafs.FileSystem.from_uri(path)
+    if fs.get_file_info(f"{base.rstrip('/')}/_SUCCESS").type == pafs.FileType.File:
+        return False
+    left = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    if any(info.base_name.startswith("part-") for info in left):
+        raise RuntimeError(f"{path} was left half written; start a new run")
+    return True
+
+
+def stage_table(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table at `path` if an earlier attempt of this run finished it, else `make()` written there.
+
+    A run that is started again so goes on from its last finished stage.
+    """
+    if unfinished(path):
+        make().write.mode("append").parquet(path)
+    return spark.read.parquet(path)

@@ -5,9 +5,13 @@ hash-partitioned by (host, slot): a host gets at most `per_host_slots`
 partitions, so it sees at most that many concurrent clients, each waiting
 `request_delay` seconds between its requests; a host holding a third of all
 URLs still spreads over its slots. Every outcome, failures included, becomes a
-row. Responses are written to a table before anything reads them, so a
-retried task or a second action never fetches twice, and speculation must be
-off for these jobs.
+row.
+
+Long fetches run in rounds of a bounded number of URLs per host (`in_rounds`).
+Each round adds its answers to a table before the next begins. A task that is
+repeated asks again only for its share of the current round, and a run that is
+started again asks only for URLs without a stored answer. Speculation must be off
+for these jobs.
 
 A transport is any callable `transport(url, max_bytes) -> Reply`; the default
 uses the standard library with TLS verification. Tests pass their own.
@@ -21,23 +25,27 @@ import sys
 import time
 import urllib.error
 import urllib.request
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from email.message import Message
 
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtables.config import DEFAULT, Params
 from webtables.operators.crawl import url_host
+from webtables.operators.ordering import split_key
+from webtables.session import table_path, write_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RESPONSE_SCHEMA = (
     "url string, status int, content_type string, content_length string, n_bytes bigint, body string, "
-    "error_kind string, error string, attempts int, fetched_at timestamp"
+    "truncated boolean, error_kind string, error string, attempts int, fetched_at timestamp"
 )
 _ARROW_RESPONSE = pa.schema(
     [
@@ -47,6 +55,7 @@ _ARROW_RESPONSE = pa.schema(
         ("content_length", pa.string()),
         ("n_bytes", pa.int64()),
         ("body", pa.string()),
+        ("truncated", pa.bool_()),
         ("error_kind", pa.string()),
         ("error", pa.string()),
         ("attempts", pa.int32()),
@@ -57,7 +66,7 @@ _ARROW_RESPONSE = pa.schema(
 
 @dataclass
 class Reply:
-    """What one request gave. `body` is None when nothing was read."""
+    """What one request gave. `body` is None when nothing was read, and cut short when `truncated`."""
 
     status: int | None = None
     headers: dict = field(default_factory=dict)
@@ -113,7 +122,8 @@ def http_transport(timeout: float = 15.0, chunk_size: int = 8192):
         try:
             resp = urllib.request.urlopen(req, timeout=timeout)
         except urllib.error.HTTPError as e:
-            return Reply(status=e.code, headers={k.lower(): v for k, v in e.headers.items()}, body=e.read(ERROR_BYTES))
+            headers, body = {k.lower(): v for k, v in e.headers.items()}, e.read(ERROR_BYTES + 1)
+            return Reply(status=e.code, headers=headers, body=body[:ERROR_BYTES], truncated=len(body) > ERROR_BYTES)
         except (socket.timeout, TimeoutError) as e:
             raise TransportError("timeout", str(e))
         except (urllib.error.URLError, OSError) as e:
@@ -180,7 +190,7 @@ def fetch_urls(
 ) -> DataFrame:
     """One response row per distinct URL of `urls`; failures become rows.
 
-    The result is lazy: write it (see `fetch_pages`) before reading it twice.
+    The result is lazy and asks again each time it is read; `fetch_pages` stores it.
     """
     get = transport or http_transport()
 
@@ -203,6 +213,7 @@ def fetch_urls(
                         "content_length": reply.headers.get("content-length"),
                         "n_bytes": len(reply.body) if reply.body is not None else reply.n_bytes,
                         "body": body,
+                        "truncated": reply.truncated,
                         "error_kind": reply.error_kind,
                         "error": reply.error,
                         "attempts": attempts,
@@ -220,15 +231,57 @@ def fetch_urls(
     return _spread_by_host(distinct, per_host_slots).mapInArrow(run, RESPONSE_SCHEMA)
 
 
-def fetch_pages(plan: DataFrame, out_path: str, transport=None, **options) -> DataFrame:
-    """Fetch every URL of a fetch plan and store the responses in the new folder `out_path`.
+def _stored_answers(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table of answers at `path`, or None before the first round has ended."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def in_rounds(
+    wanted: DataFrame,
+    key: str,
+    out_path: str,
+    fetch: Callable[[DataFrame], DataFrame],
+    per_host_round: int = 2000,
+) -> DataFrame:
+    """Add `fetch(rows)` to the table at `out_path` for all rows of `wanted` that have no answer there yet.
+
+    `wanted` has a `url` and is unique on `key`, which the answers carry too. A hash
+    deals the URLs of each host over rounds of about `per_host_round`. Failures are answers:
+    to try them again, fetch to another path. Returns the whole table.
+    """
+    spark = wanted.sparkSession
+    stored = _stored_answers(spark, out_path)
+    if stored is not None:
+        wanted = wanted.join(stored.select(key), key, "left_anti")
+    hosts = wanted.groupBy(url_host(F.col("url")).alias("host")).agg(F.count(F.lit(1)).alias("n"))
+    rounds = F.ceil(F.col("n") / per_host_round)
+    dealt = wanted.withColumn("_key", split_key(url_host(F.col("url")))).join(
+        hosts.select(split_key(F.col("host")).alias("_key"), rounds.alias("_rounds")), "_key"
+    )
+    dealt = dealt.select(*wanted.columns, F.pmod(F.xxhash64(F.lit("round"), "url"), "_rounds").alias("_round"))
+    # Stored once and sorted, so that each round reads its own rows only.
+    plan = write_table(dealt.sort("_round"), table_path(spark, "fetch_rounds"))
+    last = plan.agg(F.max("_round")).first()[0]
+    for number in range(0 if last is None else last + 1):
+        fetch(plan.where(F.col("_round") == number).drop("_round")).write.mode("append").parquet(out_path)
+    if last is None and stored is None:
+        fetch(plan.drop("_round")).write.mode("append").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def fetch_pages(plan: DataFrame, out_path: str, transport=None, per_host_round: int = 2000, **options) -> DataFrame:
+    """Fetch every URL of a fetch plan that has no answer at `out_path` yet, and add the answers there.
 
     Returns `pages`: one row per planned page id with the stored response,
     `html` being the body; failures keep their status and error.
     """
-    responses = fetch_urls(plan.select("url"), transport, **options)
-    responses.write.mode("errorifexists").parquet(out_path)
-    stored = plan.sparkSession.read.parquet(out_path)
+    urls = plan.select("url").where("url IS NOT NULL").distinct()
+    stored = in_rounds(urls, "url", out_path, lambda rows: fetch_urls(rows, transport, **options), per_host_round)
     targets = plan.select("url", F.explode("page_ids").alias("page_id"))
     return targets.join(stored, "url", "left").select(
         "page_id", "url", "fetched_at", "status", F.col("body").alias("html"), "error_kind", "error"
@@ -340,21 +393,26 @@ def fetch_and_label_assets(
     log_path: str,
     transport=None,
     params: Params = DEFAULT,
+    per_host_round: int = 2000,
     **options,
 ) -> DataFrame:
     """Download the pending paths of an asset plan and return the run's manifest.
 
-    `plan` is `plan_asset_downloads` output. Pending paths are fetched and the
-    fetch log is written to the new folder `log_path` before it is read, so a retried task
-    never fetches twice; the log is labelled by the download rules. Paths
-    already stored become `skipped` rows. One manifest row per path.
+    `plan` is `plan_asset_downloads` output. Pending paths are fetched in rounds and
+    their answers added to the log at `log_path`; a path answered there is not asked for
+    again. The log is labelled by the download rules. Paths already stored
+    become `skipped` rows. One manifest row per path.
     """
     from webtables.operators import assets
 
-    spark = plan.sparkSession
-    pending = plan.filter(F.col("status") == "pending").select("path", "asset_url")
-    fetch_assets(pending, store_root, transport, params, **options).write.mode("errorifexists").parquet(log_path)
-    log = spark.read.parquet(log_path)
+    pending = plan.filter(F.col("status") == "pending").select("path", F.col("asset_url").alias("url"))
+
+    def download(rows: DataFrame) -> DataFrame:
+        return fetch_assets(rows.withColumnRenamed("url", "asset_url"), store_root, transport, params, **options)
+
+    log = in_rounds(pending.dropDuplicates(["path"]), "path", log_path, download, per_host_round)
+    # A run that was stopped has already stored paths that its plan, made anew, calls skipped.
+    log = log.join(plan.filter(F.col("status") == "pending").select("path"), "path", "left_semi")
     reason = assets.download_reason(
         F.col("status"), F.col("content_type"), F.col("content_length"), F.col("n_bytes"), F.col("error_kind"), params
     )
