@@ -18,7 +18,7 @@ from webtables.config import DEFAULT
 from webtables.operators import analyze, assets, catalog, clean, crawl, extract, lookup, profiles
 from webtables.plans import pipelines, reports
 from webtables.session import checkpoint_dir, latest_run, owned_path, stream_checkpoint, table_path, write_table
-from webtables.sources import html_tables, tables
+from webtables.sources import html_tables, table_grids, tables
 from webtables.streaming import streams
 
 def _source_name(name: str, base_dir: str) -> str:
@@ -434,6 +434,12 @@ def catalog_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(prof, table_path(spark, "catalog_from_pages"))
 
 
+def entity_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everything the kept tables say about each entity, from all their columns, written as a table."""
+    pages = crawl.parseable_pages(tables.crawl_pages(spark, base_dir))
+    return write_table(table_grids.entity_facts(pages), table_path(spark, "entity_facts"))
+
+
 def merged_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog of the stored pages in which names that carry the same wiki link are one entity."""
     merged = catalog.merged_catalog(extract_pairs(spark, base_dir))

@@ -21,6 +21,7 @@ text around it. `href` is the first `<a>` in the cell that has one.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -60,9 +61,11 @@ _ASCII_SPACE = str.maketrans("", "", " \n\t\f\r")
 
 
 class _Cell:
-    __slots__ = ("text", "br", "br_buf", "href")
+    __slots__ = ("text", "br", "br_buf", "href", "colspan", "rowspan")
 
-    def __init__(self):
+    def __init__(self, colspan: str | None, rowspan: str | None):
+        self.colspan = colspan
+        self.rowspan = rowspan
         self.text: list[str] = []
         self.br: list[str] = []
         self.br_buf: list[str] = []
@@ -170,7 +173,7 @@ class TableScanner(HTMLParser):
                 t.rows.append(obj)
             self._open_rows.append(obj)
         elif tag in ("td", "th"):
-            obj = _Cell()
+            obj = _Cell(_last_attr(attrs, "colspan"), _last_attr(attrs, "rowspan"))
             for row in self._open_rows:
                 row.append(obj)
             self._open_cells.append(obj)
@@ -264,28 +267,31 @@ def table_rows(page_id: int, tables: list[_Table], node_separator: str = ""):
             }
 
 
-def _scanner(node_separator: str, rows_per_batch: int = 2048):
-    def scan(batches):
+def scan(
+    pages: DataFrame, records: Callable, schema: str, arrow_schema: pa.Schema, node_separator: str, rows_per_batch: int = 2048
+) -> DataFrame:
+    """The records that `records(page_id, tables, node_separator)` gives for the tables of each page.
+
+    A page that cannot be parsed gives none; `unparsed_pages` lists it.
+    """
+
+    def run(batches):
         out: list[dict] = []
         for batch in batches:
-            ids = batch.column("page_id").to_pylist()
-            docs = batch.column("html").to_pylist()
-            for page_id, html in zip(ids, docs):
-                if html is None:
-                    continue
+            for page_id, html in zip(batch.column("page_id").to_pylist(), batch.column("html").to_pylist()):
                 try:
                     tables = parse_tables(html)
                 except Exception:
-                    continue  # listed with its reason by unparsed_pages
-                for rec in table_rows(page_id, tables, node_separator):
-                    out.append(rec)
+                    continue
+                for record in records(page_id, tables, node_separator):
+                    out.append(record)
                     if len(out) >= rows_per_batch:
-                        yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
+                        yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
                         out = []
         if out:
-            yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
+            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-    return scan
+    return _with_tables(pages).mapInArrow(run, schema)
 
 
 def scan_html_tables(pages: DataFrame, node_separator: str = "") -> DataFrame:
@@ -293,9 +299,8 @@ def scan_html_tables(pages: DataFrame, node_separator: str = "") -> DataFrame:
 
     `pages` needs `page_id` and `html`. Pages without the text `<table` in any
     case are dropped before the Python step, as they cannot hold a table.
-    A page that cannot be parsed gives no rows; `unparsed_pages` lists it.
     """
-    return _with_tables(pages).mapInArrow(_scanner(node_separator), SCAN_SCHEMA)
+    return scan(pages, table_rows, SCAN_SCHEMA, _ARROW_SCHEMA, node_separator)
 
 
 def _with_tables(pages: DataFrame) -> DataFrame:
