@@ -58,3 +58,16 @@ def test_empty_input_gives_empty_results_not_errors(spark):
     no_pages = spark.createDataFrame([], "page_id bigint, url string, status int, html string")
     assert pipelines.catalog_from_pages(no_pages).count() == 0
     assert profiles.profile_cards(profiles.entity_profiles(empty)).count() == 0
+
+
+def test_the_search_index_answers_any_term(spark, tmp_path):
+    from webtables.operators.search import build_index
+
+    rows = [("Red Fox", ["vulpine", "a[b"]), ("Ox", ["bovine"]), ("Équidé", ["foxy%", "é"])]
+    found = spark.createDataFrame(rows, "entity string, value_list array<string>")
+    terms = ["fox", "ox", "x", "ovin", "%", "[b", "d f", "équi", "foxes", "zzz", "vulpines", "", None, "ox"]
+    for _ in range(2):
+        index = build_index(found, str(tmp_path / "index"))
+    got = index.find(spark.createDataFrame([(t,) for t in terms], "term string")).collect()
+    want = {(t, e) for t in terms if t for e, values in rows if any(t in x.lower() for x in [e, *values])}
+    assert sorted(map(tuple, got)) == sorted(want)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtables.config import DEFAULT
-from webtables.operators import analyze, assets, catalog, clean, crawl, extract, lookup, profiles
+from webtables.operators import analyze, assets, catalog, clean, crawl, extract, lookup, profiles, search, spelling
 from webtables.plans import pipelines, reports
 from webtables.session import checkpoint_dir, latest_run, owned_path, stream_checkpoint, table_path, write_table
 from webtables.sources import html_tables, table_grids, tables
@@ -155,6 +155,11 @@ def approx_distinct_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyze.approx_distinct_terms(_processed(spark, base_dir))
 
 
+def similar_entity_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entity names one or two edits apart, which are likely misspellings of each other."""
+    return spelling.similar_entity_names(tables.term_pairs(spark, base_dir))
+
+
 def entity_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """One profile per entity: sorted distinct values, their count, first link and image."""
     return _profiles(spark, base_dir)
@@ -181,6 +186,12 @@ def search_profiles(spark: SparkSession, base_dir: str, term: str = "kel") -> Da
     return profiles.search_profiles(_profiles(spark, base_dir), term)
 
 
+def search_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words to suggest in the search box with the number of profiles each finds; the search index is stored."""
+    found = write_table(_profiles(spark, base_dir).select("entity", "value_list"), table_path(spark, "searched_profiles"))
+    return search.search_suggestions(found, search.build_index(found, table_path(spark, "search_index")))
+
+
 def _cards_and_stats(spark: SparkSession, base_dir: str):
     checkpoint_dir(spark)
     prof = _profiles(spark, base_dir).checkpoint(eager=True)

@@ -371,6 +371,15 @@ IMAGE_GAPS_SQL = f"""SELECT {STRIP('p.entity')} AS entity, CAST(count(DISTINCT r
 FROM ({ATTACH_DOWNLOAD_RESULTS_SQL}) r JOIN term_pairs p USING (ord) GROUP BY 1 HAVING NOT bool_or(r.has_image)"""
 
 
+SEARCH_SUGGESTIONS_SQL = f"""WITH searched AS (
+  SELECT entity, {PY_LOWER('entity')} AS name, list_transform(value_list, lambda x: {PY_LOWER('x')}) AS vals FROM ({PROFILES})),
+words AS (SELECT term, count(*) AS n_names FROM (
+  SELECT DISTINCT entity, unnest(regexp_extract_all(name, '{NON_WS}+')) AS term FROM searched) GROUP BY term)
+SELECT term, CAST(count(*) AS BIGINT) AS n_matches, CAST(any_value(n_names) AS BIGINT) AS n_names
+FROM words JOIN searched ON contains(name, term) OR len(list_filter(vals, lambda x: contains(x, term))) > 0
+GROUP BY term"""
+
+
 # What pages say: these also read the view `raw_pairs`, the extracted pairs of the stored pages.
 
 PAGE_PAIRS = f"""SELECT page_id, link, {PY_LOWER(N('entity'))} AS entity, {PY_LOWER(N('value'))} AS value
@@ -471,6 +480,7 @@ ORACLE_SQL: dict[str, str] = {
     "attach_download_results": ATTACH_DOWNLOAD_RESULTS_SQL,
     "profile_cards": PROFILE_CARDS_SQL,
     "merge_asset_manifest": MERGE_ASSET_MANIFEST_SQL,
+    "search_suggestions": SEARCH_SUGGESTIONS_SQL,
     "pending_page_fetches": PENDING_PAGE_FETCHES_SQL,
     "orphaned_assets": ORPHANED_ASSETS_SQL,
     "image_gaps": IMAGE_GAPS_SQL,
