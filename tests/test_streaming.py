@@ -6,9 +6,12 @@ order, and a restart must neither lose nor repeat output.
 
 import datetime as dt
 import os
+import random
 import tempfile
 from collections import Counter
 
+import pytest
+
 from tests.conftest import PAIR_SCHEMA
 from webtables.operators import assets, lookup, profiles
 from webtables.operators.clean import process_pairs
@@ -165,3 +168,51 @@ def test_a_stream_without_rows_gives_an_empty_table(spark):
 
     folder = _run_in_parts(spark, "summary_responses", spark.createDataFrame([], tables.SUMMARY_RESPONSES), ["true"], start)
     assert streams.current_lookups(spark, f"{folder}/out").count() == 0
+
+
+def _catalog_pages(seed):
+    """Made-up fetches of a few pages whose tables change: names in several cases, links, failures, empty pages."""
+    rng = random.Random(seed)
+    names = ["Lion", "LION", "lion [1]", "Ox", "ox", "Red fox", "Owl", "Elk"]
+    for page_id in range(1, 41):
+        rows = "".join(
+            f'<tr><td><a href="/wiki/L{rng.randrange(9)}">{rng.choice(names)}</a></td><td>{rng.choice(["aa", "AA", "bb, cc", "dd", "N/A"])}</td></tr>'
+            for _ in range(rng.randrange(5))
+        )
+        html = f'<table class="wikitable"><tr><th>Name</th><th>Adjective</th></tr>{rows}</table>'
+        fetched = dt.datetime(2026, 3, 1) + dt.timedelta(minutes=rng.randrange(30))
+        status = rng.choice([200, 200, 200, 304, 503, None])
+        yield page_id, f"https://wiki.test/{rng.randrange(9)}", fetched, status, html if rng.random() < 0.9 else None
+
+
+@pytest.mark.parametrize(("seed", "files"), [(1, 1), (2, 4)])
+def test_current_catalog_equals_the_catalog_of_the_latest_fetches(spark, tmp_path, seed, files):
+    from webtables.plans import pipelines
+    from webtables.streaming.current_catalog import current_catalog_stream, read_catalog
+
+    fetches = list(_catalog_pages(seed))
+    schema = "page_id bigint, url string, fetched_at timestamp, status int, html string"
+    order = random.Random(seed).sample(fetches, len(fetches))
+    for i in range(files):
+        # The run is stopped and started again after every second file.
+        spark.createDataFrame(order[i::files], schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/pages")
+        if i % 2 or i == files - 1:
+            pages = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/pages")
+            current_catalog_stream(pages, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    usable = [f for f in fetches if f[3] in (200, 304) and f[4] is not None]
+    latest = {f[1]: f for f in sorted(usable, key=lambda f: (f[2], f[0]))}
+    want = pipelines.catalog_from_pages(spark.createDataFrame(list(latest.values()), schema))
+    got = read_catalog(spark, f"{tmp_path}/out")
+    assert got.count() > 1 and sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    from webtables.streaming.current_catalog import read_catalog, update_catalog
+
+    schema = "page_id bigint, url string, fetched_at timestamp, status int, html string"
+    fetches = list(_catalog_pages(4))
+    for number, part in enumerate((fetches[:20], fetches[20:], fetches[20:])):
+        update_catalog(spark.createDataFrame(part, schema), min(number, 1), str(tmp_path))
+        if number == 1:
+            before = sorted(map(repr, read_catalog(spark, str(tmp_path)).collect()))
+    assert sorted(map(repr, read_catalog(spark, str(tmp_path)).collect())) == before

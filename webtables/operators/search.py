@@ -16,19 +16,20 @@ from pyspark.sql import functions as F
 from webtables.functions import text as tx
 from webtables.session import stage_table
 
-#: Characters in the longest indexed run.
-RUN = 3
+def _runs(size: int) -> str:
+    """SQL for hashes of the distinct runs of `size` characters in the array `characters`."""
+    run = ", ".join(f"characters[i + {k}]" for k in range(size))
+    places = f"sequence(0, size(characters) - {size})"
+    return f"IF(size(characters) >= {size}, array_distinct(transform({places}, i -> xxhash64({run}))), array())"
 
 
-def _runs(text: str, size: str) -> str:
-    """SQL for the distinct runs of `size` characters in `text`."""
-    places = f"sequence(1, length({text}) - {size} + 1)"
-    return f"IF(length({text}) >= {size}, array_distinct(transform({places}, i -> substring({text}, i, {size}))), array())"
+def _with_characters(texts: DataFrame, column: str) -> DataFrame:
+    return texts.select(column, F.regexp_extract_all(column, F.lit("(?s)."), 0).alias("characters"))
 
 
 @dataclass
 class SearchIndex:
-    """`texts` (text, entity): the lower-cased names and values of each profile; `runs` (run, text); `counts` (run, n)."""
+    """`texts` (text, entity): the lower-cased names and values of each profile; `runs` (run: hash, text); `counts` (run, n)."""
 
     texts: DataFrame
     runs: DataFrame
@@ -40,10 +41,9 @@ class SearchIndex:
         Terms count literally. An empty or null term finds nothing.
         """
         terms = terms.select("term").where("term <> ''").distinct()
-        size = f"least(length(term), {RUN})"
-        asked = terms.selectExpr("term", f"explode({_runs('term', size)}) AS run")
+        longest = f"CASE size(characters) WHEN 1 THEN {_runs(1)} WHEN 2 THEN {_runs(2)} ELSE {_runs(3)} END"
+        asked = _with_characters(terms, "term").selectExpr("term", f"explode({longest}) AS run")
         rarest = asked.join(self.counts, "run").groupBy("term").agg(F.min_by("run", F.struct("n", "run")).alias("run"))
-        # A term is only in the index if all its runs are, so terms that lost one in the join find nothing below.
         found = rarest.join(self.runs, "run").where(F.col("text").contains(F.col("term"))).select("term", "text")
         return found.join(self.texts, "text").select("term", "entity").distinct()
 
@@ -53,8 +53,8 @@ def build_index(profiles: DataFrame, path: str) -> SearchIndex:
     spark = profiles.sparkSession
     texts = profiles.select("entity", F.explode(F.array_append("value_list", F.col("entity"))).alias("text"))
     texts = stage_table(spark, f"{path}/texts", lambda: texts.select(F.lower("text").alias("text"), "entity").distinct())
-    every = "concat(" + ", ".join(_runs("text", str(size)) for size in range(1, RUN + 1)) + ")"
-    runs = stage_table(spark, f"{path}/runs", lambda: texts.select("text").distinct().selectExpr(f"explode({every}) AS run", "text"))
+    every = f"explode({_runs(1)} || {_runs(2)} || {_runs(3)}) AS run"
+    runs = stage_table(spark, f"{path}/runs", lambda: _with_characters(texts, "text").distinct().selectExpr(every, "text"))
     counts = stage_table(spark, f"{path}/counts", lambda: runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")))
     return SearchIndex(texts, runs, counts)
 

@@ -19,6 +19,7 @@ from webtables.operators import analyze, assets, catalog, clean, crawl, extract,
 from webtables.plans import pipelines, reports
 from webtables.session import checkpoint_dir, latest_run, owned_path, stream_checkpoint, table_path, write_table
 from webtables.sources import html_tables, table_grids, tables
+from webtables.streaming import current_catalog as catalog_stream
 from webtables.streaming import streams
 
 def _source_name(name: str, base_dir: str) -> str:
@@ -566,3 +567,12 @@ def download_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return spark.read.schema(streams.STATS_SCHEMA).parquet(path)
+
+
+def current_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalog of what the latest fetch of each page says, kept up to date as pages arrive."""
+    name = _stream_name("current_catalog", base_dir)
+    path = owned_path(spark, name)
+    pages = tables.read_stream(spark, base_dir, "crawl_pages")
+    catalog_stream.current_catalog_stream(pages, path, stream_checkpoint(spark, name)).awaitTermination()
+    return catalog_stream.read_catalog(spark, path)
