@@ -74,3 +74,12 @@ def test_lexicon_keeps_every_word_that_marks_toxic_texts(spark):
     texts = [(i, " ".join([f"toxic{i}", *words]), 1.0) for i in range(4)] + [(i, f"plain text {i}", 0.0) for i in range(4, 30)]
     rows = spark.createDataFrame(texts, "doc_id long, text string, toxic double")
     assert learn_lexicon(rows.select("doc_id", "text"), rows.select("doc_id", "toxic")) >= set(words)
+
+
+def test_calibration_takes_a_thousand_steps(spark):
+    from webtables.llm.toxicity import _calibrated
+
+    # More toxic documents the higher the score, so that every thousandth is a step of its own.
+    scored = spark.range(1001).selectExpr("id / 1000 AS raw", "id / 1000 AS toxic")
+    rows = scored.select("raw", _calibrated(scored, F.col("raw")).alias("score")).collect()
+    assert len({r.score for r in rows}) == 1001 and all(abs(r.raw - r.score) < 1e-9 for r in rows)

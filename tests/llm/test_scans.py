@@ -1,5 +1,7 @@
 """License notices, secrets and benchmark passages in small made-up texts."""
 
+import hashlib
+import random
 import re
 
 import pyarrow as pa
@@ -7,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_uncontaminated
-from webtables.llm.decontaminate import drop_contaminated, find_benchmark_passages
+from webtables.llm import words
+from webtables.llm.decontaminate import benchmark_overlap, drop_contaminated, find_benchmark_passages
 from webtables.llm.license_scan import NOTICES, K, find_notices, license_report, license_templates
 from webtables.llm.secret_scan import RULES_VERSION, find_secrets, scan_versions
 from webtables.llm.words import ALPHANUMERIC, each_text_ngrams
@@ -118,33 +121,57 @@ def test_ledger_scans_each_content_once(spark, tmp_path):
     assert {r.rules for r in scanned.collect()} == {RULES_VERSION}
 
 
-def test_benchmark_passages_in_blocks_and_in_one_piece(spark):
-    words = [f"w{i}" for i in range(40)]
-    items = [("a", " ".join(words[:15])), ("b", " ".join(words[5:18])), ("c", "Short one"), ("d", None), ("e", "?!"), ("a", "Zz")]
-    benchmark = spark.createDataFrame(items, "item_id string, text string")
-    texts = [
-        "É: " + ", ".join(words[2:20]).upper() + "!",
-        "a short ONE, short one",
-        " ".join(words[:9]),
-        "shortone",
-        None,
-        "",
-    ]
+def model_passages(text, items, n):
+    """Word numbers of all windows of the items in `text`, and the items that have them, by comparing all places."""
+    split = lambda t: re.findall("[^\\x00-\\x2f\\x3a-\\x60\\x7b-\\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    words, hit, found = split(text), set(), set()
+    for item, question in items:
+        asked = split(question)
+        size = min(n, len(asked))
+        for i in range(len(asked) - size + 1 if asked else 0):
+            for j in range(len(words) - size + 1):
+                if words[j : j + size] == asked[i : i + size]:
+                    hit |= set(range(j, j + size))
+                    found.add(item)
+    return len(words), hit, sorted(found - {None})
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 10])
+def test_benchmark_passages_equal_the_comparison_of_all_places(spark, n):
+    rng = random.Random(n)
+    word = lambda: rng.choice(["a", "B", "b", "é", "É", "x1", "the", "\U0001f600", "ſ"])
+    items = [(f"q{i % 17}", " ".join(word() for _ in range(rng.randint(1, 24)))) for i in range(20)]
+    items += [("none", None), ("marks", "?!"), (None, items[0][1]), ("same", items[1][1])]
+    texts = [None, "", "?", "a"]
+    for _ in range(60):
+        parts = [rng.choice(items)[1] or "" if rng.random() < 0.6 else " ".join(word() for _ in range(rng.randint(0, 9))) for _ in range(5)]
+        texts.append(rng.choice([" ", ", ", "\n"]).join(p[rng.randint(0, 3) :].replace(" ", rng.choice([" ", "--"])) for p in parts))
     docs = documents(spark, texts)
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    for blocks in (10_000, 60):
+        for row in find_benchmark_passages(docs, benchmark, n, block_chars=blocks).collect():
+            text = texts[row.row.doc_id]
+            hit = {i for s in row.spans for i in range(s.first_word, s.last_word + 1)}
+            assert (row.n_words, hit, row["items"]) == model_passages(text, items, n)
+            for s in row.spans:
+                words = model_passages(text[s.start : s.end], [], n)[0]
+                assert words == s.last_word - s.first_word + 1 and text[s.start : s.end].strip(" ,-\n?") == text[s.start : s.end]
+
+
+def test_columns_of_the_benchmark_report(spark, tmp_path):
+    asked = [f"w{i}" for i in range(40)]
+    items = [("b", " ".join(asked[:15])), ("a", " ".join(asked[5:18])), ("c", "other")]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    documents(spark, [" ".join(asked[2:20]), None]).write.parquet(str(tmp_path / "documents.parquet"))
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    got = sorted(map(tuple, benchmark_overlap(spark, str(tmp_path)).collect()))
+    assert got == [(0, 18, 16, 2, digest("a,b"), True), (1, 0, 0, 0, digest(""), False)]
+
 
-    def hits(blocks):
-        rows = find_benchmark_passages(docs, benchmark, block_chars=blocks).collect()
-        return {r.row.doc_id: (r.n_words, sorted((h.item, h.first_word, h.last_word, h.start, h.end) for h in r.hits)) for r in rows}
-
-    found = hits(10_000)
-    assert found == hits(40)
-    n, passages = found[0]
-    assert n == 19
-    assert {(item, first) for item, first, *_ in passages} == {("a", i) for i in range(1, 5)} | {("b", i) for i in range(4, 8)}
-    for _, first, last, start, end in passages:
-        assert re.findall(r"\w+", texts[0][start:end].lower()) == words[first + 1 : last + 2]
-    assert [(h[1], h[2]) for h in found[1][1]] == [(1, 2), (3, 4)]
-    assert [len(found[i][1]) for i in (2, 3, 4, 5)] == [0, 0, 0, 0]
+def test_documents_with_benchmark_passages_go(spark):
+    words = [f"w{i}" for i in range(40)]
+    benchmark = spark.createDataFrame([("a", " ".join(words[:15])), ("c", "Short one")], "item_id string, text string")
+    docs = documents(spark, [" ".join(words[2:20]), "a short ONE", " ".join(words[:9]), "shortone", None, ""])
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5]
@@ -152,6 +179,21 @@ def test_benchmark_passages_in_blocks_and_in_one_piece(spark):
     assert drop_contaminated(docs.where(F.lit(False)), benchmark).count() == 0
 
 
+def test_a_sentence_shared_by_many_items_does_not_multiply_hits(spark):
+    shared = "choose the one answer below that fits the question best of all"
+    benchmark = spark.createDataFrame([(f"q{i}", f"{shared} number {i}") for i in range(5000)], "item_id string, text string")
+    row = find_benchmark_passages(documents(spark, [f"{shared}. " * 200]), benchmark).first()
+    assert len(row.spans) <= 200 and len(row["items"]) == 5000
+
+
+def test_long_texts_are_hashed_in_slices(monkeypatch):
+    rng = random.Random(3)
+    texts = pa.array(["".join(rng.choice("ab é ") for _ in range(n)) for n in (0, 5, 70, 900)] + [None, "x" * 99, " "])
+    whole = [w.tolist() for w in words.each_text(texts, words.ALPHANUMERIC)]
+    monkeypatch.setattr(words, "SLICE_BYTES", 16)
+    assert [w.tolist() for w in words.each_text(texts, words.ALPHANUMERIC)] == whole
+
+
 def test_short_benchmark_answers_drop_no_documents(spark, tmp_path):
     question = "which of these eight rivers is the longest"
     items = [("a", "Yes"), ("b", question), ("c", "the longest river of them all is")]

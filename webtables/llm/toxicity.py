@@ -146,10 +146,9 @@ def _calibrated(scored: DataFrame, raw: Column) -> Column:
             steps.append([first, (before * m + share * n) / (m + n), m + n])
     if not steps:
         return raw
-    value = F.lit(steps[0][1])
-    for first, share, _ in steps[1:]:
-        value = F.when(F.round(raw, 3) >= first, share).otherwise(value)
-    return value
+    starts, shares = F.lit([float(s[0]) for s in steps]), F.lit([float(s[1]) for s in steps])
+    passed = F.size(F.filter(starts, lambda first: first <= F.round(raw, 3)))
+    return F.element_at(shares, F.greatest(passed, F.lit(1)))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text hashed at a time; a longer text is one slice by itself.
+#: Bytes of text hashed at a time. Only a single word may be longer.
 SLICE_BYTES = 2 << 20
 
 _BYTE = np.arange(256)
@@ -82,12 +82,32 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8), offsets
 
 
+def _pieces(data: np.ndarray, is_word: np.ndarray) -> Iterator[np.ndarray]:
+    """A long text in slices that end between words."""
+    start = 0
+    while start < len(data):
+        end = start + SLICE_BYTES
+        while end < len(data):
+            gaps = np.flatnonzero(~is_word[data[max(start, end - SLICE_BYTES) : end]])
+            if len(gaps):
+                end = max(start, end - SLICE_BYTES) + int(gaps[-1]) + 1
+                break
+            end += SLICE_BYTES
+        yield data[start:end]
+        start = end
+
+
 def _slices(texts: pa.Array, is_word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data, offsets = text_buffers(texts)
     first = 0
     while first < len(offsets) - 1:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
-        yield hash_words(data, offsets[first : last + 1], is_word)
+        if offsets[last] - offsets[first] <= SLICE_BYTES:
+            yield hash_words(data, offsets[first : last + 1], is_word)
+        else:
+            parts = _pieces(data[offsets[first] : offsets[last]], is_word)
+            hashes = np.concatenate([hash_words(part, np.array([0, len(part)]), is_word)[0] for part in parts])
+            yield hashes, np.array([0, len(hashes)])
         first = last
 
 
