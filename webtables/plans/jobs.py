@@ -18,7 +18,7 @@ from webtables.config import DEFAULT
 from webtables.operators import analyze, assets, catalog, clean, crawl, extract, lookup, profiles, search, spelling
 from webtables.plans import pipelines, reports
 from webtables.session import checkpoint_dir, latest_run, owned_path, stream_checkpoint, table_path, write_table
-from webtables.sources import html_tables, table_grids, tables
+from webtables.sources import html_tables, page_links, table_grids, tables
 from webtables.streaming import current_catalog as catalog_stream
 from webtables.streaming import streams
 
@@ -379,6 +379,12 @@ def pending_page_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
     return crawl.pending_page_fetches(tables.crawl_targets(spark, base_dir), tables.crawl_pages(spark, base_dir))
 
 
+def new_crawl_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages that stored pages link to and that are not on the target list yet, to grow the crawl."""
+    pages = crawl.parseable_pages(tables.crawl_pages(spark, base_dir))
+    return page_links.new_crawl_targets(pages, tables.crawl_targets(spark, base_dir))
+
+
 def host_fetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct target URLs per host, so each host can be throttled on its own."""
     return crawl.host_fetch_plan(crawl.plan_page_fetches(tables.crawl_targets(spark, base_dir)))

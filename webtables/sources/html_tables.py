@@ -88,7 +88,7 @@ class _Table:
         self.rows: list[list[_Cell]] = []
 
 
-def _last_attr(attrs, name: str) -> str | None:
+def last_attr(attrs, name: str) -> str | None:
     """The value of attribute `name` (the last one when repeated); '' for a bare attribute."""
     found = None
     for k, v in attrs:
@@ -97,7 +97,18 @@ def _last_attr(attrs, name: str) -> str | None:
     return found
 
 
-class TableScanner(HTMLParser):
+class PageParser(HTMLParser):
+    """The tokenizer, made to read on past unknown markup."""
+
+    def parse_marked_section(self, i, report=1):
+        """Read an unknown `<![...]>` as a comment, as browsers do, where the tokenizer would stop."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
+
+class TableScanner(PageParser):
     """Collects every table of one page with its rows and cells."""
 
     def __init__(self):
@@ -164,7 +175,7 @@ class TableScanner(HTMLParser):
             return
         obj: object = None
         if tag == "table":
-            obj = _Table(len(self.tables), (_last_attr(attrs, "class") or "").split())
+            obj = _Table(len(self.tables), (last_attr(attrs, "class") or "").split())
             self.tables.append(obj)
             self._open_tables.append(obj)
         elif tag == "tr":
@@ -173,12 +184,12 @@ class TableScanner(HTMLParser):
                 t.rows.append(obj)
             self._open_rows.append(obj)
         elif tag in ("td", "th"):
-            obj = _Cell(_last_attr(attrs, "colspan"), _last_attr(attrs, "rowspan"))
+            obj = _Cell(last_attr(attrs, "colspan"), last_attr(attrs, "rowspan"))
             for row in self._open_rows:
                 row.append(obj)
             self._open_cells.append(obj)
         elif tag == "a" and self._open_cells:
-            href = _last_attr(attrs, "href")
+            href = last_attr(attrs, "href")
             if href is not None:
                 for cell in self._open_cells:
                     if cell.href is None:
@@ -216,13 +227,6 @@ class TableScanner(HTMLParser):
             self._hidden -= 1
         return name, obj
 
-    def parse_marked_section(self, i, report=1):
-        """Read an unknown `<![...]>` as a comment, as browsers do, where the tokenizer would stop."""
-        try:
-            return super().parse_marked_section(i, report)
-        except AssertionError:
-            return self.parse_bogus_comment(i)
-
     def finish(self):
         self.close()
         self._boundary()
