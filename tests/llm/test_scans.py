@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from corpus_pipeline import keep_uncontaminated
 from webtables.llm import words
 from webtables.llm.decontaminate import benchmark_overlap, drop_contaminated, find_benchmark_passages
-from webtables.llm.license_scan import NOTICES, K, find_notices, license_report, license_templates
+from webtables.llm.license_scan import NOTICES, PHRASES, license_report
 from webtables.llm.secret_scan import RULES_VERSION, find_secrets, scan_versions
-from webtables.llm.words import ALPHANUMERIC, each_text_ngrams
 
 DOCS = "doc_id long, text string, hits string"
 
@@ -22,6 +21,10 @@ def documents(spark, texts):
     return spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], DOCS)
 
 
+def split_words(text):
+    return re.findall("[^\\x00-\\x2f\\x3a-\\x60\\x7b-\\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+
 def test_license_phrases_and_notices(spark):
     notice = NOTICES[0][1]
     changed = notice.replace("any person", "any other person").replace("free of charge", "freely")
@@ -57,36 +60,59 @@ FREE_SOFTWARE = (
 )
 
 
-@pytest.mark.parametrize(
-    ("text", "want"),
-    [
-        (CREATIVE_COMMONS.format("Attribution 4.0 International"), "cc-by"),
-        (CREATIVE_COMMONS.format("Attribution-NonCommercial 4.0 International"), "cc-by-nc"),
-        (CREATIVE_COMMONS.format("Attribution-ShareAlike 4.0 International"), "cc-by-sa"),
-        (CREATIVE_COMMONS.format("Attribution-NoDerivs 3.0 Unported"), "cc-by-nd"),
-        (CREATIVE_COMMONS.format("Attribution-Noncommercial-No Derivative Works 3.0 United States"), "cc-by-nc-nd"),
-        (CREATIVE_COMMONS.format("Attribution-Other 4.0 International"), ""),
-        (FREE_SOFTWARE.format("GNU General Public License"), "gpl"),
-        (FREE_SOFTWARE.format("GNU Affero General Public License"), "agpl"),
-        (FREE_SOFTWARE.format("GNU Lesser General Public License"), "lgpl"),
-        (MIT_OPENING, "mit"),
-        (MIT_OPENING.replace("any person", "any other person").replace("free of charge", "freely"), "mit"),
-        (MIT_OPENING.replace("deal in", "deal with"), "ncsa"),
-    ],
-)
-def test_similar_notices_are_told_apart(text, want):
-    templates = license_templates()
-    ((words, grams),) = each_text_ngrams(pa.array([f"Note: {text}. {text}, and more."]), ALPHANUMERIC, K)
-    size = (len(words) - 3) // 2
-    found = [(s.label, s.first_word, s.last_word) for s in find_notices(words, grams, templates)]
-    assert sorted(found) == ([(want, 1, size), (want, size + 1, 2 * size)] if want else [])
-
-
-def test_whole_notices_get_their_own_label():
-    templates = license_templates()
-    texts = pa.array([text for _, text, _ in NOTICES])
-    found = [find_notices(*hashes, templates) for hashes in each_text_ngrams(texts, ALPHANUMERIC, K)]
-    assert [[(s.label, s.covered) for s in spans] for spans in found] == [[(label, 1.0)] for label, _, _ in NOTICES]
+LICENSED = [
+    (CREATIVE_COMMONS.format("Attribution 4.0 International"), "cc-by"),
+    (CREATIVE_COMMONS.format("Attribution-NonCommercial 4.0 International"), "cc-by-nc"),
+    (CREATIVE_COMMONS.format("Attribution-ShareAlike 4.0 International"), "cc-by-sa"),
+    (CREATIVE_COMMONS.format("Attribution-NoDerivs 3.0 Unported"), "cc-by-nd"),
+    (CREATIVE_COMMONS.format("Attribution-Noncommercial-No Derivative Works 3.0 United States"), "cc-by-nc-nd"),
+    (CREATIVE_COMMONS.format("Attribution-Other 4.0 International"), ""),
+    (FREE_SOFTWARE.format("GNU General Public License"), "gpl"),
+    (FREE_SOFTWARE.format("GNU Affero General Public License"), "agpl"),
+    (FREE_SOFTWARE.format("GNU Lesser General Public License"), "lgpl"),
+    (MIT_OPENING, "mit"),
+    (MIT_OPENING.replace("any person", "any other person").replace("free of charge", "freely"), "mit"),
+    (MIT_OPENING.replace("deal in", "deal with"), "ncsa"),
+    ("SPDX-License-Identifier: MIT", "mit"),
+    ("SPDX-License-Identifier: MIT-0", "mit-0"),
+    ("SPDX-License-Identifier: CC-BY-NC-4.0", "cc-by-nc"),
+    ("SPDX-License-Identifier: Other-1.0", ""),
+    ("This is free and unencumbered software released into the public domain", "unlicense"),
+    ("Distributed under the Boost Software License, Version 1.0", "boost"),
+]
+
+
+def test_similar_notices_are_told_apart(spark):
+    texts = [f"Note: {text}. {text}, and more." for text, _ in LICENSED]
+    got = {r.doc_id: r for r in license_report(documents(spark, texts)).collect()}
+    for i, (text, want) in enumerate(LICENSED):
+        size = (got[i].n_words - 3) // 2
+        found = [(s.label, s.first_word, s.last_word) for s in got[i].notices]
+        assert found == ([(want, 1, size), (want, size + 1, 2 * size)] if want else []), text
+
+
+def test_whole_notices_get_their_own_label(spark):
+    got = {r.doc_id: r.notices for r in license_report(documents(spark, [text for _, text, _ in NOTICES])).collect()}
+    assert [[(s.label, s.covered) for s in got[i]] for i in range(len(NOTICES))] == [[(label, 1.0)] for label, _, _ in NOTICES]
+
+
+def test_phrases_equal_those_at_every_place(spark):
+    rng = random.Random(5)
+    vocabulary = "under the mit license apache version 2 cc by nc CC-BY é".split()
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randrange(60))) for _ in range(150)]
+    texts += [" ".join(rng.choices([phrase for _, phrase in PHRASES] + vocabulary, k=rng.randrange(40))) for _ in range(150)]
+    texts += ["cc by nc " * 30_000, "under the mit license " + "the mit " * 20_000 + "license under the mit license"]
+    # Repeated ids, some with other texts, must not mix.
+    docs = spark.createDataFrame([(i % 290 or None, t) for i, t in enumerate(texts + texts[:20])], "doc_id long, text string")
+    want = []
+    for i, text in enumerate(texts + texts[:20]):
+        words = split_words(text)
+        places = [(j, label) for label, p in PHRASES for j in range(len(words)) if words[j : j + len(p.split())] == p.split()]
+        starts = [j for j, _ in places]
+        labels = ",".join(sorted({label for _, label in places}))
+        want.append((i % 290 or None, len(words), len(places), min(starts, default=None), max(starts, default=None), labels))
+    got = license_report(docs).select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
 
 
 # The credentials below are made up for the tests.
@@ -123,10 +149,9 @@ def test_ledger_scans_each_content_once(spark, tmp_path):
 
 def model_passages(text, items, n):
     """Word numbers of all windows of the items in `text`, and the items that have them, by comparing all places."""
-    split = lambda t: re.findall("[^\\x00-\\x2f\\x3a-\\x60\\x7b-\\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-    words, hit, found = split(text), set(), set()
+    words, hit, found = split_words(text), set(), set()
     for item, question in items:
-        asked = split(question)
+        asked = split_words(question)
         size = min(n, len(asked))
         for i in range(len(asked) - size + 1 if asked else 0):
             for j in range(len(words) - size + 1):

@@ -1,11 +1,13 @@
 """License notices in texts, found by diagonal voting over word trigrams and read word by word.
 
+All trigrams of all texts are joined to the places that they have in the templates.
 Trigrams of one copied notice nearly agree on the difference between their place in the
-text and in the template, their diagonal. Where enough of them do, the words themselves
-are compared: a notice counts if it can be made from the template by few enough
-added, missing or changed words. A license that has a name in its notice must be
-named there word for word. Many notices share most of their words; where found notices
-overlap, only the one that fits best is kept. A short phrase must be there word for word.
+text and in the template, their diagonal, so votes are counted for bands of neighbouring
+diagonals. Where enough of them agree, the words themselves are compared: a notice counts
+if it can be made from the template by few enough added, missing or changed words. A
+license that has a name in its notice must be named there word for word. Many notices
+share most of their words; where found notices overlap, only the one that fits best is
+kept. A short phrase must be there word for word.
 
 Words are ASCII letters and digits and all characters beyond ASCII, with A-Z read as
 a-z. Each row is read by itself, so repeated rows change nothing. A null text is empty
@@ -15,19 +17,23 @@ and has no notices.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from webtables.llm.inputs import read
+from webtables.llm.inputs import read, stored
 from webtables.llm.license_texts import NOTICES
 from webtables.llm.words import ALPHANUMERIC, each_text, each_text_ngrams
 
 K = 3
+GRAMS_PER_ROW = 1 << 14
+#: Places less than this many words apart may be handed on as one range.
+MERGED_WORDS = 256
 
 #: Phrases that name a license by themselves.
 PHRASES = [
@@ -44,6 +50,19 @@ class Span(NamedTuple):
     covered: float
 
 
+#: Columns of the report besides doc_id.
+REPORT = {
+    "n_words": pa.int64(),
+    "n_base": pa.int64(),
+    "first_word": pa.int64(),
+    "last_word": pa.int64(),
+    "base_labels": pa.string(),
+    "labels": pa.string(),
+    "score": pa.float64(),
+    "notices": pa.list_(pa.struct({"label": pa.string(), "first_word": pa.int64(), "last_word": pa.int64(), "covered": pa.float64()})),
+}
+
+
 def _hashes(texts: list[str]) -> list[np.ndarray]:
     return list(each_text(pa.array(texts, pa.string()), ALPHANUMERIC))
 
@@ -82,37 +101,41 @@ def _find_phrase(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
 
 
 class Template:
-    """One notice, and the edits it may have."""
+    """A phrase or notice of at least K words, and the edits it may have."""
 
-    def __init__(self, label: str, text: str, names: list[str], coverage: float):
+    def __init__(self, label: str, text: str, names: list[str] = (), coverage: float = 1.0):
         self.label = label
         self.names = {tuple(name.tolist()) for name in _hashes(names)}
         self.name_sizes = {len(name) for name in self.names}
-        words = _hashes([text])[0].tolist()
-        self.size = len(words)
+        ((self.words, self.grams),) = each_text_ngrams(pa.array([text]), ALPHANUMERIC, K)
+        self.size = len(self.words)
+        self.exact = coverage == 1
         self.edits = int((1 - coverage) * self.size + 1e-9)
         #: An edit changes K trigrams at most, so this many are left in any copy that counts.
         self.votes = max(1, self.size - K + 1 - K * self.edits)
+        words = self.words.tolist()
         self.forward, self.backward = _places(words), _places(words[::-1])
 
-    def regions(self, diagonals: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Parts of the text where enough trigrams vote for nearly the same diagonal."""
-        diagonals = np.sort(diagonals)
-        low, high = diagonals[: len(diagonals) - self.votes + 1], diagonals[self.votes - 1 :]
-        near = high - low <= self.edits
+    def regions(self, diagonals: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        """The parts of a text that copies on these ranges of diagonals can reach, merged where they overlap."""
         start = end = 0
-        for a, b in zip((low[near] - self.edits).tolist(), (high[near] + self.size + self.edits).tolist(), strict=True):
-            if a > end:
+        for low, high in sorted(diagonals):
+            if low - self.edits > end:
                 if end:
                     yield start, end
-                start = max(a, 0)
-            end = max(b, end)
+                start = low - self.edits
+            end = max(end, high + self.size + self.edits)
         if end:
             yield start, end
 
-    def find(self, words: np.ndarray, diagonals: np.ndarray) -> Iterator[Span]:
-        """Copies of the notice in `words`, the words of the text."""
-        for start, end in self.regions(diagonals) if len(diagonals) >= self.votes else ():
+    def find_exact(self, words: np.ndarray, diagonals: list[tuple[int, int]]) -> np.ndarray:
+        """First words of all unchanged copies."""
+        parts = [start + _find_phrase(words[start:end], self.words) for start, end in self.regions(diagonals)]
+        return np.concatenate([*parts, np.empty(0, np.int64)])
+
+    def find(self, words: np.ndarray, diagonals: list[tuple[int, int]]) -> Iterator[Span]:
+        """Copies with few enough edits in `words`, the words of the text."""
+        for start, end in self.regions(diagonals):
             part = words[start:end].tolist()
             best: tuple[int, int] | None = None
             for i, distance in enumerate([*_distances(self.forward, self.size, part), self.size]):
@@ -130,18 +153,8 @@ class Template:
             yield Span(self.label, start + last + 1 - length, start + last, 1 - distance / self.size)
 
 
-@dataclass
-class Templates:
-    phrases: list[tuple[str, np.ndarray]]
-    notices: list[Template]
-    #: All trigrams of the notices in order, and for each its notice and its place there.
-    grams: np.ndarray
-    owners: np.ndarray
-    places: np.ndarray
-
-
-def license_templates(phrases=PHRASES, notices=NOTICES, coverage: float = 0.7) -> Templates:
-    """Templates of short `phrases` (label, text) and of `notices` (label, text, names).
+def license_templates(phrases=PHRASES, notices=NOTICES, coverage: float = 0.7) -> list[Template]:
+    """Templates of short `phrases` (label, text), which allow no edits, then of `notices` (label, text, names).
 
     The first line of a notice is its opening, which also counts by itself, as texts often
     quote no more. Licenses with the same opening share it; it gets the first one's label.
@@ -150,86 +163,111 @@ def license_templates(phrases=PHRASES, notices=NOTICES, coverage: float = 0.7) -
     for label, text, names in notices:
         texts.setdefault(text.split("\n")[0], (label, names))
         texts.setdefault(text, (label, names))
-    grams = [g for _, g in each_text_ngrams(pa.array(list(texts)), ALPHANUMERIC, K)]
-    together = np.concatenate([*grams, np.empty(0, np.uint64)])
-    order = np.argsort(together, kind="stable")
-    return Templates(
-        [(label, words) for (label, _), words in zip(phrases, _hashes([t for _, t in phrases]), strict=True)],
-        [Template(label, text, names, coverage) for text, (label, names) in texts.items()],
-        together[order],
-        np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order],
-        np.concatenate([*(np.arange(len(g)) for g in grams), np.empty(0, np.int64)])[order],
+    return [Template(*phrase) for phrase in phrases] + [Template(label, t, names, coverage) for t, (label, names) in texts.items()]
+
+
+def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The trigrams of each text, in runs that keep rows and batches small."""
+    for batch in batches:
+        for key, (_, grams) in zip(batch["key"], each_text_ngrams(batch["text"], ALPHANUMERIC, K), strict=True):
+            for start in range(0, len(grams), GRAMS_PER_ROW):
+                run = pa.array(grams[start : start + GRAMS_PER_ROW].view(np.int64))
+                runs = pa.ListArray.from_arrays(pa.array([0, len(run)], pa.int32()), run)
+                yield pa.record_batch({"key": pa.array([key.as_py()]), "start": pa.array([start]), "grams": runs})
+
+
+def vote(docs: DataFrame, templates: list[Template]) -> DataFrame:
+    """For each `key` of `docs` (key, text), the templates that it may hold copies of and the diagonals of those copies.
+
+    Texts that share a key are counted together, which can only add places to look at.
+    """
+    places = docs.sparkSession.createDataFrame(
+        pa.table(
+            {
+                "gram": pa.array(np.concatenate([t.grams for t in templates]).view(np.int64)),
+                "template": pa.array(np.repeat(np.arange(len(templates), dtype=np.int32), [len(t.grams) for t in templates])),
+                "place": pa.array(np.concatenate([np.arange(len(t.grams)) for t in templates])),
+                "width": pa.array(np.repeat([t.edits + 1 for t in templates], [len(t.grams) for t in templates])),
+                "votes": pa.array(np.repeat([t.votes for t in templates], [len(t.grams) for t in templates])),
+            }
+        )
+    )
+    grams = docs.mapInArrow(_grams, "key long, start long, grams array<long>").select("key", "start", F.posexplode("grams").alias("i", "gram"))
+    # The templates are part of the library, so they fit every executor.
+    hits = grams.join(F.broadcast(places), "gram").withColumn("diagonal", F.col("start") + F.col("i") - F.col("place"))
+    band = F.floor(F.col("diagonal") / F.col("width"))
+    # A copy's diagonals are at most `width` apart, so they lie in two neighbouring bands.
+    bands = (
+        hits.select("key", "template", "votes", "diagonal", F.explode(F.array(band - 1, band)).alias("band"))
+        .groupBy("key", "template", "votes", "band")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("diagonal").alias("low"), F.max("diagonal").alias("high"))
+        .where("n >= votes")
     )
+    merged = bands.groupBy("key", "template", F.floor(F.col("low") / MERGED_WORDS)).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return merged.groupBy("key").agg(F.collect_list(F.struct("template", "low", "high")).alias("candidates"))
 
 
-def find_phrases(words: np.ndarray, templates: Templates) -> list[Span]:
-    return [
-        Span(label, first, first + len(phrase) - 1, 1.0)
-        for label, phrase in templates.phrases
-        for first in _find_phrase(words, phrase).tolist()
-    ]
-
-
-def find_notices(words: np.ndarray, grams: np.ndarray, templates: Templates) -> list[Span]:
-    """The best-fitting notices of a text, given the hashes of its words and trigrams; none overlap."""
-    low = np.searchsorted(templates.grams, grams)
-    hits = np.flatnonzero(templates.grams[np.minimum(low, len(templates.grams) - 1)] == grams) if len(templates.grams) else low[:0]
-    if not len(hits):
-        return []
-    low = low[hits]
-    counts = np.searchsorted(templates.grams, grams[hits], "right") - low
-    entries = np.arange(counts.sum()) + np.repeat(low - (np.cumsum(counts) - counts), counts)
-    diagonals, owners = np.repeat(hits, counts) - templates.places[entries], templates.owners[entries]
-    found = []
-    for i in np.unique(owners).tolist():
-        notice = templates.notices[i]
-        for span in notice.find(words, diagonals[owners == i]):
-            found.append((notice.size * (2 * span.covered - 1), span))  # words that agree less words that don't
+def _best_fits(found: list[tuple[float, Span]], n_words: int) -> list[Span]:
+    """The best-fitting notices of a text, in order; none overlap."""
     kept: list[Span] = []
-    taken = np.zeros(len(words), bool)
+    taken = np.zeros(n_words if found else 0, bool)
     for _, span in sorted(found, key=lambda f: -f[0]):
         if not taken[span.first_word : span.last_word + 1].any():
             taken[span.first_word : span.last_word + 1] = True
             kept.append(span)
-    return kept
-
-
-def license_report(docs: DataFrame) -> DataFrame:
-    """One row per row of `docs` (doc_id, text) with its license phrases and labels.
-
-    n_base, first_word, last_word and base_labels tell of the phrases in PHRASES;
-    labels adds those of longer notices; score is the best coverage, 0 without any.
+    return sorted(kept, key=lambda span: span.first_word)
+
+
+def _read_words(words: np.ndarray, candidates: list[dict] | None, templates: list[Template]) -> tuple:
+    """The values of REPORT for a text, from its words at the places that got enough votes."""
+    diagonals: dict[int, list[tuple[int, int]]] = {}
+    for c in candidates or ():
+        diagonals.setdefault(c["template"], []).append((c["low"], c["high"]))
+    places: list[np.ndarray] = []
+    base: set[str] = set()
+    found: list[tuple[float, Span]] = []
+    for i, ranges in sorted(diagonals.items()):
+        template = templates[i]
+        if template.exact:
+            at = template.find_exact(words, ranges)
+            if len(at):
+                places.append(at)
+                base.add(template.label)
+        else:
+            # Words that agree less words that don't.
+            found += [(template.size * (2 * span.covered - 1), span) for span in template.find(words, ranges)]
+    notices = _best_fits(found, len(words))
+    first = min((int(at.min()) for at in places), default=None)
+    last = max((int(at.max()) for at in places), default=None)
+    labels = base | {span.label for span in notices}
+    score = 1.0 if base else max((span.covered for span in notices), default=0.0)
+    counts = (len(words), sum(map(len, places)), first, last)
+    return *counts, ",".join(sorted(base)), ",".join(sorted(labels)), score, [span._asdict() for span in notices]
+
+
+def license_report(docs: DataFrame, templates: list[Template] | None = None) -> DataFrame:
+    """One row per row of `docs` (doc_id, text) with its license phrases and notices.
+
+    n_base, first_word, last_word and base_labels tell of the phrases, and notices has the
+    span of each longer notice; labels has the labels of both, and score is the best
+    coverage, 0 without any.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(license_templates())
-    new = {
-        "n_words": pa.int64(),
-        "n_base": pa.int64(),
-        "first_word": pa.int64(),
-        "last_word": pa.int64(),
-        "base_labels": pa.string(),
-        "labels": pa.string(),
-        "score": pa.float64(),
-    }
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = shared.value
+    templates = license_templates() if templates is None else templates
+    # Rows that share a key only share their candidates; each is then read by itself.
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    # Few texts have candidates. Stored, their size is known, and Spark broadcasts them only if they are small.
+    candidates = stored(vote(docs.select("key", "text"), templates), "license_candidates")
+    shared = docs.sparkSession.sparkContext.broadcast(templates)
+
+    def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for words, grams in each_text_ngrams(batch["text"], ALPHANUMERIC, K):
-                base, notices = find_phrases(words, templates), find_notices(words, grams, templates)
-                starts = [s.first_word for s in base]
-                labels = [",".join(sorted({s.label for s in spans})) for spans in (base, base + notices)]
-                score = max((s.covered for s in base + notices), default=0.0)
-                rows.append((len(words), len(base), min(starts, default=None), max(starts, default=None), *labels, score))
-            columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(new.values())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", *new])
-
-    numbers = {name: F.lit(0).cast("long") for name in ("n_words", "n_base", "first_word", "last_word")}
-    docs = docs.select("doc_id", "text")
-    schema = docs.drop("text").withColumns({**numbers, "base_labels": F.lit(""), "labels": F.lit(""), "score": F.lit(0.0)}).schema
-    for field in schema.fields:
-        field.nullable = True
-    return docs.mapInArrow(scan, schema)
+            texts = each_text(batch["text"], ALPHANUMERIC)
+            rows = [_read_words(words, c.as_py(), shared.value) for words, c in zip(texts, batch["candidates"], strict=True)]
+            columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(REPORT.values())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", *REPORT])
+
+    schema = StructType([docs.schema["doc_id"], *from_arrow_schema(pa.schema(REPORT)).fields])
+    return docs.join(candidates, "key", "left").select("doc_id", "text", "candidates").mapInArrow(read_texts, schema)
 
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:

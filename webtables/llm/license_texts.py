@@ -85,6 +85,55 @@ _MPL_2 = """\
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
 If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+_ISC = """\
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
+AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE."""
+
+_UNLICENSE = """\
+This is free and unencumbered software released into the public domain.
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form
+or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."""
+
+_CC0 = """\
+To the extent possible under law, the person who associated CC0 with this work has waived all copyright and related or neighboring rights to this work."""
+
+_BOOST = """\
+Distributed under the Boost Software License, Version 1.0.
+(See accompanying file LICENSE_1_0.txt or copy at https://www.boost.org/LICENSE_1_0.txt)"""
+
+_EPL_2 = """\
+This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/"""
+
+#: Labels and how the identifier begins in a line such as "SPDX-License-Identifier: MIT".
+_IDENTIFIERS = [
+    ("agpl", "AGPL"),
+    ("apache-1-1", "Apache-1.1"),
+    ("apache-2", "Apache-2.0"),
+    ("boost", "BSL-1.0"),
+    ("bsd", "BSD"),
+    ("cc0", "CC0-1.0"),
+    *[(f"cc-by{terms}", f"CC-BY{terms.upper()}-{version}") for terms in ("", "-nc", "-nc-nd", "-nc-sa", "-nd", "-sa") for version in ("3.0", "4.0")],
+    ("epl-2", "EPL-2.0"),
+    ("gpl", "GPL"),
+    ("isc", "ISC"),
+    ("lgpl", "LGPL"),
+    ("mit", "MIT"),
+    ("mit-0", "MIT-0"),
+    ("mpl-2", "MPL-2.0"),
+    ("ncsa", "NCSA"),
+    ("unlicense", "Unlicense"),
+]
+
+
+def _identifier(label: str, identifier: str) -> tuple[str, str, list[str]]:
+    line = f"SPDX-License-Identifier: {identifier}"
+    return label, line, [line]
+
 
 def _gnu(name: str, work: str = "program") -> str:
     return f"""\
@@ -144,4 +193,10 @@ NOTICES = [
     *_creative_commons("cc-by-nc", "NonCommercial"),
     *_creative_commons("cc-by-nc-sa", "NonCommercial", "ShareAlike"),
     *_creative_commons("cc-by-nc-nd", "NonCommercial", "NoDerivatives"),
+    ("isc", _ISC, []),
+    ("unlicense", _UNLICENSE, []),
+    ("cc0", _CC0, ["cc0"]),
+    ("boost", _BOOST, ["boost software license"]),
+    ("epl-2", _EPL_2, ["eclipse public license 2", "eclipse public license v2", "eclipse public license v 2"]),
+    *[_identifier(*identifier) for identifier in _IDENTIFIERS],
 ]
