@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_uncontaminated
+from tests.conftest import split_plans
 from webtables.llm import words
 from webtables.llm.decontaminate import benchmark_overlap, drop_contaminated, find_benchmark_passages
 from webtables.llm.license_scan import NOTICES, PHRASES, license_report
-from webtables.llm.secret_scan import RULES_VERSION, find_secrets, scan_versions
+from webtables.llm.secret_scan import RULES_VERSION, document_secrets, find_secrets, scan_versions
 
 DOCS = "doc_id long, text string, hits string"
 
@@ -147,6 +148,27 @@ def test_ledger_scans_each_content_once(spark, tmp_path):
     assert {r.rules for r in scanned.collect()} == {RULES_VERSION}
 
 
+def test_a_content_at_very_many_paths_is_split(spark, tmp_path):
+    # Made-up credentials, one of them at most paths.
+    texts = [f"token=abcdef{i if i % 4 == 0 else 0:06d}" for i in range(40_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(16)
+    for found in split_plans(spark, [lambda: scan_versions(docs, str(tmp_path / "ledger"))]):
+        assert {(r.row.doc_id, len(r.spans)) for r in found.collect()} == {(i, 1) for i in range(40_000)}
+
+
+def test_a_lasting_ledger_gives_the_same_digests(spark, tmp_path):
+    # Made-up credentials.
+    texts = ["token=abcdefg é", None, "x" + "0a" * 12 + " password: hunter22", "plain", "AKIA" + "B" * 16]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    ledger = str(tmp_path / "ledger")
+    runs = [sorted(map(tuple, document_secrets(spark, str(tmp_path), ledger).collect())) for _ in range(2)]
+    listed = ["assign:0:13", "", "hex:1:25,assign:26:44", "", "access:0:20"]
+    counts = [(1, 0, 0), (0, 0, 0), (1, 0, 1), (0, 0, 0), (0, 1, 0)]
+    want = [(i, *counts[i], hashlib.sha256(spans.encode()).hexdigest(), spans) for i, spans in enumerate(listed)]
+    assert runs == [want, want]
+    assert spark.read.parquet(ledger).count() == len(texts)
+
+
 def model_passages(text, items, n):
     """Word numbers of all windows of the items in `text`, and the items that have them, by comparing all places."""
     words, hit, found = split_words(text), set(), set()

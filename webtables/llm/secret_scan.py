@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtables.llm.inputs import read
+from webtables.llm.inputs import read, stored
 from webtables.session import table_path
 
 #: Kinds of secrets in the order in which they are listed: name, pattern, the group that
@@ -86,19 +86,25 @@ def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
     unseen.mapInArrow(_scan, LEDGER).write.mode("append").parquet(ledger)
 
     paths = versions.select(F.struct(*[F.col(f"`{c}`") for c in versions.columns if c != "text"]).alias("row"), blob)
-    # Two scans at the same time may both have entered a content.
-    found = known().groupBy("blob").agg(F.first("spans").alias("spans"))
-    return paths.join(found, "blob").select("row", "spans")
+    # Two scans at the same time may both have entered a content. Most contents have no secret and need no row here;
+    # once stored, the others are broadcast if they are few, and else Spark can split a content that very many paths hold.
+    found = known().where(F.size("spans") > 0).groupBy("blob").agg(F.first("spans").alias("spans"))
+    found = stored(found, "secret_findings")
+    return paths.join(found, "blob", "left").select("row", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 
 def _listed(spans: Column | str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Secrets in every stored document, found with a ledger of their own."""
+def document_secrets(spark: SparkSession, base_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every stored document.
+
+    With the folder of a lasting `ledger`, only contents that no earlier run has scanned
+    are read for secrets. Without one, the run starts a ledger of its own.
+    """
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
-    found = scan_versions(docs, table_path(spark, "secret_ledger"))
+    found = scan_versions(docs, ledger or table_path(spark, "secret_ledger"))
 
     def of(*kinds: str):
         return F.filter("spans", lambda s: s["kind"].isin(*kinds))
