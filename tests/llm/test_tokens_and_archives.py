@@ -9,10 +9,12 @@ import zlib
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
+from tests.conftest import split_plans
 from webtables.llm.byte_bpe import PATTERN, Encoder, _offsets, decode, encode, public_vocabulary
 from webtables.llm.chat_format import CONTROLS, format_conversations, summarize_conversations
-from webtables.llm.warc import plan_revisits, read_archives, records_in_range, warc_record, write_archives
+from webtables.llm.warc import archived_pages, plan_revisits, read_archives, records_in_range, warc_record, write_archives
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +91,23 @@ def test_magic_numbers_inside_records_are_not_records():
     for width in (1, 50, 333, len(data)):
         found = [r["page_id"] for at in range(0, len(data), width) for r in records_in_range(file, at, min(at + width, len(data)))]
         assert found == ["0", "1", "2"]
+
+
+def test_archived_pages_equal_a_plain_model(spark, tmp_path):
+    htmls = ["x" * 999, "x" * 999, "é" * 500, "é" * 500, "é" * 500, "y" * 1000, None, "", "z" * 3000]
+    pages = [(10 * i, f"http://w.test/{i}", html) for i, html in enumerate(htmls)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    payloads = {i: (html or "").encode() for i, _, html in pages}
+    want = []
+    for i, payload in payloads.items():
+        kept = max(j for j, other in payloads.items() if other == payload)
+        revisit = len(payload) >= 1000 and kept != i
+        want.append((i, len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if revisit else "response", kept if revisit else None))
+    assert sorted(map(tuple, archived_pages(spark, str(tmp_path)).collect())) == want
+
+
+def test_a_payload_of_very_many_pages_is_split(spark):
+    payload = F.when(F.col("id") % 4 > 0, F.lit("x" * 1000)).otherwise(F.rpad(F.floor(F.col("id") / 8).cast("string"), 1000, "-"))
+    pages = spark.range(0, 40_000, 1, 16).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), payload.alias("html"))
+    for planned in split_plans(spark, [lambda: plan_revisits(pages)]):
+        assert planned.where("refers_to is null").count() == 5_001

@@ -28,8 +28,10 @@ from webtables.session import table_path
 
 #: Payloads of fewer bytes are always stored in full.
 REVISIT_BYTES = 1000
-#: Bytes of an archive that one task looks through, and bytes read at a time.
+#: Bytes of an archive that a task looks through at once, and bytes read at a time.
 RANGE_BYTES = 16 << 20
+#: With more ranges than this, each task looks through several.
+MOST_TASKS = 50_000
 _CHUNK = 1 << 18
 
 _MAGIC = b"\x1f\x8b\x08"
@@ -50,6 +52,8 @@ def plan_revisits(pages: DataFrame, least: int = REVISIT_BYTES) -> DataFrame:
     pages = pages.select("page_id", "url", payload).withColumn("digest", F.unhex(F.sha1("payload")))
     large = pages.where(F.octet_length("payload") >= least)
     kept = large.groupBy("digest").agg(F.max("page_id").alias("keep"), F.count(F.lit(1)).alias("pages")).where("pages > 1")
+    # Once stored, the digests are broadcast if they are few; else Spark can split a payload that very many pages have.
+    kept = stored(kept.select("digest", "keep"), "warc_copies")
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("keep")), F.col("keep"))
     return pages.join(kept, "digest", "left").select("page_id", "url", "payload", "digest", refers.alias("refers_to"))
 
@@ -185,7 +189,7 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
                 if rows:
                     yield pack(rows)
 
-    tasks = max(1, ranges.count())
+    tasks = min(max(1, ranges.count()), MOST_TASKS)
     return ranges.repartitionByRange(tasks, "path", "start").mapInArrow(load, kind)
 
 
