@@ -1,5 +1,6 @@
 """Round trips: token ids, formatted conversations and web archives."""
 
+import base64
 import hashlib
 import io
 import os
@@ -12,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tests.conftest import split_plans
-from webtables.llm.byte_bpe import PATTERN, Encoder, _offsets, decode, encode, public_vocabulary
+from webtables.llm.byte_bpe import PATTERN, Encoder, _offsets, decode, encode, public_vocabulary, token_digests
 from webtables.llm.chat_format import CONTROLS, format_conversations, summarize_conversations
 from webtables.llm.warc import archived_pages, plan_revisits, read_archives, records_in_range, warc_record, write_archives
 
@@ -111,3 +112,18 @@ def test_a_payload_of_very_many_pages_is_split(spark):
     pages = spark.range(0, 40_000, 1, 16).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), payload.alias("html"))
     for planned in split_plans(spark, [lambda: plan_revisits(pages)]):
         assert planned.where("refers_to is null").count() == 5_001
+
+
+def test_token_digests_equal_the_public_library(spark, tmp_path):
+    texts = [None, "", " ", "Hello, wörld 12345!\r\n\n  x", "<|endoftext|>", "é" * 300, "don't DON'T 你好　"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
+    library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    want = []
+    for i, text in enumerate(texts):
+        ids = library.encode_ordinary(text or "")
+        digests = [hashlib.sha256(data).hexdigest() for data in (" ".join(map(str, ids)).encode(), (text or "").encode())]
+        want.append((i, len(ids), *digests))
+    got = token_digests(spark, str(tmp_path)).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    assert sorted(map(tuple, got.collect())) == want
