@@ -168,3 +168,19 @@ def test_node_separator_option(spark):
     assert [c["text"] for c in spaced] == ["Red fox", "a b"]
     assert spaced[1]["text_br"] == "a, b"
     assert Params(node_separator=" ").node_separator == " "
+
+
+def test_texts_are_searched_and_split_once(spark):
+    # Made-up cell texts: separators next to each other, and white space that is no separator.
+    texts = ["fen, moor or hill", "a or b and cd/ef", "red\tor\nblue;", "fen or or hill", ",", "tarn\tgull & newt"]
+    rows = spark.createDataFrame([(t,) for t in texts], "value_text string")
+    values = rows.select(
+        extract.split_value_text(F.col("value_text")).alias("v"), extract.header_matches(F.col("value_text")).alias("h")
+    )
+    assert [r.v for r in values.collect()] == [
+        ["fen", "moor", "hill"], ["cd", "ef"], ["red or blue"], ["fen", "or hill"], [","], ["tarn gull", "newt"],
+    ]
+    plan = values._jdf.queryExecution().optimizedPlan().toString()
+    # Once for each of the two mentions of the pieces, and once more for the header text.
+    assert plan.count("split(") == 2
+    assert plan.count("lower(") == 3

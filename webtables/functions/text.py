@@ -80,12 +80,13 @@ def is_placeholder(c: str | Column, placeholders) -> Column:
 
 
 def contains_any(c: str | Column, terms) -> Column:
-    """True when the text contains any of the literal terms; false for null."""
-    s = col(c)
-    out = F.lit(False)
-    for t in terms:
-        out = out | F.coalesce(s.contains(F.lit(t)), F.lit(False))
-    return out
+    """True when the text contains any of the literal terms; false for null.
+
+    One search for all terms, so that the text, often a lower-cased one, is worked out once.
+    """
+    if not terms:
+        return F.lit(False)
+    return F.coalesce(col(c).rlike("|".join(java_literal(t) for t in terms)), F.lit(False))
 
 
 def url_quote(c: str | Column) -> Column:

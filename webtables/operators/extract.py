@@ -115,13 +115,13 @@ def split_value_text(value_text: Column, params: Params = DEFAULT) -> Column:
     again), normalize the pieces, and keep those of `min_length` code points
     that are not placeholders. When nothing is left the whole text is the value.
     """
-    def splitter(sep: str):
-        pattern = tx.java_literal(sep)
-        return lambda p: F.split(p, pattern, -1)
-
-    pieces = F.array(value_text)
+    # Each separator becomes the same mark, a white space that no separator has, and the text is split once.
+    # The text's own marks become another white space, which normalizing treats alike.
+    mark, other = [c for c in tx.WS_CHARS if c != " " and not any(c in sep for sep in params.separators)][:2]
+    marked = F.translate(value_text, mark, other)
     for sep in params.separators:
-        pieces = F.flatten(F.transform(pieces, splitter(sep)))
+        marked = F.replace(marked, F.lit(sep), F.lit(mark))
+    pieces = F.split(marked, mark, -1)
     cleaned = F.transform(pieces, lambda p: tx.normalize(p))
     kept = F.filter(
         cleaned,
