@@ -211,6 +211,15 @@ def test_stopped_downloads_go_on_where_they_stopped(spark, tmp_path):
     assert sorted(r.asset_url for r in manifest.collect()) == sorted(urls)
 
 
+def test_a_large_host_does_not_add_rounds_without_end(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fetch, "MOST_ROUNDS", 3)
+    rounds = []
+    urls = spark.createDataFrame([(f"https://big.test/{i}",) for i in range(60)], "url string")
+    answers = fetch.in_rounds(urls, "url", str(tmp_path / "answers"), lambda rows: rounds.append(rows) or rows, per_host_round=2)
+    assert len(rounds) == 3
+    assert sorted(answers.collect()) == sorted(urls.collect())
+
+
 def test_fetching_nothing_gives_an_empty_table(spark, tmp_path):
     plan = spark.createDataFrame([], "url string, page_ids array<bigint>")
     assert fetch.fetch_pages(plan, str(tmp_path / "answers"), _logging_transport(tmp_path)).count() == 0

@@ -7,7 +7,7 @@ partitions, so it sees at most that many concurrent clients, each waiting
 URLs still spreads over its slots. Every outcome, failures included, becomes a
 row.
 
-Long fetches run in rounds of a bounded number of URLs per host (`in_rounds`).
+Long fetches run in a bounded number of rounds (`in_rounds`).
 Each round adds its answers to a table before the next begins. A task that is
 repeated asks again only for its share of the current round, and a run that is
 started again asks only for URLs without a stored answer. Speculation must be off
@@ -231,6 +231,10 @@ def fetch_urls(
     return _spread_by_host(distinct, per_host_slots).mapInArrow(run, RESPONSE_SCHEMA)
 
 
+#: A fetch has no more rounds than this: they run one after another, each as a job of its own.
+MOST_ROUNDS = 32
+
+
 def _stored_answers(spark: SparkSession, path: str) -> DataFrame | None:
     """The table of answers at `path`, or None before the first round has ended."""
     try:
@@ -251,15 +255,16 @@ def in_rounds(
     """Add `fetch(rows)` to the table at `out_path` for all rows of `wanted` that have no answer there yet.
 
     `wanted` has a `url` and is unique on `key`, which the answers carry too. A hash
-    deals the URLs of each host over rounds of about `per_host_round`. Failures are answers:
-    to try them again, fetch to another path. Returns the whole table.
+    deals the URLs of each host over rounds of about `per_host_round`, or more where a host
+    would need over MOST_ROUNDS of them. Failures are answers: to try them again, fetch to
+    another path. Returns the whole table.
     """
     spark = wanted.sparkSession
     stored = _stored_answers(spark, out_path)
     if stored is not None:
         wanted = wanted.join(stored.select(key), key, "left_anti")
     hosts = wanted.groupBy(url_host(F.col("url")).alias("host")).agg(F.count(F.lit(1)).alias("n"))
-    rounds = F.ceil(F.col("n") / per_host_round)
+    rounds = F.least(F.ceil(F.col("n") / per_host_round), F.lit(MOST_ROUNDS))
     dealt = wanted.withColumn("_key", split_key(url_host(F.col("url")))).join(
         hosts.select(split_key(F.col("host")).alias("_key"), rounds.alias("_rounds")), "_key"
     )
