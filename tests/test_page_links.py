@@ -45,3 +45,9 @@ def test_new_targets_are_counted_by_page_url(spark):
     found = new_crawl_targets(pages, targets)
     assert {tuple(r) for r in found.collect()} == {("http://w.test/new", 2), ("http://w.test/3", 1)}
     assert new_crawl_targets(pages, targets.union(found.select("url"))).count() == 0
+
+
+def test_links_are_not_joined_with_the_targets(spark):
+    pages = spark.createDataFrame([("http://w.test/1", "<a href=/new>")], "url string, html string")
+    found = new_crawl_targets(pages, spark.createDataFrame([("http://w.test/old",)], "url string"))
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -112,7 +112,8 @@ def scan_links(pages: DataFrame) -> DataFrame:
 
     A page that the tokenizer cannot read gives none.
     """
-    return pages.select("url", "html").where(F.col("html").rlike("(?i)<a")).mapInArrow(_link_batches, "page_url string, url string")
+    linking = pages.select("url", "html").where(F.col("html").rlike("(?i)<a"))
+    return html_tables.map_pages(linking, _link_batches, "page_url string, url string")
 
 
 def _address_batches(batches):
@@ -129,7 +130,10 @@ def new_crawl_targets(pages: DataFrame, targets: DataFrame) -> DataFrame:
     """Addresses that `pages` link to and `targets` lacks, with the number of page URLs that link to each.
 
     Repeated links and further fetches of a page count once. An address that
-    nearly every page links to is counted in parts before it is shuffled.
+    nearly every page links to is counted in parts before it is shuffled. The
+    targets are counted along instead of joined, as a join would sort all links.
     """
-    links = scan_links(pages).groupBy("url").agg(F.countDistinct("page_url").cast("bigint").alias("n_urls"))
-    return links.join(same_spelling(targets), "url", "left_anti")
+    links = scan_links(pages).distinct().select("url", F.lit(False).alias("known"))
+    both = links.unionByName(same_spelling(targets).select("url", F.lit(True).alias("known")))
+    counted = both.groupBy("url").agg(F.count(F.lit(1)).alias("n_urls"), F.max("known").alias("known"))
+    return counted.where("NOT known").select("url", "n_urls")
