@@ -186,6 +186,16 @@ def test_texts_are_searched_and_split_once(spark):
     assert plan.count("lower(") == 3
 
 
+def test_texts_of_a_row_are_worked_out_once(spark):
+    pages = pages_df(spark, ["<table class=wikitable><tr><th>Animal<th>Adjective</table>"])
+    pairs = extract.extract_pairs_from_rows(html_tables.scan_html_tables(pages))
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    # The name, the value with and without its line breaks, and each piece of the value.
+    assert plan.count(r"\p{Nd}") == 4
+    assert plan.count("split(") == 1
+    assert plan.count("transform(headers") == 1
+
+
 def test_pages_reach_python_in_small_batches(spark):
     pages = spark.range(0, 40, 1, 1).selectExpr("id AS page_id", "repeat('x', 1000000) AS html")
 

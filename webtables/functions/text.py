@@ -21,6 +21,8 @@ WS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 NON_WS = WS.replace("[", "[^", 1)
+# What a text must hold for normalizing to do more than trim it: a bracket, or white space other than single ASCII spaces.
+_UNEVEN = WS.replace("[", r"[\[(", 1).replace(r"-\x{20}", r"-\x{1f}") + "|  "
 # The same 29 code points as a plain string, for `btrim`.
 WS_CHARS = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
@@ -45,12 +47,13 @@ def normalize(c: str | Column) -> Column:
     footnotes such as `[12]` are removed (any Unicode digits); any parenthesis
     whose text contains 'edit' in any case is removed; the result is trimmed.
     The pass is not idempotent: 'Red [1] fox' keeps two spaces.
+    Most texts are only trimmed, which one search finds out.
     """
-    s = F.coalesce(col(c), F.lit(""))
-    s = F.regexp_replace(s, WS + "+", " ")
+    plain = F.coalesce(col(c), F.lit(""))
+    s = F.regexp_replace(plain, WS + "+", " ")
     s = F.regexp_replace(s, r"\[\p{Nd}+\]", "")
     s = F.regexp_replace(s, r"(?iu)\([^)]*edit[^)]*\)", "")
-    return F.trim(s)
+    return F.trim(F.when(plain.rlike(_UNEVEN), s).otherwise(plain))
 
 
 def word_count(c: str | Column) -> Column:

@@ -58,8 +58,13 @@ def entity_link(href: Column, params: Params = DEFAULT) -> Column:
 
 
 def data_rows(rows: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Data rows of kept tables, with the value column index."""
-    return rows.filter((F.col("row_idx") > 0) & is_data_table(params)).withColumn("v", value_index(params))
+    """Data rows of kept tables, with the value column index.
+
+    The index also tells whether a header names the value column. Exploded from
+    an array of one, it is worked out once a row and not at every later mention.
+    """
+    classed = rows.filter((F.col("row_idx") > 0) & F.array_contains("classes", params.table_class))
+    return classed.select("*", F.explode(F.array(value_index(params))).alias("v")).filter("v >= 0")
 
 
 def extract_entity_links(rows: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -76,17 +81,16 @@ def row_texts(rows: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Data rows of kept tables with entity, link and the normalized texts of the value cell.
 
     `value_text` is the line-break text that `split_values` splits, `value_plain` the text without breaks.
+    Like the index, the texts are worked out once a row.
     """
     value_cell = F.get(F.col("cells"), F.col("v"))
-    return data_rows(rows, params).select(
-        *KEYS,
-        "v",
-        "cells",
+    texts = F.struct(
         tx.normalize(_cell(params.entity_index, "text")).alias("entity"),
         entity_link(_cell(params.entity_index, "href"), params).alias("link"),
         tx.normalize(value_cell["text"]).alias("value_plain"),
         tx.normalize(value_cell["text_br"]).alias("value_text"),
     )
+    return data_rows(rows, params).select(*KEYS, "v", "cells", F.inline(F.array(texts)))
 
 
 def has_value(params: Params = DEFAULT) -> Column:
@@ -108,13 +112,8 @@ def filter_table_rows(rows: DataFrame, params: Params = DEFAULT) -> DataFrame:
     return row_texts(rows, params).filter(has_value(params)).select(*KEYS, "entity", "link", "value_text")
 
 
-def split_value_text(value_text: Column, params: Params = DEFAULT) -> Column:
-    """The values of a cell text, as an array.
-
-    Split on each separator in turn (every piece of the previous step is split
-    again), normalize the pieces, and keep those of `min_length` code points
-    that are not placeholders. When nothing is left the whole text is the value.
-    """
+def _value_pieces(value_text: Column, params: Params) -> Column:
+    """The pieces of a cell text that can be values, as an array."""
     # Each separator becomes the same mark, a white space that no separator has, and the text is split once.
     # The text's own marks become another white space, which normalizing treats alike.
     mark, other = [c for c in tx.WS_CHARS if c != " " and not any(c in sep for sep in params.separators)][:2]
@@ -123,19 +122,33 @@ def split_value_text(value_text: Column, params: Params = DEFAULT) -> Column:
         marked = F.replace(marked, F.lit(sep), F.lit(mark))
     pieces = F.split(marked, mark, -1)
     cleaned = F.transform(pieces, lambda p: tx.normalize(p))
-    kept = F.filter(
+    return F.filter(
         cleaned,
         lambda p: (F.length(p) >= params.min_length) & ~F.lower(p).isin(list(params.placeholders)),
     )
+
+
+def split_value_text(value_text: Column, params: Params = DEFAULT) -> Column:
+    """The values of a cell text, as an array.
+
+    Split on each separator in turn (every piece of the previous step is split
+    again), normalize the pieces, and keep those of `min_length` code points
+    that are not placeholders. When nothing is left the whole text is the value.
+    """
+    kept = _value_pieces(value_text, params)
     return F.when(F.size(kept) > 0, kept).otherwise(F.array(value_text))
 
 
 def split_values(candidates: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """One row per value of each candidate row's `value_text`, numbered by `value_idx`."""
+    """One row per value of each candidate row's `value_text`, numbered by `value_idx`.
+
+    The values are those of `split_value_text`; the text is split once.
+    """
     cols = [c for c in candidates.columns if c != "value_text"]
-    return candidates.select(
-        *cols, F.posexplode(split_value_text(F.col("value_text"), params)).alias("value_idx", "value")
-    ).withColumn("value_idx", F.col("value_idx").cast("int"))
+    pieces = candidates.select("*", F.posexplode_outer(_value_pieces(F.col("value_text"), params)).alias("_idx", "_piece"))
+    return pieces.select(
+        *cols, F.coalesce("_idx", F.lit(0)).alias("value_idx"), F.coalesce("_piece", "value_text").alias("value")
+    )
 
 
 def extract_pairs_from_rows(rows: DataFrame, params: Params = DEFAULT) -> DataFrame:
